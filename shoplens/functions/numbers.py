@@ -18,13 +18,13 @@ def _col(c: Column | str) -> Column:
 def to_money(text: Column | str) -> Column:
     """Decimal text to DECIMAL(18,2); null when the text is not a decimal number."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), F.try_cast(F.trim(t), MONEY))
+    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast(MONEY))
 
 
 def to_int(text: Column | str) -> Column:
     """Integer text to INT; null when the text is not an integer."""
     t = _col(text)
-    return F.when(t.rlike(INTEGER_TEXT), F.try_cast(F.trim(t), "int"))
+    return F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast("int"))
 
 
 def percent(n: Column | str, total: Column | str) -> Column:
