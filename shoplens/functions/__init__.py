@@ -1,14 +1,17 @@
-"""Column expressions shared by the operators.
+"""Column expressions shared by the operators, written as Spark SQL expression text.
 
-Each function returns a :class:`pyspark.sql.Column` built only from Spark's
-built-in functions, so it runs inside whole-stage code generation and works
-the same on batch and streaming DataFrames.
+Each function takes SQL expressions (a column name is one) and returns the
+text of a new expression, for ``selectExpr``, ``where`` or
+``pyspark.sql.functions.expr``. Everything is a Spark built-in, so it runs
+inside whole-stage code generation on batch and streaming DataFrames alike,
+and a whole projection reaches the JVM in one call.
 """
 
 from shoplens.functions.dates import (
     age_years,
     epoch_millis,
-    order_date_hour,
+    order_date,
+    order_hour,
     previous_day,
     report_date,
     strict_date,
@@ -17,11 +20,12 @@ from shoplens.functions.dates import (
     utc_hour,
 )
 from shoplens.functions.jsontext import is_json_object, json_fields, stamp_json
-from shoplens.functions.numbers import age_band, percent, to_int, to_money
-from shoplens.functions.text import TOKEN_PATTERN, alert_id, mask_phone, token_counts, tokenize
+from shoplens.functions.numbers import AGE_BANDS, age_band, percent, to_int, to_money
+from shoplens.functions.text import TOKEN_PATTERN, alert_id, mask_phone, quote, token_counts, tokenize
 from shoplens.functions.maps import series_map
 
 __all__ = [
+    "AGE_BANDS",
     "TOKEN_PATTERN",
     "age_band",
     "age_years",
@@ -30,9 +34,11 @@ __all__ = [
     "is_json_object",
     "json_fields",
     "mask_phone",
-    "order_date_hour",
+    "order_date",
+    "order_hour",
     "percent",
     "previous_day",
+    "quote",
     "report_date",
     "series_map",
     "stamp_json",

@@ -8,9 +8,6 @@ written, with no zone conversion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MS_PER_DAY = 86_400_000
 MS_PER_HOUR = 3_600_000
 
@@ -19,68 +16,60 @@ DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
 DATETIME_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def epoch_millis(ts: Column | str) -> Column:
-    """Epoch milliseconds of a timestamp (truncating sub-millisecond digits)."""
-    return F.unix_millis(_col(ts).cast("timestamp"))
+def epoch_millis(ts: str) -> str:
+    """Epoch milliseconds of a timestamp (sub-millisecond digits dropped)."""
+    return f"unix_millis(CAST({ts} AS TIMESTAMP))"
 
 
-def utc_date(ms: Column | str) -> Column:
+def utc_date(ms: str) -> str:
     """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).cast("int"))
+    return f"date_from_unix_date(CAST(floor(({ms}) / {MS_PER_DAY}) AS INT))"
 
 
-def utc_hour(ms: Column | str) -> Column:
+def utc_hour(ms: str) -> str:
     """Two-digit UTC hour ("00" to "23") of an epoch-millisecond value."""
-    hour = F.floor(F.pmod(_col(ms), F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("int")
-    return F.lpad(hour.cast("string"), 2, "0")
+    return f"lpad(CAST(CAST(floor(pmod({ms}, {MS_PER_DAY}) / {MS_PER_HOUR}) AS INT) AS STRING), 2, '0')"
 
 
-def strict_date(text: Column | str) -> Column:
-    """``yyyy-MM-dd`` text to a DATE; null unless the text is exactly that layout and a real day."""
-    t = _col(text)
-    return F.when(t.rlike(DATE_LAYOUT), F.try_to_timestamp(t, F.lit("yyyy-MM-dd")).cast("date"))
+def strict_date(text: str) -> str:
+    """``yyyy-MM-dd`` text to a DATE; null unless exactly that layout and a real day."""
+    return (
+        f"CASE WHEN ({text}) RLIKE r'{DATE_LAYOUT}' "
+        f"THEN CAST(try_to_timestamp({text}, 'yyyy-MM-dd') AS DATE) END"
+    )
 
 
-def strict_datetime(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text to a TIMESTAMP_NTZ; null unless exact and a real time."""
-    t = _col(text)
-    parsed = F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(t.rlike(DATETIME_LAYOUT), parsed)
+def strict_datetime(text: str) -> str:
+    """``yyyy-MM-dd HH:mm:ss`` text to a timestamp; null unless exactly that layout and a real time."""
+    return (
+        f"CASE WHEN ({text}) RLIKE r'{DATETIME_LAYOUT}' "
+        f"THEN try_to_timestamp({text}, 'yyyy-MM-dd HH:mm:ss') END"
+    )
 
 
-def order_date_hour(create_time: Column | str) -> tuple[Column, Column]:
-    """Date and two-digit hour written in a ``yyyy-MM-dd HH:mm:ss`` creation time.
+def order_date(create_time: str) -> str:
+    """Date written in a valid ``yyyy-MM-dd HH:mm:ss`` creation time (null otherwise)."""
+    return f"CASE WHEN ({strict_datetime(create_time)}) IS NOT NULL THEN CAST(substring({create_time}, 1, 10) AS DATE) END"
 
-    The pair is null when the text is not a valid time in exactly that layout.
-    """
-    t = _col(create_time)
-    ok = strict_datetime(t).isNotNull()
-    return (
-        F.when(ok, F.substring(t, 1, 10).cast("date")),
-        F.when(ok, F.substring(t, 12, 2)),
-    )
+
+def order_hour(create_time: str) -> str:
+    """Two-digit hour written in a valid creation time (null otherwise)."""
+    return f"CASE WHEN ({strict_datetime(create_time)}) IS NOT NULL THEN substring({create_time}, 12, 2) END"
 
 
-def age_years(birthday: Column | str, as_of: Column | str) -> Column:
-    """Whole elapsed days from birthday to ``as_of`` divided by 365, rounded down.
+def age_years(birthday: str, as_of: str) -> str:
+    """Whole days from birthday to ``as_of`` divided by 365, rounded down.
 
     This is the day-count age the dashboard has always shown, not calendar age.
     """
-    return F.floor(F.datediff(_col(as_of), _col(birthday)) / F.lit(365)).cast("int")
+    return f"CAST(floor(datediff({as_of}, {birthday}) / 365) AS INT)"
 
 
-def previous_day(day: Column | str) -> Column:
+def previous_day(day: str) -> str:
     """The calendar day before ``day``."""
-    return F.date_sub(_col(day), 1)
+    return f"date_sub({day}, 1)"
 
 
-def report_date(day: Column | str | None = None, now: Column | None = None) -> Column:
-    """The day a report is for: the given day, or today when it is missing."""
-    today = now.cast("date") if now is not None else F.current_date()
-    if day is None:
-        return today
-    return F.coalesce(_col(day).cast("date"), today)
+def report_date(day: str, today: str = "current_date()") -> str:
+    """The day a report is for: the given day, or ``today`` when it is missing."""
+    return f"coalesce(CAST({day} AS DATE), {today})"

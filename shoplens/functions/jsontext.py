@@ -9,46 +9,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-
-def is_json_object(text: Column | str) -> Column:
+def is_json_object(text: str) -> str:
     """True when the text parses as a JSON object (``{}`` included)."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(t).isNotNull()
+    return f"(json_object_keys({text}) IS NOT NULL)"
+
 
+def json_fields(text: str, names: Sequence[str]) -> str:
+    """Struct of the named top-level fields of a JSON object, each a string.
 
-def json_fields(text: Column | str, names: Sequence[str]) -> Column:
-    """Struct of the named top-level fields of a JSON object, each as a string."""
-    t = F.col(text) if isinstance(text, str) else text
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return F.from_json(t, schema)
+    Bind the struct to a column and read its fields from there: taking
+    several fields straight off this expression lets the optimizer split it
+    into one parser call per field.
+    """
+    ddl = ", ".join(f"`{n}` STRING" for n in names)
+    return f"from_json({text}, '{ddl}')"
 
 
-def stamp_json(text: Column | str, key: str, value: Column) -> Column:
+def stamp_json(text: str, key: str, value: str) -> str:
     """The JSON object with ``key`` set to a number, every other key and value kept.
 
-    Values are carried as variants, so nested objects, arrays and number types
-    survive the rewrite. An object with a repeated key cannot become a map; it
-    gets the key appended instead, which JSON readers resolve to the last copy.
+    Values are carried as variants, so nested objects, arrays and number
+    types survive the rewrite. An object with a repeated key cannot become a
+    map; it gets the key appended instead, which JSON readers resolve to the
+    last copy.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    keys = F.json_object_keys(t)
-    as_map = F.from_json(t, T.MapType(T.StringType(), T.VariantType()))
-    stamped = F.map_concat(
-        F.map_filter(as_map, lambda k, v: k != F.lit(key)),
-        F.create_map(F.lit(key), F.parse_json(value.cast("string"))),
-    )
-    appended = F.concat(
-        F.regexp_replace(t, r"\}\s*$", ""),
-        F.lit(f',"{key}":'),
-        value.cast("string"),
-        F.lit("}"),
+    keys = f"json_object_keys({text})"
+    stamped = (
+        f"to_json(map_concat("
+        f"map_filter(from_json({text}, 'map<string,variant>'), (k, v) -> k != '{key}'), "
+        f"map('{key}', parse_json(CAST({value} AS STRING)))))"
     )
+    appended = f"concat(regexp_replace({text}, r'\\}}\\s*$', ''), ',\"{key}\":', CAST({value} AS STRING), '}}')"
     return (
-        F.when(keys.isNull(), F.lit(None).cast("string"))
-        .when(F.size(keys) == F.size(F.array_distinct(keys)), F.to_json(stamped))
-        .otherwise(appended)
+        f"CASE WHEN {keys} IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN size({keys}) = size(array_distinct({keys})) THEN {stamped} "
+        f"ELSE {appended} END"
     )

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def series_map(key: Column | str, value: Column | str) -> Column:
-    """Aggregate: a map from key to value, keys sorted (one value per key expected)."""
-    k = F.col(key) if isinstance(key, str) else key
-    v = F.col(value) if isinstance(value, str) else value
-    return F.map_from_entries(F.array_sort(F.collect_list(F.struct(k.alias("key"), v.alias("value")))))
+def series_map(key: str, value: str) -> str:
+    """Aggregate: a map from key to value with keys sorted (one value per key expected)."""
+    return f"map_from_entries(array_sort(collect_list(named_struct('key', {key}, 'value', {value}))))"

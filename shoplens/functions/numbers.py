@@ -2,51 +2,38 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-MONEY = "decimal(18,2)"
+MONEY = "DECIMAL(18,2)"
 # A decimal number as text: optional sign, digits, optional fraction.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
-
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# Age band labels: under 20, 20 to 29, and 30 and over.
+AGE_BANDS = ("20", "20_30", "30_")
 
 
-def to_money(text: Column | str) -> Column:
+def to_money(text: str) -> str:
     """Decimal text to DECIMAL(18,2); null when the text is not a decimal number."""
-    t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), F.trim(t).try_cast(MONEY))
+    return f"CASE WHEN ({text}) RLIKE r'{DECIMAL_TEXT}' THEN try_cast(trim({text}) AS {MONEY}) END"
 
 
-def to_int(text: Column | str) -> Column:
+def to_int(text: str) -> str:
     """Integer text to INT; null when the text is not an integer."""
-    t = _col(text)
-    return F.when(t.rlike(INTEGER_TEXT), F.trim(t).try_cast("int"))
+    return f"CASE WHEN ({text}) RLIKE r'{INTEGER_TEXT}' THEN try_cast(trim({text}) AS INT) END"
 
 
-def percent(n: Column | str, total: Column | str) -> Column:
+def percent(n: str, total: str) -> str:
     """Percent with one decimal, halves rounded up, computed in doubles.
 
     ``floor(n * 1000 / total + 0.5) / 10``: 1 of 16 gives 6.3 and 23 of 80
     gives 28.8. A zero or missing total gives 0.0.
     """
-    ratio = F.try_divide(_col(n).cast("double") * F.lit(1000.0), _col(total).cast("double"))
-    return F.coalesce(F.floor(ratio + F.lit(0.5)) / F.lit(10.0), F.lit(0.0))
-
-
-# Age band labels: under 20, 20 to 29, and 30 and over.
-AGE_BANDS = ("20", "20_30", "30_")
+    ratio = f"try_divide(CAST({n} AS DOUBLE) * 1000.0, CAST({total} AS DOUBLE))"
+    return f"coalesce(floor({ratio} + 0.5) / 10.0, 0.0)"
 
 
-def age_band(age: Column | str) -> Column:
+def age_band(age: str) -> str:
     """Band label of an age; null ages have no band."""
-    a = _col(age)
     return (
-        F.when(a.isNull(), F.lit(None).cast("string"))
-        .when(a < 20, F.lit("20"))
-        .when(a < 30, F.lit("20_30"))
-        .otherwise(F.lit("30_"))
+        f"CASE WHEN ({age}) IS NULL THEN CAST(NULL AS STRING) "
+        f"WHEN ({age}) < 20 THEN '20' WHEN ({age}) < 30 THEN '20_30' ELSE '30_' END"
     )

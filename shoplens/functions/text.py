@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Number of asterisks that replace the tail of a phone number.
+# Asterisks that replace the tail of a phone number.
 PHONE_MASK = "*******"
 
 # One token per Han character, or per maximal run of other letters and digits
@@ -13,35 +10,28 @@ PHONE_MASK = "*******"
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def quote(text: str | None) -> str:
+    """A Python string as a Spark SQL string literal (NULL for None)."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def mask_phone(tel: Column | str, keep: int = 4) -> Column:
+def mask_phone(tel: str, keep: int = 4) -> str:
     """First ``keep`` characters followed by exactly seven asterisks; null stays null."""
-    t = _col(tel)
-    return F.when(t.isNotNull(), F.concat(F.substring(t, 1, keep), F.lit(PHONE_MASK)))
+    return f"CASE WHEN ({tel}) IS NOT NULL THEN concat(substring({tel}, 1, {keep}), '{PHONE_MASK}') END"
 
 
-def alert_id(mid: Column | str, ts: Column | str) -> Column:
+def alert_id(mid: str, ts: str) -> str:
     """Device id, an underscore, then the epoch minute of ``ts`` (epoch ms)."""
-    minute = F.floor(_col(ts) / F.lit(60000)).cast("bigint").cast("string")
-    return F.concat(_col(mid), F.lit("_"), minute)
+    return f"concat({mid}, '_', CAST(CAST(floor(({ts}) / 60000) AS BIGINT) AS STRING))"
 
 
-def tokenize(text: Column | str) -> Column:
+def tokenize(text: str) -> str:
     """Search tokens of a text: lower-cased, Han characters one by one, other words whole."""
-    t = F.lower(_col(text))
-    return F.coalesce(F.regexp_extract_all(t, F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
+    return f"coalesce(regexp_extract_all(lower({text}), r'{TOKEN_PATTERN}', 0), array())"
 
 
-def token_counts(tokens: Column | str) -> Column:
+def token_counts(tokens: str) -> str:
     """Array of ``struct(token, tf)``: each distinct token with its count in the array."""
-    toks = _col(tokens)
-    return F.transform(
-        F.array_distinct(toks),
-        lambda t: F.struct(
-            t.alias("token"),
-            F.size(F.filter(toks, lambda x: x == t)).alias("tf"),
-        ),
-    )
+    return f"transform(array_distinct({tokens}), t -> named_struct('token', t, 'tf', size(filter({tokens}, x -> x = t))))"

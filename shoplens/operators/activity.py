@@ -14,17 +14,23 @@ from pyspark.sql import functions as F
 from shoplens import schemas
 
 
-def first_per_device(startups: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def day_literal(day) -> str:
+    """A date parameter as a SQL DATE literal (validated here, not in SQL)."""
+    d = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+    return f"DATE '{d.isoformat()}'"
+
+
+def first_per_device(startups: DataFrame, extra: tuple[str, ...] = ("recv_id",)) -> DataFrame:
     """One row per (log_date, mid): the first startup log by (tm, recv_id).
 
     A grouped ``min_by`` is combined map-side, so a busy device is reduced
     before the shuffle instead of gathering all its logs in one task.
     """
-    cols = list(schemas.DAU_COLUMNS) + ["recv_id"] + [c for c in keep if c not in schemas.DAU_COLUMNS]
-    payload = F.struct(*[F.col(c) for c in cols])
+    cols = list(schemas.DAU_COLUMNS) + [c for c in extra if c not in schemas.DAU_COLUMNS]
+    payload = ", ".join(f"'{c}', {c}" for c in cols)
     return (
         startups.groupBy("log_date", "mid")
-        .agg(F.min_by(payload, F.struct("tm", "recv_id")).alias("_row"))
+        .agg(F.expr(f"min_by(named_struct({payload}), named_struct('tm', tm, 'recv_id', recv_id)) AS _row"))
         .select("_row.*")
     )
 
@@ -34,65 +40,49 @@ def exclude_seen(startups: DataFrame, seen: DataFrame) -> DataFrame:
     return startups.join(seen.select("log_date", "mid"), ["log_date", "mid"], "left_anti")
 
 
-def _day(day) -> F.Column:
-    return F.lit(day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day)))
-
-
 def dau_total(dau: DataFrame, day) -> DataFrame:
     """Number of active devices on ``day`` (0 when none)."""
-    return dau.where(F.col("log_date") == _day(day)).agg(F.count(F.lit(1)).alias("dau"))
+    return dau.where(f"log_date = {day_literal(day)}").selectExpr("count(1) AS dau")
 
 
 def dau_hourly(dau: DataFrame, day) -> DataFrame:
     """Active devices of ``day`` by the hour each was first seen; empty hours absent."""
-    return (
-        dau.where(F.col("log_date") == _day(day))
-        .groupBy("log_hour")
-        .agg(F.count(F.lit(1)).alias("devices"))
-    )
-
-
-def first_active_days(dau: DataFrame) -> DataFrame:
-    """Each device's first active day: ``mid, first_day``."""
-    return dau.groupBy("mid").agg(F.min("log_date").alias("first_day"))
+    return dau.where(f"log_date = {day_literal(day)}").groupBy("log_hour").agg(F.expr("count(1) AS devices"))
 
 
 def new_devices(dau: DataFrame, day) -> DataFrame:
     """Devices whose first active day is ``day``.
 
     Devices active on ``day`` minus those active on any earlier day; the
-    date filters prune the stored table to the days that matter.
+    date filters prune a stored, date-partitioned table to the days needed.
     """
-    d = _day(day)
-    today = dau.where(F.col("log_date") == d).select("mid")
-    earlier = dau.where(F.col("log_date") < d).select("mid")
-    return today.join(earlier, "mid", "left_anti").agg(F.count(F.lit(1)).alias("new_mid"))
+    d = day_literal(day)
+    today = dau.where(f"log_date = {d}").select("mid")
+    earlier = dau.where(f"log_date < {d}").select("mid")
+    return today.join(earlier, "mid", "left_anti").selectExpr("count(1) AS new_mid")
 
 
 def dedup_metrics(startups: DataFrame) -> DataFrame:
     """Per day: startup logs (one per request) and the distinct devices among them."""
     return startups.groupBy("log_date").agg(
-        F.count_distinct("recv_id").alias("startup_logs"),
-        F.count_distinct("mid").alias("devices"),
+        F.expr("count(DISTINCT recv_id) AS startup_logs"), F.expr("count(DISTINCT mid) AS devices")
     )
 
 
 def approx_devices_by_day(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per day: a HyperLogLog++ estimate of distinct devices (relative std. error ``rsd``).
 
-    The sketch merges map-side, so the estimate costs one small shuffle no
+    The sketches merge map-side, so the estimate costs one small shuffle no
     matter how many logs a device sends.
     """
     return startups.groupBy("log_date").agg(
-        F.approx_count_distinct("mid", rsd=rsd).cast("double").alias("approx_devices")
+        F.expr(f"CAST(approx_count_distinct(mid, {rsd}) AS DOUBLE) AS approx_devices")
     )
 
 
 def daily_counts(dau: DataFrame) -> DataFrame:
     """Per day with activity: ``dau`` (devices) and ``new_mid`` (devices first seen that day)."""
-    firsts = first_active_days(dau)
-    new = firsts.groupBy(F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_mid"))
-    active = dau.groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("dau"))
-    return active.join(new, "day", "left").select(
-        "day", "dau", F.coalesce("new_mid", F.lit(0)).cast("bigint").alias("new_mid")
-    )
+    firsts = dau.groupBy("mid").agg(F.expr("min(log_date) AS day"))
+    new = firsts.groupBy("day").agg(F.expr("count(1) AS new_mid"))
+    active = dau.groupBy(F.expr("log_date AS day")).agg(F.expr("count(1) AS dau"))
+    return active.join(new, "day", "left").selectExpr("day", "dau", "CAST(coalesce(new_mid, 0) AS BIGINT) AS new_mid")

@@ -8,66 +8,64 @@ routed to the rejects by :mod:`shoplens.operators.ingest`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import (
-    json_fields,
-    mask_phone,
-    order_date_hour,
-    strict_date,
-    to_int,
-    to_money,
-    utc_date,
-    utc_hour,
-)
+from shoplens.functions import json_fields, mask_phone, order_date, order_hour, strict_date, to_int, to_money, utc_hour
 from shoplens.operators.ingest import STARTUP_TOPIC, accepted_messages
 
+VERSION = ("exec_ts", "change_id", "row_index")
+
 
-def _decode_log(logs: DataFrame, fields) -> DataFrame:
-    f = json_fields("value", fields)
-    return logs.select(
+def _decode_log(logs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    parsed = logs.selectExpr(
         "recv_id",
-        *[f[n].alias(n) for n in fields],
         "log_date",
-        utc_hour(F.get_json_object("value", "$.tm").cast("bigint")).alias("log_hour"),
-        F.get_json_object("value", "$.tm").cast("bigint").alias("tm"),
+        f"{json_fields('value', fields)} AS _j",
+        "CAST(get_json_object(value, '$.tm') AS BIGINT) AS tm",
+    )
+    return parsed.selectExpr(
+        "recv_id", *[f"_j.{n} AS {n}" for n in fields], "log_date", f"{utc_hour('tm')} AS log_hour", "tm"
     )
 
 
 def decode_startups(ingested: DataFrame) -> DataFrame:
     """Typed startup logs from the startup topic, with UTC log date and hour of ``tm``."""
-    logs = ingested.where(F.col("topic") == F.lit(STARTUP_TOPIC))
-    return _decode_log(logs, schemas.STARTUP_FIELDS).select(
-        "recv_id", *schemas.STARTUP_FIELDS, "log_date", "log_hour", "tm"
-    )
+    return _decode_log(ingested.where(f"topic = '{STARTUP_TOPIC}'"), schemas.STARTUP_FIELDS)
 
 
 def decode_events(ingested: DataFrame) -> DataFrame:
     """Typed event-topic logs; page and item ids stay strings (``7`` and ``"7"`` agree)."""
-    logs = ingested.where(F.col("topic") != F.lit(STARTUP_TOPIC))
-    return _decode_log(logs, schemas.EVENT_FIELDS).select(
-        "recv_id", *schemas.EVENT_FIELDS, "log_date", "log_hour", "tm"
-    )
+    return _decode_log(ingested.where(f"topic != '{STARTUP_TOPIC}'"), schemas.EVENT_FIELDS)
 
 
-def typed_logs(classified_valid: DataFrame, fields) -> DataFrame:
-    """Typed columns straight from classified, valid logs (no stamped text needed).
+def typed_logs(classified_valid: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Typed columns straight from classified, valid logs (their ``_j`` struct).
 
-    The result equals decoding the stamped value, because stamping only
-    replaces ``tm`` with the receive time, which is already in ``tm``.
+    Equal to decoding the stamped value, because stamping only replaces
+    ``tm`` with the receive time, which is already in ``tm``.
     """
-    f = json_fields("body", fields)
-    return classified_valid.select(
-        "recv_id",
-        *[f[n].alias(n) for n in fields],
-        "log_date",
-        utc_hour("tm").alias("log_hour"),
-        "tm",
+    return classified_valid.selectExpr(
+        "recv_id", *[f"_j.{n} AS {n}" for n in fields], "log_date", f"{utc_hour('tm')} AS log_hour", "tm"
     )
 
 
+def latest_by_key(df: DataFrame, key: str, order_cols: Sequence[str] = VERSION) -> DataFrame:
+    """One row per key: the one with the largest ``order_cols`` tuple.
+
+    A grouped ``max_by`` is combined map-side before the shuffle, so a key
+    with many versions never gathers in one place.
+    """
+    payload = ", ".join(f"'{c}', {c}" for c in df.columns)
+    order = ", ".join(f"'{c}', {c}" for c in order_cols)
+    return df.groupBy(key).agg(
+        F.expr(f"max_by(named_struct({payload}), named_struct({order})) AS _row")
+    ).select("_row.*")
+
+
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Accepted ``order_info`` rows as orders: phone masked, amount as money, date and hour added.
 
@@ -75,67 +73,44 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     the newest version of an order.
     """
     rows = accepted_messages(messages, "order_info")
-    f = json_fields("value", schemas.ORDER_FIELDS)
-    create_date, create_hour = order_date_hour(f["create_time"])
     cols = []
     for n in schemas.ORDER_FIELDS:
         if n == "consignee_tel":
-            cols.append(mask_phone(f[n]).alias(n))
+            cols.append(f"{mask_phone('_j.consignee_tel')} AS consignee_tel")
         elif n == "total_amount":
-            cols.append(to_money(f[n]).alias(n))
+            cols.append(f"{to_money('_j.total_amount')} AS total_amount")
         else:
-            cols.append(f[n].alias(n))
-    return rows.select(
+            cols.append(f"_j.{n} AS {n}")
+    return rows.selectExpr(
         *cols,
-        create_date.alias("create_date"),
-        create_hour.alias("create_hour"),
-        "exec_ts",
-        "change_id",
-        "row_index",
+        f"{order_date('_j.create_time')} AS create_date",
+        f"{order_hour('_j.create_time')} AS create_hour",
+        *VERSION,
     )
 
 
-def latest_by_key(df: DataFrame, key: str, order_cols=("exec_ts", "change_id", "row_index")) -> DataFrame:
-    """One row per key: the one with the largest ``order_cols`` tuple.
-
-    A grouped ``max_by`` aggregates partially before the shuffle, so a key
-    with many versions never gathers in one place.
-    """
-    payload = F.struct(*[F.col(c) for c in df.columns])
-    pick = F.max_by(payload, F.struct(*[F.col(c) for c in order_cols]))
-    return df.groupBy(key).agg(pick.alias("_row")).select("_row.*")
-
-
 def decode_order_lines(messages: DataFrame) -> DataFrame:
-    """Accepted ``order_detail`` rows as typed lines, with ``arrival_ts`` = the entry's commit time."""
-    rows = accepted_messages(messages, "order_detail")
-    f = json_fields("value", schemas.ORDER_LINE_FIELDS)
-    return rows.select(
-        f["id"].alias("id"),
-        f["order_id"].alias("order_id"),
-        f["sku_name"].alias("sku_name"),
-        f["sku_id"].alias("sku_id"),
-        f["img_url"].alias("img_url"),
-        to_money(f["order_price"]).alias("order_price"),
-        to_int(f["sku_num"]).alias("sku_num"),
-        F.col("exec_ts").alias("arrival_ts"),
-        "exec_ts",
-        "change_id",
-        "row_index",
+    """Accepted ``order_detail`` rows as typed lines, ``arrival_ts`` = the entry's commit time."""
+    return accepted_messages(messages, "order_detail").selectExpr(
+        "_j.id AS id",
+        "_j.order_id AS order_id",
+        "_j.sku_name AS sku_name",
+        "_j.sku_id AS sku_id",
+        "_j.img_url AS img_url",
+        f"{to_money('_j.order_price')} AS order_price",
+        f"{to_int('_j.sku_num')} AS sku_num",
+        "exec_ts AS arrival_ts",
+        *VERSION,
     )
 
 
 def decode_users(messages: DataFrame) -> DataFrame:
     """Accepted ``user_info`` rows as users; birthday is a DATE or null."""
-    rows = accepted_messages(messages, "user_info")
-    f = json_fields("value", schemas.USER_FIELDS)
-    return rows.select(
-        f["id"].alias("id"),
-        f["login_name"].alias("login_name"),
-        f["user_level"].alias("user_level"),
-        strict_date(f["birthday"]).alias("birthday"),
-        f["gender"].alias("gender"),
-        "exec_ts",
-        "change_id",
-        "row_index",
+    return accepted_messages(messages, "user_info").selectExpr(
+        "_j.id AS id",
+        "_j.login_name AS login_name",
+        "_j.user_level AS user_level",
+        f"{strict_date('_j.birthday')} AS birthday",
+        "_j.gender AS gender",
+        *VERSION,
     )

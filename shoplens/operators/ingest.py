@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from shoplens.functions import epoch_millis, is_json_object, json_fields, stamp_json, utc_date
+from shoplens import schemas
+from shoplens.functions import epoch_millis, is_json_object, json_fields, quote, stamp_json, strict_datetime, utc_date
 
 STARTUP_TOPIC = "startup"
 EVENT_TOPIC = "event"
@@ -34,40 +34,32 @@ DEFAULT_ROUTES = (
 )
 SHOP_DATABASE = "mall"
 
+# Every body field any decoder reads; a body is parsed once into a struct of these.
+LOG_FIELDS = ("mid", "uid", "appid", "area", "os", "ch", "type", "vs", "evid", "pgid", "npgid", "itemid")
+
+# A valid log: a JSON object whose mid is present and not empty.
+VALID_LOG = "(is_object AND mid IS NOT NULL AND mid != '')"
+# Topic of a valid log: exactly "startup" goes to startup, anything else to event.
+LOG_TOPIC = f"CASE WHEN log_type <=> '{STARTUP_TOPIC}' THEN '{STARTUP_TOPIC}' ELSE '{EVENT_TOPIC}' END"
+
 
 # -- app logs -----------------------------------------------------------------
 def classify_logs(app_logs: DataFrame) -> DataFrame:
-    """Adds ``is_object``, ``mid``, ``log_type``, ``tm`` and ``log_date`` to received logs.
+    """Adds ``is_object``, ``_j`` (the body's fields), ``mid``, ``log_type``, ``tm`` and ``log_date``.
 
     ``tm`` is the receive time in epoch milliseconds; it replaces any client
-    clock. ``log_date`` is its UTC date.
+    clock. ``log_date`` is its UTC date. The body is parsed once into ``_j``.
     """
-    head = json_fields("body", ["mid", "type"])
-    return (
-        app_logs.withColumn("is_object", is_json_object("body"))
-        .withColumn("_head", head)
-        .withColumn("mid", F.when(F.col("is_object"), F.col("_head.mid")))
-        .withColumn("log_type", F.when(F.col("is_object"), F.col("_head.type")))
-        .drop("_head")
-        .withColumn("tm", epoch_millis("received_at"))
-        .withColumn("log_date", utc_date("tm"))
+    first = app_logs.selectExpr(
+        "*",
+        f"{is_json_object('body')} AS is_object",
+        f"{epoch_millis('received_at')} AS tm",
     )
-
-
-def is_valid_log(classified: DataFrame | None = None) -> Column:
-    """A log is valid when its body is a JSON object whose ``mid`` is present and not empty."""
-    return F.col("is_object") & F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))
-
-
-def route_logs(type_col: Column | str = "log_type") -> Column:
-    """Topic of a valid log: exactly ``"startup"`` goes to startup, anything else to event."""
-    t = F.col(type_col) if isinstance(type_col, str) else type_col
-    return F.when(t.eqNullSafe(F.lit("startup")), F.lit(STARTUP_TOPIC)).otherwise(F.lit(EVENT_TOPIC))
-
-
-def stamp_logs(classified: DataFrame) -> DataFrame:
-    """Adds ``value``: the body with ``tm`` set to the receive time, all else kept."""
-    return classified.withColumn("value", stamp_json("body", "tm", F.col("tm")))
+    return first.selectExpr(
+        "*",
+        f"CASE WHEN is_object THEN {json_fields('body', LOG_FIELDS)} END AS _j",
+        f"{utc_date('tm')} AS log_date",
+    ).selectExpr("*", "_j.mid AS mid", "_j.type AS log_type")
 
 
 def dedup_requests(app_logs: DataFrame) -> DataFrame:
@@ -78,49 +70,45 @@ def dedup_requests(app_logs: DataFrame) -> DataFrame:
 def ingest_logs(app_logs: DataFrame) -> DataFrame:
     """Valid, stamped and routed logs: ``recv_id, topic, value, log_date``."""
     c = classify_logs(dedup_requests(app_logs))
-    return stamp_logs(c.where(is_valid_log())).select(
-        "recv_id", route_logs().alias("topic"), "value", "log_date"
+    return c.where(VALID_LOG).selectExpr(
+        "recv_id", f"{LOG_TOPIC} AS topic", f"{stamp_json('body', 'tm', 'tm')} AS value", "log_date"
     )
 
 
 def log_rejects(app_logs: DataFrame) -> DataFrame:
     """Requests that are not JSON objects, or objects without a device id, with the reason."""
     c = classify_logs(dedup_requests(app_logs))
-    return c.where(~is_valid_log()).select(
+    return c.where(f"NOT {VALID_LOG}").selectExpr(
         "recv_id",
         "received_at",
         "body",
-        F.when(F.col("is_object"), F.lit("no_device")).otherwise(F.lit("unparsable")).alias("reason"),
+        "CASE WHEN is_object THEN 'no_device' ELSE 'unparsable' END AS reason",
     )
 
 
 def archive_lines(app_logs: DataFrame) -> DataFrame:
     """Every request whose body is a JSON object, stamped: ``recv_id, log_date, line``."""
     c = classify_logs(dedup_requests(app_logs))
-    return stamp_logs(c.where(F.col("is_object"))).select("recv_id", "log_date", F.col("value").alias("line"))
+    return c.where("is_object").selectExpr("recv_id", "log_date", f"{stamp_json('body', 'tm', 'tm')} AS line")
 
 
-def split_logs(app_logs: DataFrame) -> DataFrame:
-    """All three ingest outputs from one pass: archive line, topic and reject reason per request.
+def split_logs(classified: DataFrame) -> DataFrame:
+    """All ingest outputs of classified logs in one pass.
 
     ``line`` is set for JSON objects, ``topic`` and ``value`` for valid logs,
-    ``reason`` for rejects. Writing the three outputs from this one frame
-    parses each body once.
+    ``reason`` for rejects, so the archive, the topics and the quarantine can
+    be written from one frame that parses each body once.
     """
-    c = stamp_logs(classify_logs(app_logs))
-    valid = is_valid_log()
-    return c.select(
+    stamped = classified.selectExpr("*", f"{stamp_json('body', 'tm', 'tm')} AS _stamped")
+    return stamped.selectExpr(
         "recv_id",
         "received_at",
         "body",
         "log_date",
-        F.when(F.col("is_object"), F.col("value")).alias("line"),
-        F.when(valid, route_logs()).alias("topic"),
-        F.when(valid, F.col("value")).alias("value"),
-        F.when(valid, F.lit(None).cast("string"))
-        .when(F.col("is_object"), F.lit("no_device"))
-        .otherwise(F.lit("unparsable"))
-        .alias("reason"),
+        "CASE WHEN is_object THEN _stamped END AS line",
+        f"CASE WHEN {VALID_LOG} THEN {LOG_TOPIC} END AS topic",
+        f"CASE WHEN {VALID_LOG} THEN _stamped END AS value",
+        f"CASE WHEN {VALID_LOG} THEN CAST(NULL AS STRING) WHEN is_object THEN 'no_device' ELSE 'unparsable' END AS reason",
     )
 
 
@@ -130,27 +118,17 @@ def dedup_entries(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def filter_changes(changes: DataFrame, database: str = SHOP_DATABASE) -> DataFrame:
-    """Row-data entries of one database."""
-    return changes.where((F.col("database_name") == F.lit(database)) & (F.col("entry_type") == F.lit("ROWDATA")))
-
-
-def route_changes(changes: DataFrame, routes: Iterable[tuple[str, str]] = DEFAULT_ROUTES) -> DataFrame:
-    """Keeps entries matching a (table, event type) rule; ``topic`` is the table name."""
-    cond = F.lit(False)
-    for table, event in routes:
-        cond = cond | ((F.col("table_name") == F.lit(table)) & (F.col("event_type") == F.lit(event)))
-    return changes.where(cond).withColumn("topic", F.col("table_name"))
+def route_condition(routes: Iterable[tuple[str, str]] = DEFAULT_ROUTES, database: str = SHOP_DATABASE) -> str:
+    """SQL condition keeping row-data entries of one database that match a (table, event type) rule."""
+    rules = " OR ".join(f"(table_name = {quote(t)} AND event_type = {quote(e)})" for t, e in routes)
+    return f"database_name = {quote(database)} AND entry_type = 'ROWDATA' AND ({rules or 'false'})"
 
 
 def flatten_changes(routed: DataFrame) -> DataFrame:
     """One message per changed row: ``change_id, row_index, topic, value, exec_ts``."""
-    return routed.select(
-        "change_id",
-        F.posexplode("after_images").alias("row_index", "value"),
-        "topic",
-        "exec_ts",
-    ).select("change_id", F.col("row_index").cast("int"), "topic", "value", "exec_ts")
+    return routed.selectExpr(
+        "change_id", "posexplode(after_images) AS (row_index, value)", "table_name AS topic", "exec_ts"
+    ).selectExpr("change_id", "CAST(row_index AS INT) AS row_index", "topic", "value", "exec_ts")
 
 
 def change_messages(
@@ -164,48 +142,51 @@ def change_messages(
     With ``dedup=False`` re-read copies stay in; callers that keep one row
     per record key later absorb them and save a shuffle.
     """
-    routed = route_changes(filter_changes(changes, database), routes)
+    routed = changes.where(route_condition(routes, database))
     if dedup:
         routed = dedup_entries(routed)
     return flatten_changes(routed)
 
 
-# Keys each topic's rows must carry, besides ``id``.
-REQUIRED_KEYS = {"order_detail": ("order_id",)}
+# Fields read from a routed change row by the reject rules and the decoders.
+CHANGE_FIELDS = tuple(
+    dict.fromkeys(
+        ("id", "order_id", "create_time")
+        + schemas.ORDER_FIELDS
+        + schemas.ORDER_LINE_FIELDS
+        + schemas.USER_FIELDS
+    )
+)
+
+# Why a routed row cannot be decoded (null when it can), first rule first.
+REJECT_REASON = f"""CASE
+    WHEN NOT _obj THEN 'unparsable'
+    WHEN _j.id IS NULL OR _j.id = '' THEN 'no_id'
+    WHEN topic = 'order_detail' AND (_j.order_id IS NULL OR _j.order_id = '') THEN 'no_id'
+    WHEN topic = 'order_info' AND ({strict_datetime('_j.create_time')}) IS NULL THEN 'no_time'
+END"""
 
 
-def change_reject_reason(topic: Column | str = "topic", value: Column | str = "value") -> Column:
-    """Why a routed row cannot be decoded, or null when it can.
+def judge_messages(messages: DataFrame) -> DataFrame:
+    """Adds ``_j`` (the row's fields, parsed once) and ``reason`` (null when the row decodes).
 
     ``unparsable`` - not a JSON object; ``no_id`` - ``id`` (or, for order
     lines, ``order_id``) absent or empty; ``no_time`` - an order whose
     ``create_time`` is not a real ``yyyy-MM-dd HH:mm:ss`` time.
     """
-    from shoplens.functions import strict_datetime
-
-    t = F.col(topic) if isinstance(topic, str) else topic
-    v = F.col(value) if isinstance(value, str) else value
-    f = json_fields(v, ["id", "order_id", "create_time"])
-
-    def missing(c: Column) -> Column:
-        return c.isNull() | (c == F.lit(""))
-
-    no_id = missing(f["id"]) | ((t == F.lit("order_detail")) & missing(f["order_id"]))
-    no_time = (t == F.lit("order_info")) & strict_datetime(f["create_time"]).isNull()
-    return (
-        F.when(~is_json_object(v), F.lit("unparsable"))
-        .when(no_id, F.lit("no_id"))
-        .when(no_time, F.lit("no_time"))
+    parsed = messages.selectExpr("*", f"{is_json_object('value')} AS _obj").selectExpr(
+        "*", f"CASE WHEN _obj THEN {json_fields('value', CHANGE_FIELDS)} END AS _j"
     )
+    return parsed.selectExpr("*", f"{REJECT_REASON} AS reason").drop("_obj")
 
 
 def change_rejects(messages: DataFrame) -> DataFrame:
     """Routed rows that cannot be decoded, with the first reason that applies."""
-    return messages.withColumn("reason", change_reject_reason()).where(F.col("reason").isNotNull()).select(
+    return judge_messages(messages).where("reason IS NOT NULL").select(
         "change_id", "row_index", "topic", "value", "reason"
     )
 
 
 def accepted_messages(messages: DataFrame, topic: str) -> DataFrame:
-    """Rows of one topic that decode (the complement of :func:`change_rejects`)."""
-    return messages.where((F.col("topic") == F.lit(topic)) & change_reject_reason().isNull())
+    """Rows of one topic that decode (the complement of :func:`change_rejects`), with ``_j``."""
+    return judge_messages(messages.where(f"topic = {quote(topic)}")).where("reason IS NULL")

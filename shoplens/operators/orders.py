@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.operators.decode import decode_orders, latest_by_key
+from shoplens.operators.activity import day_literal
+from shoplens.operators.decode import VERSION, decode_orders, latest_by_key
 
-AMOUNT = "decimal(28,2)"
+AMOUNT = "DECIMAL(28,2)"
 
 
 def order_facts(messages: DataFrame, keep_version: bool = False) -> DataFrame:
@@ -20,33 +19,34 @@ def order_facts(messages: DataFrame, keep_version: bool = False) -> DataFrame:
     the kept row stay as columns (the sale join and the upserts need them).
     """
     latest = latest_by_key(decode_orders(messages), "id")
-    extra = ["exec_ts", "change_id", "row_index"] if keep_version else []
-    return latest.select(*schemas.ORDER_COLUMNS, *extra)
-
-
-def _day(day) -> F.Column:
-    return F.lit(day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day)))
+    return latest.select(*schemas.ORDER_COLUMNS, *(VERSION if keep_version else ()))
 
 
 def order_amount_total(orders: DataFrame, day) -> DataFrame:
     """Sum of ``total_amount`` on ``day``, any status; null when no order has an amount."""
-    return orders.where(F.col("create_date") == _day(day)).agg(
-        F.sum("total_amount").cast(AMOUNT).alias("order_amount")
+    return orders.where(f"create_date = {day_literal(day)}").selectExpr(
+        f"CAST(sum(total_amount) AS {AMOUNT}) AS order_amount"
     )
 
 
 def order_amount_hourly(orders: DataFrame, day) -> DataFrame:
     """Sum of ``total_amount`` on ``day`` by written hour; hours without orders absent."""
     return (
-        orders.where(F.col("create_date") == _day(day))
+        orders.where(f"create_date = {day_literal(day)}")
         .groupBy("create_hour")
-        .agg(F.sum("total_amount").cast(AMOUNT).alias("order_amount"))
+        .agg(F.expr(f"CAST(sum(total_amount) AS {AMOUNT}) AS order_amount"))
     )
 
 
 def daily_order_figures(orders: DataFrame) -> DataFrame:
-    """Per written date: number of orders and their amount."""
-    return orders.groupBy(F.col("create_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("total_amount").cast(AMOUNT).alias("order_amount"),
+    """Per written date: ``day, orders, order_amount``."""
+    return orders.groupBy(F.expr("create_date AS day")).agg(
+        F.expr("count(1) AS orders"), F.expr(f"CAST(sum(total_amount) AS {AMOUNT}) AS order_amount")
+    )
+
+
+def hourly_order_amounts(orders: DataFrame) -> DataFrame:
+    """Per written date and hour: ``day, hour, order_amount``."""
+    return orders.groupBy(F.expr("create_date AS day"), F.expr("create_hour AS hour")).agg(
+        F.expr(f"CAST(sum(total_amount) AS {AMOUNT}) AS order_amount")
     )

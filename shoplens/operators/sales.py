@@ -8,8 +8,7 @@ first, which is what a stream-stream join with one-hour state keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from shoplens import schemas
 from shoplens.functions import age_years
@@ -29,39 +28,39 @@ def latest_users(messages: DataFrame) -> DataFrame:
     return latest_by_key(decode_users(messages), "id")
 
 
-def _gap_micros(line_ts: Column, order_ts: Column) -> Column:
-    return F.unix_micros(line_ts) - F.unix_micros(order_ts)
-
-
-def within_bound(line_ts: Column, order_ts: Column, within_seconds: int = JOIN_BOUND_SECONDS) -> Column:
-    """True when two commit times are at most ``within_seconds`` apart, either way."""
-    return F.abs(_gap_micros(line_ts, order_ts)) <= F.lit(within_seconds * MICROS)
+def gap_micros(line_ts: str, order_ts: str) -> str:
+    """Line commit minus order commit, in microseconds."""
+    return f"(unix_micros({line_ts}) - unix_micros({order_ts}))"
 
 
 def join_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
     """Inner join of lines to orders on id, with commit times at most the bound apart.
 
-    ``orders`` needs ``id`` and ``exec_ts``; ``lines`` needs ``order_id`` and
-    ``arrival_ts``. Order columns keep their names, line columns get an
-    ``l_`` prefix.
+    ``orders`` needs ``id`` and ``exec_ts``; ``lines`` needs ``id``,
+    ``order_id``, ``arrival_ts``, ``sku_id``, ``sku_name`` and
+    ``order_price``, which come out prefixed with ``l_``.
     """
-    l = lines.select(*[F.col(c).alias(f"l_{c}") for c in lines.columns])
-    cond = (l["l_order_id"] == orders["id"]) & within_bound(l["l_arrival_ts"], orders["exec_ts"], within_seconds)
-    return orders.join(l, cond, "inner")
+    l = lines.selectExpr(
+        "id AS l_id", "order_id AS l_order_id", "arrival_ts AS l_arrival_ts",
+        "sku_id AS l_sku_id", "sku_name AS l_sku_name", "order_price AS l_order_price",
+    )
+    joined = orders.join(l, orders["id"] == l["l_order_id"], "inner")
+    bound = within_seconds * MICROS
+    return joined.where(f"abs({gap_micros('l_arrival_ts', 'exec_ts')}) <= {bound}")
 
 
 def project_sale_detail(joined: DataFrame) -> DataFrame:
     """Sale columns from a joined (order, line) row; quantity is ignored."""
-    return joined.select(
-        F.col("l_id").alias("order_detail_id"),
-        F.col("id").alias("order_id"),
+    return joined.selectExpr(
+        "l_id AS order_detail_id",
+        "id AS order_id",
         "order_status",
         "create_time",
         "user_id",
-        F.col("l_sku_id").alias("sku_id"),
-        F.col("l_order_price").alias("sku_price"),
-        F.col("l_sku_name").alias("sku_name"),
-        F.col("create_date").alias("dt"),
+        "l_sku_id AS sku_id",
+        "l_order_price AS sku_price",
+        "l_sku_name AS sku_name",
+        "create_date AS dt",
     )
 
 
@@ -70,22 +69,17 @@ def enrich_users(sales: DataFrame, users: DataFrame, unknown_age: int | None = 0
 
     A sale whose user is unknown keeps its row with null gender and level and
     age ``unknown_age``; a known user without a birthday gets a null age.
+    A few busy buyers own many rows; adaptive execution splits their skewed
+    join partitions.
     """
-    u = users.select(
-        F.col("id").alias("_uid"),
-        F.col("gender").alias("user_gender"),
-        F.col("user_level"),
-        F.col("birthday").alias("_birthday"),
-        F.lit(True).alias("_known"),
-    )
+    u = users.selectExpr("id AS _uid", "gender AS user_gender", "user_level", "birthday AS _birthday", "true AS _known")
     joined = sales.join(u, sales["user_id"] == u["_uid"], "left")
-    unknown = F.lit(unknown_age).cast("int") if unknown_age is not None else F.lit(None).cast("int")
-    age = F.when(F.col("_known").isNull(), unknown).otherwise(age_years("_birthday", "dt"))
-    return joined.select(
-        *[c for c in sales.columns],
+    unknown = f"CAST({unknown_age} AS INT)" if unknown_age is not None else "CAST(NULL AS INT)"
+    return joined.selectExpr(
+        *sales.columns,
         "user_gender",
         "user_level",
-        age.alias("user_age"),
+        f"CASE WHEN _known IS NULL THEN {unknown} ELSE {age_years('_birthday', 'dt')} END AS user_age",
     )
 
 
@@ -97,33 +91,33 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame, within_s
 
 def pair_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Full outer pairing of orders and lines by id, with no time bound."""
-    o = orders.select(F.col("id").alias("_oid"))
-    l = lines.select(F.col("id").alias("_lid"), F.col("order_id").alias("_loid"))
-    return o.join(l, o["_oid"] == l["_loid"], "full_outer").select(
-        F.coalesce("_oid", "_loid").alias("order_id"),
-        F.col("_lid").alias("order_detail_id"),
-        F.col("_oid").isNotNull().alias("has_order"),
-        F.col("_lid").isNotNull().alias("has_line"),
+    o = orders.selectExpr("id AS _oid")
+    l = lines.selectExpr("id AS _lid", "order_id AS _loid")
+    return o.join(l, o["_oid"] == l["_loid"], "full_outer").selectExpr(
+        "coalesce(_oid, _loid) AS order_id",
+        "_lid AS order_detail_id",
+        "_oid IS NOT NULL AS has_order",
+        "_lid IS NOT NULL AS has_line",
     )
 
 
 def unjoined_lines(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
     """Lines the time bound leaves without a sale row, with the reason and the gap in seconds."""
-    o = orders.select(F.col("id").alias("_oid"), F.col("exec_ts").alias("_ots"))
+    o = orders.selectExpr("id AS _oid", "exec_ts AS _ots")
     j = lines.join(o, lines["order_id"] == o["_oid"], "left")
-    gap = _gap_micros(F.col("arrival_ts"), F.col("_ots"))
+    gap = gap_micros("arrival_ts", "_ots")
+    bound = within_seconds * MICROS
     reason = (
-        F.when(F.col("_oid").isNull(), F.lit("no_order"))
-        .when(gap < F.lit(-within_seconds * MICROS), F.lit("too_early"))
-        .when(gap > F.lit(within_seconds * MICROS), F.lit("too_late"))
+        f"CASE WHEN _oid IS NULL THEN 'no_order' "
+        f"WHEN {gap} < -{bound} THEN 'too_early' WHEN {gap} > {bound} THEN 'too_late' END"
     )
     return (
-        j.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select(
-            F.col("id").alias("order_detail_id"),
+        j.selectExpr("*", f"{reason} AS reason")
+        .where("reason IS NOT NULL")
+        .selectExpr(
+            "id AS order_detail_id",
             "order_id",
             "reason",
-            F.when(F.col("_oid").isNotNull(), (gap / F.lit(MICROS)).cast("bigint")).alias("gap_seconds"),
+            f"CASE WHEN _oid IS NOT NULL THEN CAST({gap} DIV {MICROS} AS BIGINT) END AS gap_seconds",
         )
     )

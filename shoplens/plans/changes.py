@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import token_counts, tokenize
@@ -96,13 +95,6 @@ def sale_detail_tokens(spark: SparkSession, root: str) -> DataFrame:
 def tokens_of(sale_rows: DataFrame) -> DataFrame:
     """``order_detail_id, token, tf, doc_len`` for each distinct token of each name (no shuffle)."""
     toks = tokenize("sku_name")
-    return sale_rows.select(
-        "order_detail_id",
-        F.size(toks).alias("doc_len"),
-        F.explode(token_counts(toks)).alias("t"),
-    ).select(
-        "order_detail_id",
-        F.col("t.token").alias("token"),
-        F.col("t.tf").cast("int").alias("tf"),
-        F.col("doc_len").cast("int").alias("doc_len"),
-    )
+    return sale_rows.selectExpr(
+        "order_detail_id", f"CAST(size({toks}) AS INT) AS doc_len", f"inline({token_counts(toks)})"
+    ).selectExpr("order_detail_id", "token", "CAST(tf AS INT) AS tf", "doc_len")

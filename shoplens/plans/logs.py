@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.operators import activity, ingest
@@ -17,22 +16,20 @@ def _logs(spark: SparkSession, root: str) -> DataFrame:
     return read_app_logs(spark, table_path(root, "app_logs"))
 
 
-def _classified_valid(spark: SparkSession, root: str) -> DataFrame:
+def _valid_logs(spark: SparkSession, root: str, topic: str) -> DataFrame:
     c = ingest.classify_logs(_logs(spark, root))
-    return c.where(ingest.is_valid_log())
+    return c.where(f"{ingest.VALID_LOG} AND {ingest.LOG_TOPIC} = '{topic}'")
 
 
 def startup_logs(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
     """Typed startup logs (with ``recv_id``); ``dedup=False`` leaves request copies in."""
-    c = _classified_valid(spark, root)
-    t = typed_logs(c.where(ingest.route_logs() == F.lit(ingest.STARTUP_TOPIC)), schemas.STARTUP_FIELDS)
+    t = typed_logs(_valid_logs(spark, root, ingest.STARTUP_TOPIC), schemas.STARTUP_FIELDS)
     return t.dropDuplicates(["recv_id"]) if dedup else t
 
 
 def event_logs(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
     """Typed event-topic logs (with ``recv_id``); ``dedup=False`` leaves request copies in."""
-    c = _classified_valid(spark, root)
-    t = typed_logs(c.where(ingest.route_logs() == F.lit(ingest.EVENT_TOPIC)), schemas.EVENT_FIELDS)
+    t = typed_logs(_valid_logs(spark, root, ingest.EVENT_TOPIC), schemas.EVENT_FIELDS)
     return t.dropDuplicates(["recv_id"]) if dedup else t
 
 
