@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import age_band, percent, strict_date, tokenize, token_counts
-from shoplens.functions.numbers import AGE_BANDS
+from shoplens.functions import percent, strict_date, token_counts, tokenize
 from shoplens.operators import search
 from shoplens.plans import changes
 from shoplens.sources import read_search_requests, table_path
@@ -77,19 +76,18 @@ def search_page(
 
 # -- replaying the request log ------------------------------------------------
 def sale_search_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Logged sale searches with a valid ``yyyy-MM-dd`` date: ``request_id, day, keyword, page_no, page_size, q``."""
+    """Logged sale searches with a valid ``yyyy-MM-dd`` date: ``request_id, day, page_no, page_size, q``."""
     req = read_search_requests(spark, table_path(root, "search_requests"))
     return (
-        req.where(F.col("endpoint") == F.lit("sale_detail"))
-        .withColumn("day", strict_date("for_date"))
-        .where(F.col("day").isNotNull())
-        .select(
+        req.where("endpoint = 'sale_detail'")
+        .selectExpr("*", f"{strict_date('for_date')} AS day")
+        .where("day IS NOT NULL")
+        .selectExpr(
             "request_id",
             "day",
-            "keyword",
-            F.coalesce("page_no", F.lit(0)).alias("page_no"),
-            F.coalesce("page_size", F.lit(0)).alias("page_size"),
-            search.keyword_tokens(F.col("keyword")).alias("q"),
+            "coalesce(page_no, 0) AS page_no",
+            "coalesce(page_size, 0) AS page_size",
+            f"{search.keyword_tokens('keyword')} AS q",
         )
     )
 
@@ -100,42 +98,35 @@ def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
     Requests and sale rows meet through their tokens on the same day: a sale
     row is a hit when it shares all of a request's distinct tokens. Rows that
     share no token never pair up, so no request is crossed with a whole day.
+    Document frequencies and corpus statistics cover the whole sale table.
     """
     toks = tokenize("sku_name")
-    sale_tok = sales.select(
-        "order_detail_id",
-        "dt",
-        "user_gender",
-        "user_age",
-        F.size(toks).alias("doc_len"),
-        F.explode(token_counts(toks)).alias("t"),
-    ).select("order_detail_id", "dt", "user_gender", "user_age", "doc_len", F.col("t.token").alias("token"), F.col("t.tf").alias("tf"))
-    req_tok = requests.select(
-        "request_id", "day", F.size("q").alias("qn"), F.explode("q").alias("token")
+    sale_tok = sales.selectExpr(
+        "order_detail_id", "dt", "user_gender", "user_age", f"size({toks}) AS doc_len", f"inline({token_counts(toks)})"
     )
-    stats = sales.select(F.size(toks).alias("dl")).agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl"))
-    n_docs = stats.select("n").scalar()
-    avgdl = stats.select("avgdl").scalar()
+    req_tok = requests.selectExpr("request_id", "day", "size(q) AS qn", "explode(q) AS token")
+    stats = sales.selectExpr(f"size({toks}) AS dl").selectExpr("count(1) AS n", "avg(dl) AS avgdl")
     doc_freq = (
         sale_tok.join(req_tok.select("token").distinct(), "token", "left_semi")
         .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("n_t"))
+        .agg(F.expr("count(1) AS n_t"))
     )
-    pairs = req_tok.join(
-        sale_tok, (req_tok["day"] == sale_tok["dt"]) & (req_tok["token"] == sale_tok["token"])
-    ).drop(sale_tok["token"])
-    pairs = pairs.join(doc_freq, "token")
-    term = search.bm25_term(n_docs, avgdl, F.col("n_t"), F.col("tf"), F.col("doc_len"))
+    pairs = (
+        req_tok.join(sale_tok.withColumnRenamed("dt", "day"), ["day", "token"])
+        .join(doc_freq, "token")
+        .withColumns({"_n": stats.select("n").scalar(), "_avgdl": stats.select("avgdl").scalar()})
+    )
+    term = search.bm25_term("_n", "_avgdl", "n_t", "tf", "doc_len")
     return (
         pairs.groupBy("request_id", "order_detail_id")
         .agg(
-            F.count(F.lit(1)).alias("matched"),
-            F.first("qn").alias("qn"),
-            F.sum(term).alias("score"),
-            F.first("user_gender", ignorenulls=True).alias("user_gender"),
-            F.first("user_age", ignorenulls=True).alias("user_age"),
+            F.expr("count(1) AS matched"),
+            F.expr("first(qn) AS qn"),
+            F.expr(f"sum({term}) AS score"),
+            F.expr("first(user_gender, true) AS user_gender"),
+            F.expr("first(user_age, true) AS user_age"),
         )
-        .where(F.col("matched") == F.col("qn"))
+        .where("matched = qn")
         .drop("matched", "qn")
     )
 
@@ -143,10 +134,9 @@ def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
 def search_request_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each logged sale search with its number of hits."""
     requests = sale_search_requests(spark, root)
-    hits = request_hits(requests, _sales(spark, root))
-    counts = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
-    return requests.select("request_id").join(counts, "request_id", "left").select(
-        "request_id", F.coalesce("total", F.lit(0)).cast("bigint").alias("total")
+    counts = request_hits(requests, _sales(spark, root)).groupBy("request_id").agg(F.expr("count(1) AS total"))
+    return requests.select("request_id").join(counts, "request_id", "left").selectExpr(
+        "request_id", "CAST(coalesce(total, 0) AS BIGINT) AS total"
     )
 
 
@@ -155,41 +145,37 @@ def search_request_facets(spark: SparkSession, root: str, age_buckets: int = 100
     requests = sale_search_requests(spark, root)
     hits = request_hits(requests, _sales(spark, root))
     per_req = hits.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("user_gender") == F.lit("M")).alias("m"),
-        F.count_if(F.col("user_gender") == F.lit("F")).alias("f"),
+        F.expr("count(1) AS total"),
+        F.expr("count_if(user_gender = 'M') AS m"),
+        F.expr("count_if(user_gender = 'F') AS f"),
     )
     # Age buckets per request are bounded by the number of distinct ages.
-    ages = hits.where(F.col("user_age").isNotNull()).groupBy("request_id", "user_age").agg(F.count(F.lit(1)).alias("n"))
-    top = Window.partitionBy("request_id").orderBy(F.col("n").desc(), F.col("user_age").asc())
-    ages = ages.withColumn("_r", F.row_number().over(top)).where(F.col("_r") <= age_buckets)
-    bands = ages.withColumn("band", age_band("user_age")).groupBy("request_id").agg(
-        *[F.sum(F.when(F.col("band") == F.lit(b), F.col("n"))).alias(f"b{i}") for i, b in enumerate(AGE_BANDS)]
+    ages = (
+        hits.where("user_age IS NOT NULL")
+        .groupBy("request_id", "user_age")
+        .agg(F.expr("count(1) AS n"))
+        .selectExpr("*", "row_number() OVER (PARTITION BY request_id ORDER BY n DESC, user_age) AS _k")
+        .where(f"_k <= {age_buckets}")
     )
+    bands = ages.groupBy("request_id").agg(*[F.expr(e) for e in search.band_sums("n")])
     out = requests.select("request_id").join(per_req, "request_id", "left").join(bands, "request_id", "left")
-    total = F.coalesce("total", F.lit(0))
-    return out.select(
+    total = "coalesce(total, 0)"
+    return out.selectExpr(
         "request_id",
-        total.cast("bigint").alias("total"),
-        percent(F.coalesce("m", F.lit(0)), total).alias("m_share"),
-        percent(F.coalesce("f", F.lit(0)), total).alias("f_share"),
-        percent(F.coalesce("b0", F.lit(0)), total).alias("band_20"),
-        percent(F.coalesce("b1", F.lit(0)), total).alias("band_20_30"),
-        percent(F.coalesce("b2", F.lit(0)), total).alias("band_30"),
+        f"CAST({total} AS BIGINT) AS total",
+        f"{percent('coalesce(m, 0)', total)} AS m_share",
+        f"{percent('coalesce(f, 0)', total)} AS f_share",
+        *[f"{percent(f'coalesce(b{i}, 0)', total)} AS {name}" for i, name in enumerate(("band_20", "band_20_30", "band_30"))],
     )
 
 
 def search_request_pages(spark: SparkSession, root: str) -> DataFrame:
     """The ranked rows of each logged sale search's requested page."""
-    requests = sale_search_requests(spark, root).where((F.col("page_no") >= 1) & (F.col("page_size") >= 1))
-    hits = request_hits(requests, _sales(spark, root))
-    ranked = search.rank_hits(hits, group_by=["request_id"])
+    requests = sale_search_requests(spark, root).where("page_no >= 1 AND page_size >= 1")
+    ranked = search.rank_hits(request_hits(requests, _sales(spark, root)), group_by=["request_id"])
     bounds = requests.select("request_id", "page_no", "page_size")
     return (
         ranked.join(bounds, "request_id")
-        .where(
-            (F.col("rank") > (F.col("page_no") - 1) * F.col("page_size"))
-            & (F.col("rank") <= F.col("page_no") * F.col("page_size"))
-        )
+        .where("rank > (page_no - 1) * page_size AND rank <= page_no * page_size")
         .select("request_id", "rank", "order_detail_id")
     )

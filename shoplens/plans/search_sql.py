@@ -107,3 +107,88 @@ FROM ranked r JOIN hits h USING (order_detail_id)
 WHERE r.rank > 0 AND r.rank <= 10
 """
 )
+
+# Logged sale searches with a valid date, their distinct keyword tokens, and their hits.
+_REQUEST_HITS = (
+    _SALES
+    + """,
+st AS (SELECT *, """
+    + _TOKENS.format(x="sku_name")
+    + """ AS toks FROM sales),
+req AS (
+    SELECT request_id, CAST(for_date AS DATE) AS day, coalesce(page_no, 0) AS page_no, coalesce(page_size, 0) AS page_size,
+           list_distinct("""
+    + _TOKENS.format(x="coalesce(keyword, '')")
+    + """) AS q
+    FROM search_requests
+    WHERE endpoint = 'sale_detail'
+      AND coalesce(regexp_full_match(for_date, '\\d{4}-\\d{2}-\\d{2}') AND try_strptime(for_date, '%Y-%m-%d') IS NOT NULL, false)
+),
+rhits AS (
+    SELECT r.request_id, s.*
+    FROM req r JOIN st s ON s.dt = r.day
+    WHERE len(r.q) > 0 AND len(list_filter(r.q, lambda t: NOT list_contains(s.toks, t))) = 0
+)"""
+)
+
+SEARCH_REQUEST_HIT_COUNTS_SQL = (
+    _REQUEST_HITS
+    + """
+SELECT r.request_id, (SELECT count(*) FROM rhits h WHERE h.request_id = r.request_id) AS total FROM req r
+"""
+)
+
+SEARCH_REQUEST_FACETS_SQL = (
+    _REQUEST_HITS
+    + """,
+ages AS (
+    SELECT request_id, user_age, count(*) AS n,
+           row_number() OVER (PARTITION BY request_id ORDER BY count(*) DESC, user_age) AS k
+    FROM rhits WHERE user_age IS NOT NULL GROUP BY request_id, user_age
+),
+counts AS (
+    SELECT r.request_id,
+           (SELECT count(*) FROM rhits h WHERE h.request_id = r.request_id) AS total,
+           (SELECT count(*) FROM rhits h WHERE h.request_id = r.request_id AND user_gender = 'M') AS m,
+           (SELECT count(*) FROM rhits h WHERE h.request_id = r.request_id AND user_gender = 'F') AS f,
+           coalesce((SELECT sum(n) FROM ages a WHERE a.request_id = r.request_id AND k <= 100 AND user_age < 20), 0) AS b0,
+           coalesce((SELECT sum(n) FROM ages a WHERE a.request_id = r.request_id AND k <= 100 AND user_age >= 20 AND user_age < 30), 0) AS b1,
+           coalesce((SELECT sum(n) FROM ages a WHERE a.request_id = r.request_id AND k <= 100 AND user_age >= 30), 0) AS b2
+    FROM req r
+)
+SELECT request_id, total,
+       CASE WHEN total = 0 THEN 0.0 ELSE floor(m * 1000.0 / total + 0.5) / 10.0 END AS m_share,
+       CASE WHEN total = 0 THEN 0.0 ELSE floor(f * 1000.0 / total + 0.5) / 10.0 END AS f_share,
+       CASE WHEN total = 0 THEN 0.0 ELSE floor(b0 * 1000.0 / total + 0.5) / 10.0 END AS band_20,
+       CASE WHEN total = 0 THEN 0.0 ELSE floor(b1 * 1000.0 / total + 0.5) / 10.0 END AS band_20_30,
+       CASE WHEN total = 0 THEN 0.0 ELSE floor(b2 * 1000.0 / total + 0.5) / 10.0 END AS band_30
+FROM counts
+"""
+)
+
+SEARCH_REQUEST_PAGES_SQL = (
+    _REQUEST_HITS
+    + """,
+stats AS (SELECT count(*) AS n_docs, avg(len(toks)) AS avgdl FROM st),
+rtok AS (SELECT DISTINCT request_id, unnest(q) AS token FROM req),
+dfreq AS (
+    SELECT token, (SELECT count(*) FROM st WHERE list_contains(st.toks, d.token)) AS n_t
+    FROM (SELECT DISTINCT token FROM rtok) d
+),
+terms AS (
+    SELECT h.request_id, h.order_detail_id,
+           ln(1 + (s.n_docs - d.n_t + 0.5) / (d.n_t + 0.5))
+             * len(list_filter(h.toks, lambda x: x = d.token)) * 2.2
+             / (len(list_filter(h.toks, lambda x: x = d.token)) + 1.2 * (0.25 + 0.75 * len(h.toks) / s.avgdl)) AS term
+    FROM rhits h JOIN rtok t ON t.request_id = h.request_id JOIN dfreq d ON d.token = t.token CROSS JOIN stats s
+),
+ranked AS (
+    SELECT request_id, order_detail_id,
+           CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(sum(term), 6) DESC, order_detail_id) AS INTEGER) AS rank
+    FROM terms GROUP BY request_id, order_detail_id
+)
+SELECT k.request_id, k.rank, k.order_detail_id
+FROM ranked k JOIN req r USING (request_id)
+WHERE r.page_no >= 1 AND r.page_size >= 1 AND k.rank > (r.page_no - 1) * r.page_size AND k.rank <= r.page_no * r.page_size
+"""
+)

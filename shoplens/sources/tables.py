@@ -19,14 +19,28 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the session has cores.
+
+    Parsing JSON bodies is the costly per-row step. A large input already
+    arrives in many splits and is left alone; a small one (a single Parquet
+    row group reads as one split) is dealt round-robin over all cores first,
+    so the parsing does not run in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_app_logs(spark: SparkSession, path: str) -> DataFrame:
     """Received app logs: ``recv_id, received_at, body``."""
-    return spark.read.schema(schemas.APP_LOGS).parquet(path)
+    return spread(spark.read.schema(schemas.APP_LOGS).parquet(path))
 
 
 def read_db_changes(spark: SparkSession, path: str) -> DataFrame:
     """Change-feed entries of the shop database."""
-    return spark.read.schema(schemas.DB_CHANGES).parquet(path)
+    return spread(spark.read.schema(schemas.DB_CHANGES).parquet(path))
 
 
 def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
