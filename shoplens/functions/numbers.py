@@ -27,8 +27,8 @@ def percent(n: str, total: str) -> str:
     ``floor(n * 1000 / total + 0.5) / 10``: 1 of 16 gives 6.3 and 23 of 80
     gives 28.8. A zero or missing total gives 0.0.
     """
-    ratio = f"try_divide(CAST({n} AS DOUBLE) * 1000.0, CAST({total} AS DOUBLE))"
-    return f"coalesce(floor({ratio} + 0.5) / 10.0, 0.0)"
+    ratio = f"try_divide(CAST({n} AS DOUBLE) * 1000.0D, CAST({total} AS DOUBLE))"
+    return f"coalesce(CAST(floor({ratio} + 0.5D) AS DOUBLE) / 10.0D, 0.0D)"
 
 
 def age_band(age: str) -> str:

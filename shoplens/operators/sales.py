@@ -9,6 +9,7 @@ first, which is what a stream-stream join with one-hour state keeps.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import age_years
@@ -44,9 +45,13 @@ def join_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_
         "id AS l_id", "order_id AS l_order_id", "arrival_ts AS l_arrival_ts",
         "sku_id AS l_sku_id", "sku_name AS l_sku_name", "order_price AS l_order_price",
     )
-    joined = orders.join(l, orders["id"] == l["l_order_id"], "inner")
-    bound = within_seconds * MICROS
-    return joined.where(f"abs({gap_micros('l_arrival_ts', 'exec_ts')}) <= {bound}")
+    # Written as a range on the raw timestamps so a streaming join can derive
+    # from it how long each side's rows must be kept.
+    cond = (
+        f"l_order_id = id AND l_arrival_ts >= exec_ts - INTERVAL {within_seconds} SECONDS "
+        f"AND l_arrival_ts <= exec_ts + INTERVAL {within_seconds} SECONDS"
+    )
+    return orders.join(l, F.expr(cond), "inner")
 
 
 def project_sale_detail(joined: DataFrame) -> DataFrame:

@@ -61,12 +61,17 @@ class KeyedTable:
         self.rule = rule
 
     # -- reading -----------------------------------------------------------
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    @staticmethod
+    def path_exists(spark: SparkSession, path: str) -> bool:
+        """True when something is stored at ``path`` (any Hadoop file system)."""
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(hpath)
 
+    def exists(self) -> bool:
+        return self.path_exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """The stored rows, in schema column order (empty when nothing was written yet)."""
         if not self.exists():

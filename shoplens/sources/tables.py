@@ -48,11 +48,24 @@ def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SEARCH_REQUESTS).parquet(path)
 
 
+def stream_path(path: str) -> str:
+    """The path a file-stream source watches for a dataset.
+
+    A folder is watched as it is. A dataset that is one local file becomes a
+    glob naming just that file, since a stream source needs a folder or a
+    pattern.
+    """
+    if "://" not in path and os.path.isfile(path):
+        head, name = os.path.split(path)
+        return os.path.join(head, f"{name[:-1]}[{name[-1]}]")
+    return path
+
+
 def _stream(spark: SparkSession, schema, path: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def stream_app_logs(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
