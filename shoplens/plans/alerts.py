@@ -19,8 +19,12 @@ def device_window_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """Device windows where three or more accounts claimed coupons and nobody viewed a product."""
-    return alerts.alert_candidates(device_window_profiles(spark, root))
+    """Device windows where three or more accounts claimed coupons and nobody viewed a product.
+
+    Only events near a burst of coupon accounts are expanded into windows
+    (see :func:`shoplens.operators.alerts.burst_events`).
+    """
+    return alerts.alert_candidates(alerts.device_window_profiles(alerts.burst_events(_events(spark, root))))
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -33,14 +33,14 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def archive_logs(lines: DataFrame, path: str) -> None:
     """Adds ``(log_date, line)`` rows to the archive; lines already there are not repeated."""
     spark = lines.sparkSession
-    new = lines.select("line", "log_date")
+    ensure_checkpoint_dir(spark)
+    new = lines.select("line", "log_date").checkpoint(eager=True)
     if _exists(spark, path):
         days = [r[0] for r in new.select("log_date").distinct().collect()]
         if not days:
             return
         stored = read_archive(spark, path).where(F.col("log_date").isin(days))
         new = stored.unionByName(new)
-    ensure_checkpoint_dir(spark)
     merged = new.distinct().checkpoint(eager=True)
     (
         merged.selectExpr("line AS value", "log_date")

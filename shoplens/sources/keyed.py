@@ -92,12 +92,18 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(pick.alias("_row")).select("_row.*")
 
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a batch into the table; replaying the same batch changes nothing."""
+        """Merge a batch into the table; replaying the same batch changes nothing.
+
+        The batch is materialised once (checkpoint), so listing the touched
+        partitions and merging do not compute it twice.
+        """
+        ensure_checkpoint_dir(self.spark)
         cols = self.schema.fieldNames()
-        incoming = batch.select(*cols).withColumn(_SOURCE, F.lit(1))
+        incoming = batch.select(*cols).withColumn(_SOURCE, F.lit(1)).checkpoint(eager=True)
         if not self.exists():
             merged = self._winners(incoming)
         else:
+            # One value per touched partition (days or buckets), not per row.
             parts = [r[0] for r in incoming.select(self.partition_by).distinct().collect()]
             if not parts:
                 return
@@ -107,7 +113,6 @@ class KeyedTable:
                 .withColumn(_SOURCE, F.lit(0))
             )
             merged = self._winners(stored.unionByName(incoming))
-        ensure_checkpoint_dir(self.spark)
         merged = merged.checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
