@@ -15,7 +15,7 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def device_window_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Every device in every five-minute sliding window: coupon accounts and items, actions, clicks."""
-    return alerts.device_window_profiles(_events(spark, root))
+    return alerts.block_window_profiles(_events(spark, root))
 
 
 def alert_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +24,7 @@ def alert_candidates(spark: SparkSession, root: str) -> DataFrame:
     Only events near a burst of coupon accounts are expanded into windows
     (see :func:`shoplens.operators.alerts.burst_events`).
     """
-    return alerts.alert_candidates(alerts.device_window_profiles(alerts.burst_events(_events(spark, root))))
+    return alerts.alert_candidates(alerts.block_window_profiles(alerts.burst_events(_events(spark, root))))
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:

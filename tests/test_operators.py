@@ -191,3 +191,17 @@ def test_change_routing_keeps_only_shop_inserts(spark):
     ]
     msgs = ingest.change_messages(spark.createDataFrame(rows, schemas.DB_CHANGES))
     assert sorted((r.change_id, r.row_index, r.value) for r in msgs.collect()) == [(1, 0, '{"id":"1"}'), (1, 1, '{"id":"2"}')]
+
+
+def test_block_profiles_equal_sliding_window_profiles(spark):
+    rng = random.Random(11)
+    rows = []
+    for i in range(300):
+        evid = rng.choice(["coupon", "clickItem", "addCart", None])
+        uid = rng.choice([f"u{rng.randint(1, 5)}", None])
+        rows.append((f"d{rng.randint(1, 3)}", uid, evid, rng.choice(["1", "2", None]), T0 + rng.randint(0, 1_800_000), i))
+    rows += rows[:20]  # request copies
+    ev = events(spark, rows)
+    a = sorted(map(tuple, alerts.device_window_profiles(ev).collect()))
+    b = sorted(map(tuple, alerts.block_window_profiles(ev).collect()))
+    assert a == b
