@@ -15,8 +15,8 @@ DEFAULT_DAY = "2026-03-05"
 USER_UPDATE_ROUTES = (("user_info", "INSERT"), ("user_info", "UPDATE"))
 
 
-def _changes(spark: SparkSession, root: str) -> DataFrame:
-    return read_db_changes(spark, table_path(root, "db_changes"))
+def _changes(spark: SparkSession, root: str, spread_small: bool = True) -> DataFrame:
+    return read_db_changes(spark, table_path(root, "db_changes"), spread_small)
 
 
 def messages(spark: SparkSession, root: str, dedup: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def messages(spark: SparkSession, root: str, dedup: bool = False) -> DataFrame:
 
 def change_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Inserted order, order-line and user rows of the shop database, one message per row."""
-    return ingest.change_messages(_changes(spark, root), dedup=True)
+    return ingest.change_messages(_changes(spark, root, spread_small=False), dedup=True)
 
 
 def change_rejects(spark: SparkSession, root: str) -> DataFrame:

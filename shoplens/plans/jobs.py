@@ -68,11 +68,10 @@ def with_alert_date(alert_rows: DataFrame) -> DataFrame:
 def run_log_ingest(app_logs: DataFrame, out: str) -> dict[str, str]:
     """Stamp, route, archive and quarantine received logs; returns the output folders.
 
-    Bodies are parsed once: the classified, stamped requests are checkpointed
-    and the three outputs are written from that.
+    Bodies are parsed once: the classified, stamped requests are
+    checkpointed and the three outputs are written from that copy.
     """
-    spark = app_logs.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(app_logs.sparkSession)
     split = ingest.split_logs(ingest.classify_logs(ingest.dedup_requests(app_logs))).checkpoint(eager=True)
     paths = {k: os.path.join(out, k) for k in ("topics", "archive", "rejects")}
     write_topic_files(split.where("topic IS NOT NULL").select("recv_id", "value", "log_date", "topic"), paths["topics"])
@@ -85,7 +84,8 @@ def run_log_ingest(app_logs: DataFrame, out: str) -> dict[str, str]:
 
 def log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Runs the ingest job and returns the routed logs read back from their topics."""
-    paths = run_log_ingest(read_app_logs(spark, table_path(root, "app_logs")), work_dir(spark, "log_ingest"))
+    logs_in = read_app_logs(spark, table_path(root, "app_logs"), spread_small=False)
+    paths = run_log_ingest(logs_in, work_dir(spark, "log_ingest"))
     return spark.read.parquet(paths["topics"]).select("recv_id", "topic", "value", "log_date")
 
 

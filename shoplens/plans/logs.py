@@ -12,8 +12,8 @@ from shoplens.sources import read_app_logs, table_path
 DEFAULT_DAY = "2026-03-05"
 
 
-def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return read_app_logs(spark, table_path(root, "app_logs"))
+def _logs(spark: SparkSession, root: str, spread_small: bool = True) -> DataFrame:
+    return read_app_logs(spark, table_path(root, "app_logs"), spread_small)
 
 
 def _valid_logs(spark: SparkSession, root: str, topic: str) -> DataFrame:
@@ -35,17 +35,17 @@ def event_logs(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
 
 def log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Valid logs stamped with their receive time and routed to the startup or event topic."""
-    return ingest.ingest_logs(_logs(spark, root))
+    return ingest.ingest_logs(_logs(spark, root, spread_small=False))
 
 
 def log_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Requests whose body is not a JSON object with a device id, with the reason."""
-    return ingest.log_rejects(_logs(spark, root))
+    return ingest.log_rejects(_logs(spark, root, spread_small=False))
 
 
 def log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every JSON-object request, stamped, as an archive line with its UTC day."""
-    return ingest.archive_lines(_logs(spark, root))
+    return ingest.archive_lines(_logs(spark, root, spread_small=False))
 
 
 def typed_startup_logs(spark: SparkSession, root: str) -> DataFrame:

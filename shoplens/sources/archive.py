@@ -31,17 +31,24 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_logs(lines: DataFrame, path: str) -> None:
-    """Adds ``(log_date, line)`` rows to the archive; lines already there are not repeated."""
+    """Adds ``(log_date, line)`` rows to the archive; lines already there are not repeated.
+
+    A new archive is written straight from the lines. Otherwise the batch is
+    materialised once, the stored lines of its days are merged in, and the
+    merge is checkpointed before those days are rewritten.
+    """
     spark = lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    new = lines.select("line", "log_date").checkpoint(eager=True)
-    if _exists(spark, path):
+    new = lines.select("line", "log_date")
+    if not _exists(spark, path):
+        merged = new.distinct()
+    else:
+        ensure_checkpoint_dir(spark)
+        new = new.checkpoint(eager=True)
         days = [r[0] for r in new.select("log_date").distinct().collect()]
         if not days:
             return
         stored = read_archive(spark, path).where(F.col("log_date").isin(days))
-        new = stored.unionByName(new)
-    merged = new.distinct().checkpoint(eager=True)
+        merged = stored.unionByName(new).distinct().checkpoint(eager=True)
     (
         merged.selectExpr("line AS value", "log_date")
         .write.mode("overwrite")

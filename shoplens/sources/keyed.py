@@ -94,13 +94,15 @@ class KeyedTable:
     def upsert(self, batch: DataFrame) -> None:
         """Merge a batch into the table; replaying the same batch changes nothing.
 
-        The batch is materialised once (checkpoint), so listing the touched
-        partitions and merging do not compute it twice.
+        The batch is checkpointed first, so listing the touched partitions
+        and merging do not compute it twice; the merge is checkpointed too,
+        because the write replaces files the merge reads.
         """
         ensure_checkpoint_dir(self.spark)
         cols = self.schema.fieldNames()
         incoming = batch.select(*cols).withColumn(_SOURCE, F.lit(1)).checkpoint(eager=True)
         if not self.exists():
+            # Nothing stored yet: the write reads nothing it replaces.
             merged = self._winners(incoming)
         else:
             # One value per touched partition (days or buckets), not per row.
@@ -112,8 +114,7 @@ class KeyedTable:
                 .where(F.col(self.partition_by).isin(parts))
                 .withColumn(_SOURCE, F.lit(0))
             )
-            merged = self._winners(stored.unionByName(incoming))
-        merged = merged.checkpoint(eager=True)
+            merged = self._winners(stored.unionByName(incoming)).checkpoint(eager=True)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

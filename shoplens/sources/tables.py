@@ -33,14 +33,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_app_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Received app logs: ``recv_id, received_at, body``."""
-    return spread(spark.read.schema(schemas.APP_LOGS).parquet(path))
+def read_app_logs(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Received app logs: ``recv_id, received_at, body``.
+
+    ``spread_small=False`` suits plans that shuffle (dedup) before parsing.
+    """
+    df = spark.read.schema(schemas.APP_LOGS).parquet(path)
+    return spread(df) if spread_small else df
 
 
-def read_db_changes(spark: SparkSession, path: str) -> DataFrame:
-    """Change-feed entries of the shop database."""
-    return spread(spark.read.schema(schemas.DB_CHANGES).parquet(path))
+def read_db_changes(spark: SparkSession, path: str, spread_small: bool = True) -> DataFrame:
+    """Change-feed entries of the shop database (see :func:`read_app_logs` for ``spread_small``)."""
+    df = spark.read.schema(schemas.DB_CHANGES).parquet(path)
+    return spread(df) if spread_small else df
 
 
 def read_search_requests(spark: SparkSession, path: str) -> DataFrame:
