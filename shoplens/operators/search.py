@@ -114,7 +114,7 @@ def bm25_scores(hits: DataFrame, corpus: DataFrame, keyword: str | None) -> Data
     """
     q = keyword_tokens(quote(keyword))
     toks = tokenize("sku_name")
-    stats = corpus.selectExpr(f"size({toks}) AS dl").selectExpr("count(1) AS n", "avg(dl) AS avgdl")
+    stats = corpus.selectExpr(f"size({toks}) AS dl").selectExpr("named_struct('n', count(1), 'avgdl', avg(dl)) AS s")
     doc_freq = (
         corpus.selectExpr(f"explode(array_intersect(array_distinct({toks}), {q})) AS token")
         .groupBy("token")
@@ -123,15 +123,11 @@ def bm25_scores(hits: DataFrame, corpus: DataFrame, keyword: str | None) -> Data
     )
     # Subqueries cannot sit inside a lambda, so their values ride along as columns.
     scored = hits.withColumns(
-        {
-            "_n": stats.select("n").scalar(),
-            "_avgdl": stats.select("avgdl").scalar(),
-            "_dfm": doc_freq.select("m").scalar(),
-        }
+        {"_stats": stats.select("s").scalar(), "_dfm": doc_freq.select("m").scalar()}
     ).selectExpr("*", f"{toks} AS _toks")
-    term = bm25_term("_n", "_avgdl", "coalesce(element_at(_dfm, t), 0)", "size(filter(_toks, x -> x = t))", "size(_toks)")
+    term = bm25_term("_stats.n", "_stats.avgdl", "coalesce(element_at(_dfm, t), 0)", "size(filter(_toks, x -> x = t))", "size(_toks)")
     return scored.selectExpr("*", f"aggregate({q}, 0.0D, (acc, t) -> acc + {term}) AS score").drop(
-        "_n", "_avgdl", "_dfm", "_toks"
+        "_stats", "_dfm", "_toks"
     )
 
 

@@ -105,7 +105,7 @@ def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
         "order_detail_id", "dt", "user_gender", "user_age", f"size({toks}) AS doc_len", f"inline({token_counts(toks)})"
     )
     req_tok = requests.selectExpr("request_id", "day", "size(q) AS qn", "explode(q) AS token")
-    stats = sales.selectExpr(f"size({toks}) AS dl").selectExpr("count(1) AS n", "avg(dl) AS avgdl")
+    stats = sales.selectExpr(f"size({toks}) AS dl").selectExpr("named_struct('n', count(1), 'avgdl', avg(dl)) AS s")
     doc_freq = (
         sale_tok.join(req_tok.select("token").distinct(), "token", "left_semi")
         .groupBy("token")
@@ -114,9 +114,9 @@ def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
     pairs = (
         req_tok.join(sale_tok.withColumnRenamed("dt", "day"), ["day", "token"])
         .join(doc_freq, "token")
-        .withColumns({"_n": stats.select("n").scalar(), "_avgdl": stats.select("avgdl").scalar()})
+        .withColumn("_stats", stats.select("s").scalar())
     )
-    term = search.bm25_term("_n", "_avgdl", "n_t", "tf", "doc_len")
+    term = search.bm25_term("_stats.n", "_stats.avgdl", "n_t", "tf", "doc_len")
     return (
         pairs.groupBy("request_id", "order_detail_id")
         .agg(

@@ -2,6 +2,7 @@
 
 from shoplens.sources.tables import (
     read_app_logs,
+    read_log_lines,
     read_db_changes,
     read_search_requests,
     stream_app_logs,
@@ -9,10 +10,12 @@ from shoplens.sources.tables import (
     table_path,
 )
 from shoplens.sources.keyed import KeyedTable
-from shoplens.sources.topics import read_topic, write_topic_files, write_topics
+from shoplens.sources.topics import console_sink, read_topic, write_topic_files, write_topics
 
 __all__ = [
     "KeyedTable",
+    "console_sink",
+    "read_log_lines",
     "read_app_logs",
     "read_db_changes",
     "read_search_requests",

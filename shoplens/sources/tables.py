@@ -81,3 +81,18 @@ def stream_app_logs(spark: SparkSession, path: str, max_files_per_trigger: int |
 def stream_db_changes(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Change-feed entries as a stream of landed Parquet files."""
     return _stream(spark, schemas.DB_CHANGES, path, max_files_per_trigger)
+
+
+def read_log_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Landed log files with one JSON body per line: ``body, received_at, source_file``.
+
+    For logs landed as text rather than as a table: a line's receive time is
+    its file's modification time, the closest record of when it arrived.
+    """
+    reader = spark.readStream if stream else spark.read
+    lines = reader.format("text").load(path)
+    return lines.selectExpr(
+        "value AS body",
+        "_metadata.file_modification_time AS received_at",
+        "_metadata.file_path AS source_file",
+    )

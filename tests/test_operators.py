@@ -205,3 +205,39 @@ def test_block_profiles_equal_sliding_window_profiles(spark):
     a = sorted(map(tuple, alerts.device_window_profiles(ev).collect()))
     b = sorted(map(tuple, alerts.block_window_profiles(ev).collect()))
     assert a == b
+
+
+def test_landed_log_lines_carry_file_time(spark, scratch):
+    path = f"{scratch}/landed"
+    import os
+
+    os.makedirs(path)
+    # Made-up log lines landed as a text file.
+    with open(f"{path}/part-0.json", "w") as f:
+        f.write('{"type":"startup","mid":"a"}\n{"mid":"b"}\n')
+    from shoplens.sources import read_log_lines
+
+    rows = read_log_lines(spark, path).collect()
+    assert sorted(r.body for r in rows) == ['{"mid":"b"}', '{"type":"startup","mid":"a"}']
+    assert all(r.received_at is not None for r in rows)
+
+
+def test_daily_active_stream_reports_observed_counts(spark, scratch):
+    import os
+
+    from shoplens import streaming
+    from shoplens.sources import stream_app_logs
+
+    src_dir = f"{scratch}/in"
+    os.makedirs(src_dir)
+    rows = [
+        (1, dt.datetime(2026, 3, 5, 1), '{"type":"startup","mid":"a"}'),
+        (2, dt.datetime(2026, 3, 5, 2), '{"type":"startup","mid":"a"}'),
+        (3, dt.datetime(2026, 3, 5, 3), '{"type":"startup","mid":"b"}'),
+    ]
+    spark.createDataFrame(rows, schemas.APP_LOGS).coalesce(1).write.parquet(f"{src_dir}/batch")
+    q = streaming.start_daily_active(stream_app_logs(spark, f"{src_dir}/batch"), f"{scratch}/dau", f"{scratch}/ck",
+                                     {"availableNow": True})
+    q.awaitTermination()
+    observed = [p["observedMetrics"] for p in q.recentProgress if p.get("observedMetrics")]
+    assert observed and observed[0]["startup_logs_in"]["logs"] == 3 and observed[0]["devices_out"]["devices"] == 2
