@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import percent, strict_date, utc_date
-from shoplens.operators import search
+from shoplens.operators import activity, orders, sales, search
+from shoplens.operators import reports as report_ops
 from shoplens.operators.reports import TOTAL_NAMES
-from shoplens.plans import changes, reports
+from shoplens.plans import changes, logs
 from shoplens.plans.search import request_hits
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import read_search_requests, table_path
 
+# Responses keep null values (a day without orders has a null amount).
+KEEP_NULLS = "map('ignoreNullFields', 'false')"
 HOURS = "transform(sequence(0, 23), h -> lpad(CAST(h AS STRING), 2, '0'))"
 
 STATUS = """CASE
@@ -55,7 +59,7 @@ def _totals_responses(ok: DataFrame, summary: DataFrame) -> DataFrame:
         )
     )
     return ok.where("endpoint = 'realtime-total'").join(summary, "day", "left").selectExpr(
-        "request_id", f"to_json(array({items})) AS response"
+        "request_id", f"to_json(array({items}), {KEEP_NULLS}) AS response"
     )
 
 
@@ -73,7 +77,7 @@ def _hour_responses(ok: DataFrame, series: DataFrame) -> DataFrame:
             "to_json(named_struct("
             f"'today', map_from_entries(array_sort(collect_list(struct(hour, {pick.format(p='t')})))), "
             f"'yesterday', map_from_entries(array_sort(collect_list(struct(hour, {pick.format(p='y')}))))"
-            ")) AS response"
+            f"), {KEEP_NULLS}) AS response"
         )
     )
 
@@ -131,19 +135,32 @@ def _sale_responses(ok: DataFrame, sales: DataFrame) -> DataFrame:
             f"'total', CAST({total} AS BIGINT), "
             f"'stat', array(named_struct('title', 'gender', 'options', array({gender})), "
             f"named_struct('title', 'age', 'options', array({age}))), "
-            "'detail', coalesce(detail, array()))) AS response",
+            f"'detail', coalesce(detail, array())), {KEEP_NULLS}) AS response",
         )
     )
 
 
 def serve_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Every logged request with its resolved day, status and JSON response."""
+    """Every logged request with its resolved day, status and JSON response.
+
+    The daily-active table, the order table and the sale table are each built
+    once and checkpointed; every response is read from those, as the live
+    service reads its stored tables.
+    """
+    ensure_checkpoint_dir(spark)
+    dau = logs.daily_active_devices(spark, root).checkpoint(eager=True)
+    msgs = changes.messages(spark, root)
+    order_rows = orders.order_facts(msgs, keep_version=True).checkpoint(eager=True)
+    sale_rows = sales.sale_details(order_rows, sales.order_lines(msgs), sales.latest_users(msgs)).checkpoint(eager=True)
+    summary = report_ops.activity_summary(activity.daily_counts(dau), orders.daily_order_figures(order_rows))
+    dau_hours = dau.groupBy(F.expr("log_date AS day"), F.expr("log_hour AS hour")).agg(F.expr("count(1) AS dau"))
+    series = report_ops.full_hourly_series(dau_hours, orders.hourly_order_amounts(order_rows))
     req = resolved_requests(spark, root)
     ok = req.where("status = 'ok'")
     responses = (
-        _totals_responses(ok, reports.daily_activity_summary(spark, root))
-        .unionByName(_hour_responses(ok, reports.hourly_series_all_days(spark, root)))
-        .unionByName(_sale_responses(ok, changes.sale_details(spark, root)))
+        _totals_responses(ok, summary)
+        .unionByName(_hour_responses(ok, series))
+        .unionByName(_sale_responses(ok, sale_rows))
     )
     return req.join(responses, "request_id", "left").select(
         "request_id", "endpoint", "day", "status", "response"

@@ -85,3 +85,25 @@ def test_user_updates_reach_the_user_table(spark):
 def test_unknown_metric_is_an_error(spark):
     with pytest.raises(ValueError):
         reports.realtime_hour(spark, os.path.join(data_root(), "sf0.001"), metric="DAU")
+
+
+def test_served_responses_agree_with_the_single_queries(spark):
+    from shoplens.plans import search, serving
+
+    root = os.path.join(data_root(), "sf0.01")
+    served = {r.request_id: r for r in serving.serve_dashboard_requests(spark, root).collect()}
+    totals = {r.request_id: r for r in reports.realtime_totals_all_requests(spark, root).collect()}
+    for rid, t in totals.items():
+        body = {x["id"]: x["value"] for x in json.loads(served[rid].response)}
+        assert body["dau"] == t.dau and body["new_mid"] == t.new_mid
+        assert (body["order_amount"] is None) == (t.order_amount is None)
+    hits = {r.request_id: r.total for r in search.search_request_hit_counts(spark, root).collect()}
+    for rid, total in hits.items():
+        assert json.loads(served[rid].response)["total"] == total
+    hours = {}
+    for r in reports.realtime_hour_all_requests(spark, root).collect():
+        hours.setdefault(r.request_id, {})[r.hour] = (r.today, r.yesterday)
+    for rid, series in hours.items():
+        body = json.loads(served[rid].response)
+        assert {h: (body["today"][h], body["yesterday"][h]) for h in series} == series
+    assert {r.status for r in served.values()} <= {"ok", "bad_date", "unknown_metric", "retired", "unknown_endpoint"}
