@@ -21,10 +21,11 @@ def device_window_profiles(spark: SparkSession, root: str) -> DataFrame:
 def alert_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Device windows where three or more accounts claimed coupons and nobody viewed a product.
 
-    Only events near a burst of coupon accounts are expanded into windows
-    (see :func:`shoplens.operators.alerts.burst_events`).
+    Only blocks of time holding enough coupon accounts are cut into windows
+    (see :func:`shoplens.operators.alerts.block_window_profiles`).
     """
-    return alerts.alert_candidates(alerts.block_window_profiles(alerts.burst_events(_events(spark, root))))
+    profiles = alerts.block_window_profiles(_events(spark, root), min_accounts=alerts.MIN_ACCOUNTS)
+    return alerts.alert_candidates(profiles)
 
 
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:

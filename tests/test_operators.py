@@ -241,3 +241,13 @@ def test_daily_active_stream_reports_observed_counts(spark, scratch):
     q.awaitTermination()
     observed = [p["observedMetrics"] for p in q.recentProgress if p.get("observedMetrics")]
     assert observed and observed[0]["startup_logs_in"]["logs"] == 3 and observed[0]["devices_out"]["devices"] == 2
+
+
+def test_account_threshold_on_blocks_keeps_exactly_the_candidates(spark):
+    rng = random.Random(5)
+    rows = [(f"d{rng.randint(1, 3)}", f"u{rng.randint(1, 6)}", rng.choice(["coupon", "coupon", "clickItem", None]),
+             "1", T0 + rng.randint(0, 2_400_000), i) for i in range(300)]
+    ev = events(spark, rows)
+    full = alerts.alert_candidates(alerts.device_window_profiles(ev))
+    pruned = alerts.alert_candidates(alerts.block_window_profiles(ev, min_accounts=3))
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, pruned.collect()))
