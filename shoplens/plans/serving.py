@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import percent, strict_date, utc_date
+from shoplens.functions import percent, series_map, strict_date, utc_date
 from shoplens.operators import activity, orders, sales, search
 from shoplens.operators import reports as report_ops
 from shoplens.operators.reports import TOTAL_NAMES
@@ -75,8 +75,8 @@ def _hour_responses(ok: DataFrame, series: DataFrame) -> DataFrame:
     return j.groupBy("request_id").agg(
         F.expr(
             "to_json(named_struct("
-            f"'today', map_from_entries(array_sort(collect_list(struct(hour, {pick.format(p='t')})))), "
-            f"'yesterday', map_from_entries(array_sort(collect_list(struct(hour, {pick.format(p='y')}))))"
+            f"'today', {series_map('hour', pick.format(p='t'))}, "
+            f"'yesterday', {series_map('hour', pick.format(p='y'))}"
             f"), {KEEP_NULLS}) AS response"
         )
     )

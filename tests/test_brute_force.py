@@ -107,3 +107,27 @@ def test_served_responses_agree_with_the_single_queries(spark):
         body = json.loads(served[rid].response)
         assert {h: (body["today"][h], body["yesterday"][h]) for h in series} == series
     assert {r.status for r in served.values()} <= {"ok", "bad_date", "unknown_metric", "retired", "unknown_endpoint"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_decoding_topic_messages_equals_typed_logs(spark, folder):
+    from collections import Counter
+
+    from compare import spark_rows
+    from shoplens.operators.decode import decode_events, decode_startups
+
+    root = os.path.join(data_root(), folder)
+    routed = logs.log_ingest(spark, root)
+    assert Counter(spark_rows(decode_startups(routed))) == Counter(spark_rows(logs.typed_startup_logs(spark, root)))
+    assert Counter(spark_rows(decode_events(routed))) == Counter(spark_rows(logs.typed_event_logs(spark, root)))
+
+
+def test_seen_devices_are_excluded_before_dedup(spark):
+    from shoplens.operators import activity
+
+    root = os.path.join(data_root(), "sf0.001")
+    startups = logs.startup_logs(spark, root)
+    seen = logs.daily_active_devices(spark, root).where("log_date < DATE '2026-03-05'")
+    rest = activity.exclude_seen(startups, seen)
+    assert rest.join(seen, ["log_date", "mid"]).count() == 0
+    assert rest.count() + startups.join(seen.select("log_date", "mid"), ["log_date", "mid"]).count() == startups.count()

@@ -16,6 +16,8 @@ from shoplens.functions import (
     order_hour,
     percent,
     previous_day,
+    report_date,
+    series_map,
     stamp_json,
     strict_date,
     to_int,
@@ -116,3 +118,15 @@ def test_keyword_matching_needs_every_token(spark):
         cond = matches(tokenize("name"), keyword_tokens(f"'{k}'"))
         got.append(df.where(cond).count())
     assert got == [1, 0, 0, 0, 0, 1]
+
+
+def test_report_date_defaults_to_today(spark):
+    rows = [(dt.date(2026, 3, 5),), (None,)]
+    got = one(spark, report_date("d", "DATE '2026-03-09'"), rows, "d date")
+    assert got == [dt.date(2026, 3, 5), dt.date(2026, 3, 9)]
+
+
+def test_series_map_folds_rows_into_a_sorted_map(spark):
+    df = spark.createDataFrame([("13", 2.0), ("01", 1.0)], "hour string, v double")
+    got = df.selectExpr(f"{series_map('hour', 'v')} AS m").collect()[0].m
+    assert list(got.items()) == [("01", 1.0), ("13", 2.0)]
