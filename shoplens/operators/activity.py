@@ -86,3 +86,14 @@ def daily_counts(dau: DataFrame) -> DataFrame:
     new = firsts.groupBy("day").agg(F.expr("count(1) AS new_mid"))
     active = dau.groupBy(F.expr("log_date AS day")).agg(F.expr("count(1) AS dau"))
     return active.join(new, "day", "left").selectExpr("day", "dau", "CAST(coalesce(new_mid, 0) AS BIGINT) AS new_mid")
+
+
+def first_seen(dau: DataFrame) -> DataFrame:
+    """Each device's first active UTC day and the ``tm`` of its first startup that day.
+
+    Kept as its own keyed table (smallest day wins), it answers "new devices
+    on day D" from one partition instead of every earlier day.
+    """
+    return dau.groupBy("mid").agg(
+        F.expr("min_by(named_struct('first_day', log_date, 'first_tm', tm), named_struct('d', log_date, 't', tm)) AS f")
+    ).selectExpr("mid", "f.first_day AS first_day", "f.first_tm AS first_tm")

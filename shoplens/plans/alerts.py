@@ -31,3 +31,8 @@ def alert_candidates(spark: SparkSession, root: str) -> DataFrame:
 def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Coupon-abuse alerts, at most one per device per minute."""
     return alerts.throttle_alerts(alert_candidates(spark, root))
+
+
+def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: coupon-abuse alerts, alerting devices and accounts named in them."""
+    return alerts.daily_alert_summary(coupon_alerts(spark, root))

@@ -58,3 +58,23 @@ SELECT alert_id, mid, uids, item_ids, events, ts FROM (
 ) WHERE rn = 1
 """
 )
+
+ALERT_DAILY_SUMMARY_SQL = (
+    _PROFILES
+    + """,
+alerts AS (
+    SELECT * FROM (
+        SELECT *, mid || '_' || CAST(ts // 60000 AS VARCHAR) AS alert_id,
+               row_number() OVER (PARTITION BY mid || '_' || CAST(ts // 60000 AS VARCHAR) ORDER BY ts DESC) AS rn
+        FROM candidates
+    ) WHERE rn = 1
+)
+SELECT d.day, d.alerts, d.devices, coalesce(a.accounts, 0) AS accounts
+FROM (SELECT DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS day,
+             count(DISTINCT alert_id) AS alerts, count(DISTINCT mid) AS devices
+      FROM alerts GROUP BY 1) d
+LEFT JOIN (SELECT day, count(DISTINCT u) AS accounts
+           FROM (SELECT DATE '1970-01-01' + CAST(ts // 86400000 AS INTEGER) AS day, unnest(uids) AS u FROM alerts)
+           GROUP BY day) a USING (day)
+"""
+)

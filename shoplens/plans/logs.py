@@ -87,3 +87,8 @@ def dau_dedup_metrics(spark: SparkSession, root: str) -> DataFrame:
 def dau_approx_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day: a cheap HyperLogLog estimate of distinct active devices (within 5%)."""
     return activity.approx_devices_by_day(startup_logs(spark, root, dedup=False))
+
+
+def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Each device's first active UTC day and the time of its first startup that day."""
+    return activity.first_seen(daily_active_devices(spark, root))

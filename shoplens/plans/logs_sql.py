@@ -110,3 +110,11 @@ SELECT log_date, count(*) AS startup_logs, count(DISTINCT mid) AS devices
 FROM startups GROUP BY log_date
 """
 )
+
+DEVICE_FIRST_SEEN_SQL = (
+    _STARTUPS
+    + """
+SELECT mid, arg_min(log_date, (log_date, tm)) AS first_day, arg_min(tm, (log_date, tm)) AS first_tm
+FROM dau GROUP BY mid
+"""
+)

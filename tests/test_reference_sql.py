@@ -14,7 +14,7 @@ from shoplens.plans import alerts, alerts_sql, changes, changes_sql, logs, logs_
 
 CASES = {
     logs: (logs_sql, ["log_rejects", "typed_startup_logs", "typed_event_logs", "daily_active_devices", "dau_total",
-                      "dau_hourly", "new_devices", "dau_dedup_metrics"]),
+                      "dau_hourly", "new_devices", "dau_dedup_metrics", "device_first_seen"]),
     changes: (changes_sql, ["change_ingest", "change_rejects", "order_facts", "order_amount_total", "order_amount_hourly",
                             "typed_order_lines", "user_dimension", "sale_details", "order_line_pairing",
                             "unjoined_order_lines", "sale_detail_tokens"]),
@@ -23,7 +23,7 @@ CASES = {
     search: (search_sql, ["search_hits", "search_total", "search_gender_counts", "search_age_counts",
                           "search_gender_shares", "search_age_band_shares", "search_ranked_hits", "search_page",
                           "search_request_hit_counts", "search_request_facets", "search_request_pages"]),
-    alerts: (alerts_sql, ["device_window_profiles", "alert_candidates", "coupon_alerts"]),
+    alerts: (alerts_sql, ["device_window_profiles", "alert_candidates", "coupon_alerts", "alert_daily_summary"]),
 }
 PARAMS = [(mod, sql_mod, name) for mod, (sql_mod, names) in CASES.items() for name in names]
 
