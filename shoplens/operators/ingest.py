@@ -167,7 +167,7 @@ REJECT_REASON = f"""CASE
 END"""
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def check_messages(messages: DataFrame) -> DataFrame:
     """Adds ``_j`` (the row's fields, parsed once) and ``reason`` (null when the row decodes).
 
     ``unparsable`` - not a JSON object; ``no_id`` - ``id`` (or, for order
@@ -182,11 +182,11 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 
 def change_rejects(messages: DataFrame) -> DataFrame:
     """Routed rows that cannot be decoded, with the first reason that applies."""
-    return judge_messages(messages).where("reason IS NOT NULL").select(
+    return check_messages(messages).where("reason IS NOT NULL").select(
         "change_id", "row_index", "topic", "value", "reason"
     )
 
 
 def accepted_messages(messages: DataFrame, topic: str) -> DataFrame:
     """Rows of one topic that decode (the complement of :func:`change_rejects`), with ``_j``."""
-    return judge_messages(messages.where(f"topic = {quote(topic)}")).where("reason IS NULL")
+    return check_messages(messages.where(f"topic = {quote(topic)}")).where("reason IS NULL")

@@ -24,7 +24,7 @@ fields AS (
            CASE WHEN is_object THEN json_extract_string(value, '$.create_time') END AS f_create_time
     FROM parsed
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE
              WHEN NOT is_object THEN 'unparsable'
@@ -65,7 +65,7 @@ order_rows AS (
            CAST(substr(json_extract_string(value, '$.create_time'), 1, 10) AS DATE) AS create_date,
            substr(json_extract_string(value, '$.create_time'), 12, 2) AS create_hour,
            exec_ts, change_id, row_index
-    FROM judged WHERE topic = 'order_info' AND reason IS NULL
+    FROM checked WHERE topic = 'order_info' AND reason IS NULL
 ),
 orders AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -86,7 +86,7 @@ line_rows AS (
            CASE WHEN regexp_full_match(json_extract_string(value, '$.sku_num'), '\\s*[+-]?\\d+\\s*')
                 THEN TRY_CAST(trim(json_extract_string(value, '$.sku_num')) AS INTEGER) END AS sku_num,
            exec_ts AS arrival_ts, exec_ts, change_id, row_index
-    FROM judged WHERE topic = 'order_detail' AND reason IS NULL
+    FROM checked WHERE topic = 'order_detail' AND reason IS NULL
 ),
 lines AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -103,7 +103,7 @@ user_rows AS (
                 THEN CAST(try_strptime(json_extract_string(value, '$.birthday'), '%Y-%m-%d') AS DATE) END AS birthday,
            json_extract_string(value, '$.gender') AS gender,
            exec_ts, change_id, row_index
-    FROM judged WHERE topic = 'user_info' AND reason IS NULL
+    FROM checked WHERE topic = 'user_info' AND reason IS NULL
 ),
 users AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -136,7 +136,7 @@ sales AS (
 CHANGE_INGEST_SQL = "WITH " + _MESSAGES + "\nSELECT change_id, row_index, topic, value, exec_ts FROM msgs\n"
 
 CHANGE_REJECTS_SQL = (
-    "WITH " + _MESSAGES + "\nSELECT change_id, row_index, topic, value, reason FROM judged WHERE reason IS NOT NULL\n"
+    "WITH " + _MESSAGES + "\nSELECT change_id, row_index, topic, value, reason FROM checked WHERE reason IS NOT NULL\n"
 )
 
 ORDER_FACTS_SQL = _ORDERS + "\nSELECT * EXCLUDE (exec_ts, change_id, row_index) FROM orders\n"

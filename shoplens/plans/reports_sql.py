@@ -16,7 +16,7 @@ order_rows AS (
            CAST(substr(json_extract_string(value, '$.create_time'), 1, 10) AS DATE) AS create_date,
            substr(json_extract_string(value, '$.create_time'), 12, 2) AS create_hour,
            exec_ts, change_id, row_index
-    FROM judged WHERE topic = 'order_info' AND reason IS NULL
+    FROM checked WHERE topic = 'order_info' AND reason IS NULL
 ),
 orders AS (
     SELECT * EXCLUDE (rn) FROM (
