@@ -251,3 +251,34 @@ def test_account_threshold_on_blocks_keeps_exactly_the_candidates(spark):
     full = alerts.alert_candidates(alerts.device_window_profiles(ev))
     pruned = alerts.alert_candidates(alerts.block_window_profiles(ev, min_accounts=3))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, pruned.collect()))
+
+
+def test_archive_rewrite_adds_no_second_copy(spark, scratch):
+    import os
+
+    from conftest import data_root
+    from shoplens.plans import logs as log_plans
+    from shoplens.sources.archive import archive_logs, read_archive
+
+    lines = log_plans.log_archive(spark, os.path.join(data_root(), "sf0.001"))
+    path = f"{scratch}/archive"
+    archive_logs(lines, path)
+    first = sorted(map(tuple, read_archive(spark, path).collect()))
+    archive_logs(lines, path)
+    archive_logs(lines.where("recv_id % 3 = 0"), path)
+    again = sorted(map(tuple, read_archive(spark, path).collect()))
+    assert first == again and len(first) == lines.count()
+    days = {d.name for d in os.scandir(path) if d.is_dir()}
+    assert days == {f"log_date={r.log_date}" for r in lines.select("log_date").distinct().collect()}
+
+
+def test_incoming_rule_replaces_stored_documents(spark, scratch):
+    schema = "alert_id string, ts bigint, alert_date date, uids array<string>"
+    d = dt.date(2026, 3, 5)
+    a = spark.createDataFrame([("x_1", 100, d, ["u1"]), ("y_1", 100, d, ["u2"])], schema)
+    b = spark.createDataFrame([("x_1", 50, d, ["u9", "u8"])], schema)
+    index = KeyedTable(spark, f"{scratch}/alerts", a.schema, ["alert_id"], "alert_date", ["ts"], rule="incoming")
+    for batch in (a, b, b):
+        index.upsert(batch)
+    assert sorted((r.alert_id, r.ts, r.uids) for r in index.read().collect()) == [
+        ("x_1", 50, ["u9", "u8"]), ("y_1", 100, ["u2"])]
