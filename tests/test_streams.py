@@ -11,6 +11,7 @@ import os
 import time
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import spark_rows
@@ -113,3 +114,28 @@ def test_sale_stream_matches_either_side_first(spark, scratch):
     got = spark_rows(spark.read.parquet(os.path.join(out, "sales")).select(*schemas.SALE_COLUMNS))
     want = spark_rows(changes.sale_details(spark, os.path.join(data_root(), "sf0.01")))
     assert Counter(got) == Counter(want)
+
+
+def test_alert_stream_resumes_and_equals_batch(spark, scratch):
+    import datetime as dt
+
+    from shoplens.plans import alerts as alert_plans
+
+    index, ck = os.path.join(scratch, "index"), os.path.join(scratch, "ck")
+    staged = land(os.path.join(data_root(), "sf0.01", "app_logs.parquet"), scratch, 6)
+    inbox = os.path.join(scratch, "inbox")
+    release(staged[:3], inbox)
+    run(streaming.start_coupon_alerts(stream_app_logs(spark, inbox, 1), index, ck, DRAIN))
+    # A made-up log far after the data closes the last windows; its own device never alerts.
+    flush = os.path.join(scratch, "_staged-flush.parquet")
+    last = max(r.received_at for r in spark.read.parquet(os.path.join(data_root(), "sf0.01", "app_logs.parquet"))
+               .selectExpr("max(received_at) AS received_at").collect())
+    src_schema = pq.read_schema(os.path.join(data_root(), "sf0.01", "app_logs.parquet"))
+    flush_row = {"recv_id": [-1], "received_at": [(last + dt.timedelta(days=30)).replace(tzinfo=dt.timezone.utc)],
+                 "body": ['{"type":"event","mid":"~flush","evid":"addCart"}']}
+    pq.write_table(pa.Table.from_pydict(flush_row, schema=src_schema), flush)
+    release(staged[3:] + [flush], inbox)
+    run(streaming.start_coupon_alerts(stream_app_logs(spark, inbox, 1), index, ck, DRAIN))
+    got = spark_rows(spark.read.parquet(index).select(*schemas.ALERT_COLUMNS))
+    want = spark_rows(alert_plans.coupon_alerts(spark, os.path.join(data_root(), "sf0.01")))
+    assert Counter(got) == Counter(want)
