@@ -141,3 +141,19 @@ def paginate(ranked: DataFrame, page: int, size: int) -> DataFrame:
     if page < 1 or size < 1:
         return ranked.where("false")
     return ranked.where(f"rank > {(page - 1) * size} AND rank <= {page * size}")
+
+
+def keyword_suggestions(sales: DataFrame, day, size: int = 20) -> DataFrame:
+    """The ``size`` tokens found in most of ``day``'s sale rows: ``token, hits``; ties go to the smaller token.
+
+    Each row counts a token once. The count is combined map-side, so a very
+    common token costs one small shuffle.
+    """
+    return (
+        sales.where(f"dt = {day_literal(day)}")
+        .selectExpr(f"explode(array_distinct({tokenize('sku_name')})) AS token")
+        .groupBy("token")
+        .agg(F.expr("count(1) AS hits"))
+        .orderBy(F.col("hits").desc(), F.col("token").asc())
+        .limit(size)
+    )

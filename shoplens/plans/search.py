@@ -74,6 +74,11 @@ def search_page(
     return search.paginate(ranked, page, size).select(*schemas.SALE_COLUMNS, "rank")
 
 
+def sale_keyword_suggest(spark: SparkSession, root: str, day: str = DEFAULT_DAY, size: int = 20) -> DataFrame:
+    """The most frequent search tokens among a day's sale rows, to suggest keywords."""
+    return search.keyword_suggestions(_sales(spark, root), day, size)
+
+
 # -- replaying the request log ------------------------------------------------
 def sale_search_requests(spark: SparkSession, root: str) -> DataFrame:
     """Logged sale searches with a valid ``yyyy-MM-dd`` date: ``request_id, day, page_no, page_size, q``."""

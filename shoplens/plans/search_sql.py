@@ -192,3 +192,14 @@ FROM ranked k JOIN req r USING (request_id)
 WHERE r.page_no >= 1 AND r.page_size >= 1 AND k.rank > (r.page_no - 1) * r.page_size AND k.rank <= r.page_no * r.page_size
 """
 )
+
+SALE_KEYWORD_SUGGEST_SQL = (
+    _SALES
+    + """,
+st AS (SELECT list_distinct("""
+    + _TOKENS.format(x="sku_name")
+    + """) AS toks FROM sales WHERE dt = DATE '2026-03-05')
+SELECT token, count(*) AS hits FROM (SELECT unnest(toks) AS token FROM st)
+GROUP BY token ORDER BY hits DESC, token LIMIT 20
+"""
+)

@@ -22,7 +22,8 @@ CASES = {
                             "realtime_totals_all_requests", "realtime_hour_all_requests"]),
     search: (search_sql, ["search_hits", "search_total", "search_gender_counts", "search_age_counts",
                           "search_gender_shares", "search_age_band_shares", "search_ranked_hits", "search_page",
-                          "search_request_hit_counts", "search_request_facets", "search_request_pages"]),
+                          "search_request_hit_counts", "search_request_facets", "search_request_pages",
+                          "sale_keyword_suggest"]),
     alerts: (alerts_sql, ["device_window_profiles", "alert_candidates", "coupon_alerts", "alert_daily_summary"]),
 }
 PARAMS = [(mod, sql_mod, name) for mod, (sql_mod, names) in CASES.items() for name in names]
