@@ -2,14 +2,11 @@
 
 Jobs that cut lineage or keep streaming state write under the folder the
 cluster names in ``spark.checkpoint.dir``. On a cluster that setting points at
-shared storage; a local session without it (tests, a laptop) gets a fresh
-temporary folder.
+shared storage; a session that names no such folder cannot run them.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,32 +33,33 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(spark)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local folder only when unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that the driver and all executors share, as the session names it.
+
+    Taken from ``spark.checkpoint.dir`` or, where only ``setCheckpointDir`` was
+    called, from the context. Raises ``RuntimeError`` when neither names one: a
+    folder made up here would be local to one machine.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="shoplens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        raise RuntimeError(
+            "This job stores intermediate tables: set spark.checkpoint.dir (or call "
+            "sparkContext.setCheckpointDir) to a folder that the driver and all executors share."
+        )
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable and return the folder it writes to."""
     root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    path = os.path.join(root, "shoplens", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unique folder name under the shared folder for one run of a job (Spark's writers create it)."""
+    return f"{checkpoint_root(spark).rstrip('/')}/shoplens/{name}-{uuid.uuid4().hex[:12]}"
