@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 LETTER, NUMBER, OTHER, SHORT, LONG, JOINING, LONE, SPACE, END = range(9)
 FRESH, PENDING, LETTERS, NUMBERS, OTHERS, SPACES, ONE_LEFT, TWO_LEFT = range(8)
 BLOCK = 256
-CACHED = 400_000
+CACHED = 250_000
 
 
 def automaton() -> tuple[np.ndarray, np.ndarray]:

@@ -34,7 +34,7 @@ class WordHashes(dict):
     """64-bit hash of each word, kept for the words met lately."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         self[word] = value = xxhash.xxh64_intdigest(word) - (1 << 63)
         return value

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GAP = "▁"  # how the model writes a space
-CACHED = 1_000_000
+CACHED = 500_000
 
 
 class PieceModel:
