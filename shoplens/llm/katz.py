@@ -40,7 +40,8 @@ from shoplens.session import ensure_checkpoint_dir
 TOP = 65_536  # words with a probability of their own where a pair was never seen
 DISCOUNTED = 5  # pair counts up to this are discounted
 START, END = 1, 2  # stand for the places before the first and after the last word
-BUCKET_TOKENS = 4_000_000
+BUCKET_TOKENS = 1_500_000
+BLOCK_BYTES = 12_000_000
 
 
 def pack(**arrays: np.ndarray) -> bytes:
@@ -96,6 +97,15 @@ def single_words(counts: DataFrame) -> SingleWords:
     return SingleWords(np.array([x[0] for x in top], dtype=np.int64), n / (total + 1), other, total, distinct, ends)
 
 
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where their texts exceed ``BLOCK_BYTES`` together."""
+    for batch in batches:
+        size = np.cumsum([len(t) for t in utf8(batch.column("text"))])
+        cuts = np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1
+        for start, stop in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            yield batch.slice(start, stop - start)
+
+
 def pair_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """Rows (bucket, block, kind, data) of every block of documents.
 
@@ -104,7 +114,7 @@ def pair_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, task = WordHashes(), TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        for number, batch in enumerate(in_blocks(batches)):
             block = task << 24 | number
             held = np.array(batch.column("held").to_pylist(), dtype=bool)
             texts = [[START, *map(known.__getitem__, spaced_words(t)), END] for t in utf8(batch.column("text"))]
