@@ -54,8 +54,8 @@ def join_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_
     return orders.join(l, F.expr(cond), "inner")
 
 
-def project_sale_detail(joined: DataFrame) -> DataFrame:
-    """Sale columns from a joined (order, line) row; quantity is ignored."""
+def project_sale_detail(joined: DataFrame, *more: str) -> DataFrame:
+    """Sale columns from a joined (order, line) row, and any ``more``; quantity is ignored."""
     return joined.selectExpr(
         "l_id AS order_detail_id",
         "id AS order_id",
@@ -66,6 +66,7 @@ def project_sale_detail(joined: DataFrame) -> DataFrame:
         "l_order_price AS sku_price",
         "l_sku_name AS sku_name",
         "create_date AS dt",
+        *more,
     )
 
 

@@ -8,8 +8,8 @@ returns what it stored, read back. The stored forms are:
 * the log archive - JSON text lines, one folder per UTC day;
 * quarantines - Parquet tables of rejected input with the reason;
 * keyed tables (daily-active, orders, users, alerts, sales) - see
-  :class:`shoplens.sources.KeyedTable`: replay-safe upserts that rewrite only
-  the partitions a batch touches.
+  :class:`shoplens.sources.KeyedTable`: appended batches that read as one row
+  per key.
 """
 
 from __future__ import annotations
@@ -56,6 +56,16 @@ def sale_index(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
     return KeyedTable(spark, path, rows.schema, ["order_detail_id"], "dt", [], rule="incoming")
 
 
+def message_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
+    """Messages of the change feed, one folder per topic; an entry read again counts once."""
+    return KeyedTable(spark, path, rows.schema, ["change_id", "row_index"], "topic", ["exec_ts"], rule="min")
+
+
+def hourly_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
+    """Decoded orders or order lines by commit hour (column ``hour``, hours since 1970); the newest insert wins."""
+    return KeyedTable(spark, path, rows.schema, ["id", "hour"], "hour", ["exec_ts", "change_id", "row_index"], rule="max")
+
+
 def with_user_bucket(users: DataFrame) -> DataFrame:
     return users.withColumn("bucket", hash_bucket(["id"], USER_BUCKETS))
 

@@ -1,19 +1,18 @@
-"""Keyed tables on plain Parquet: replay-safe upserts with partition-scoped rewrites.
+"""Keyed tables on plain Parquet: batches are appended, and a read keeps one row per key.
 
-A keyed table is a Parquet dataset partitioned by one column (a date, or a
-hash bucket of the key). An upsert touches only the partitions its batch
-falls in: it reads their stored rows, keeps one winner per key among stored
-and incoming rows, materialises the result with ``checkpoint()`` so the write
-never reads the files it replaces, and overwrites just those partitions
-(dynamic partition overwrite). Because the winner rule is a pure function of
-the rows, writing the same batch twice leaves the table unchanged.
+An upsert only adds files, so it never rewrites or deletes stored rows: a job
+that dies half-way loses nothing, and replaying its batch changes nothing,
+because the winner among a key's rows depends on the rows alone. A key whose
+partition value changes still has one winner, since rows are compared over all
+partitions. ``compact`` writes the winners as a new table when many batches
+have piled up.
 
 Winner rules:
 
 * ``"max"``      - the row with the largest ``order_by`` tuple (latest version).
 * ``"min"``      - the row with the smallest ``order_by`` tuple (first seen).
-* ``"incoming"`` - an incoming row replaces the stored one; among several
-  incoming rows of one key the largest ``order_by`` tuple wins.
+* ``"incoming"`` - the row of the latest upsert; among several of its rows the
+  largest ``order_by`` tuple wins.
 """
 
 from __future__ import annotations
@@ -24,9 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.session import ensure_checkpoint_dir
-
-_SOURCE = "_from_batch"
+_UPSERT = "_upsert"
 _RULES = ("max", "min", "incoming")
 
 
@@ -36,7 +33,7 @@ def hash_bucket(cols: Sequence[str], buckets: int) -> Column:
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, kept by an upsert winner rule."""
+    """A Parquet table that reads as one row per key, chosen by a winner rule."""
 
     def __init__(
         self,
@@ -72,52 +69,42 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The stored rows, in schema column order (empty when nothing was written yet)."""
+    def _stored(self) -> DataFrame:
+        """All appended rows with the number of the upsert that wrote each."""
+        schema = T.StructType([*self.schema.fields, T.StructField(_UPSERT, T.LongType())])
         if not self.exists():
-            return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).parquet(self.path)
-        return df.select(*self.schema.fieldNames())
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.fieldNames())
+
+    def read(self, where: str | None = None) -> DataFrame:
+        """One row per key, in schema column order (empty when nothing was written yet).
+
+        ``where`` limits the appended rows before they are compared; use it on
+        columns that all rows of a key share. A later filter on a key column
+        reaches the files as well.
+        """
+        stored = self._stored()
+        return self._winners(stored.where(where) if where else stored)
 
-    # -- writing -----------------------------------------------------------
     def _winners(self, rows: DataFrame) -> DataFrame:
         payload = F.struct(*[F.col(c) for c in self.schema.fieldNames()])
-        order = [F.col(c) for c in self.order_by]
-        if self.rule == "incoming":
-            pick = F.max_by(payload, F.struct(F.col(_SOURCE), *order))
-        elif self.rule == "max":
-            pick = F.max_by(payload, F.struct(*order))
-        else:
-            pick = F.min_by(payload, F.struct(*order))
-        return rows.groupBy(*self.keys).agg(pick.alias("_row")).select("_row.*")
+        order = F.struct(*([_UPSERT] if self.rule == "incoming" else []), *(self.order_by or [_UPSERT]))
+        pick = (F.min_by if self.rule == "min" else F.max_by)(payload, order)
+        # Keys come from the grouping, so that a filter on them reaches the files.
+        columns = [F.col(c if c in self.keys else f"_row.{c}") for c in self.schema.fieldNames()]
+        return rows.groupBy(*self.keys).agg(pick.alias("_row")).select(*columns)
 
+    # -- writing -----------------------------------------------------------
     def upsert(self, batch: DataFrame) -> None:
-        """Merge a batch into the table; replaying the same batch changes nothing.
-
-        The batch is checkpointed first, so listing the touched partitions
-        and merging do not compute it twice; the merge is checkpointed too,
-        because the write replaces files the merge reads.
-        """
-        ensure_checkpoint_dir(self.spark)
-        cols = self.schema.fieldNames()
-        incoming = batch.select(*cols).withColumn(_SOURCE, F.lit(1)).checkpoint(eager=True)
-        if not self.exists():
-            # Nothing stored yet: the write reads nothing it replaces.
-            merged = self._winners(incoming)
-        else:
-            # One value per touched partition (days or buckets), not per row.
-            parts = [r[0] for r in incoming.select(self.partition_by).distinct().collect()]
-            if not parts:
-                return
-            stored = (
-                self.read()
-                .where(F.col(self.partition_by).isin(parts))
-                .withColumn(_SOURCE, F.lit(0))
-            )
-            merged = self._winners(stored.unionByName(incoming)).checkpoint(eager=True)
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(self.path)
-        )
+        """Add a batch; replaying the same batch changes nothing that a read returns."""
+        last = self._stored().agg(F.max(_UPSERT)).first()[0] if self.rule == "incoming" else None
+        self._append(batch, self.path, (last or 0) + 1)
+
+    def _append(self, rows: DataFrame, path: str, number: int) -> None:
+        numbered = rows.select(*self.schema.fieldNames()).withColumn(_UPSERT, F.lit(number).cast("long"))
+        numbered.write.mode("append").partitionBy(self.partition_by).parquet(path)
+
+    def compact(self, path: str) -> KeyedTable:
+        """The same table at a new ``path``, holding the winners only; the old files stay untouched."""
+        self._append(self.read(), path, 0)
+        return KeyedTable(self.spark, path, self.schema, self.keys, self.partition_by, self.order_by, self.rule)

@@ -9,6 +9,11 @@ repeats a row.
 """
 
 from shoplens.streaming.jobs import (
+    read_alerts,
+    read_messages,
+    read_orders,
+    read_sale_index,
+    read_users,
     start_change_ingest,
     start_coupon_alerts,
     start_daily_active,
@@ -20,6 +25,11 @@ from shoplens.streaming.jobs import (
 )
 
 __all__ = [
+    "read_alerts",
+    "read_messages",
+    "read_orders",
+    "read_sale_index",
+    "read_users",
     "start_change_ingest",
     "start_coupon_alerts",
     "start_daily_active",

@@ -1,59 +1,41 @@
-"""Shared fixtures: one local Spark session, the table folders, and a DuckDB runner."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from shoplens.session import build_session
-
-RAW_TABLES = ("app_logs", "db_changes", "search_requests")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from tables import tables_root
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[4]",
         shuffle_partitions=8,
-        **{"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "8"},
+        **{"spark.driver.memory": "4g", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))},
     )
     yield session
-    session.stop()
 
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_root(), "sf0.001")
+    return os.path.join(tables_root(), "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sf01() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(tables_root(), "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(data_root(), "odd")
+    return os.path.join(tables_root(), "odd")
 
 
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="shoplens-test-")
-
-
-def duck(root: str, sql: str) -> list[tuple]:
-    """Run reference SQL over the raw tables of a folder in DuckDB."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in RAW_TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()

@@ -9,12 +9,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from tables import tables_root
 from shoplens.plans import changes, logs, reports
 
 
 def raw_logs(folder: str):
-    t = pq.read_table(os.path.join(data_root(), folder, "app_logs.parquet")).to_pylist()
+    t = pq.read_table(os.path.join(tables_root(), folder, "app_logs.parquet")).to_pylist()
     return {r["recv_id"]: r for r in t}
 
 
@@ -43,15 +43,15 @@ def test_log_ingest_and_archive_match_python(spark, folder):
         if obj.get("mid") not in (None, ""):
             topic = "startup" if obj.get("type") == "startup" else "event"
             expected[rid] = (topic, stamped, day)
-    got = {r.recv_id: (r.topic, json.loads(r.value), r.log_date) for r in logs.log_ingest(spark, os.path.join(data_root(), folder)).collect()}
+    got = {r.recv_id: (r.topic, json.loads(r.value), r.log_date) for r in logs.log_ingest(spark, os.path.join(tables_root(), folder)).collect()}
     assert got == expected
-    lines = {r.recv_id: (r.log_date, json.loads(r.line)) for r in logs.log_archive(spark, os.path.join(data_root(), folder)).collect()}
+    lines = {r.recv_id: (r.log_date, json.loads(r.line)) for r in logs.log_archive(spark, os.path.join(tables_root(), folder)).collect()}
     assert lines == archive
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_approximate_devices_within_five_percent(spark, folder):
-    root = os.path.join(data_root(), folder)
+    root = os.path.join(tables_root(), folder)
     exact = {r.log_date: r.devices for r in logs.dau_dedup_metrics(spark, root).collect()}
     approx = {r.log_date: r.approx_devices for r in logs.dau_approx_by_day(spark, root).collect()}
     assert set(approx) == set(exact)
@@ -59,7 +59,7 @@ def test_approximate_devices_within_five_percent(spark, folder):
 
 
 def test_user_updates_reach_the_user_table(spark):
-    root = os.path.join(data_root(), "odd")
+    root = os.path.join(tables_root(), "odd")
     rows = pq.read_table(os.path.join(root, "db_changes.parquet")).to_pylist()
     entries = {r["change_id"]: r for r in rows}
     latest = {}
@@ -84,13 +84,13 @@ def test_user_updates_reach_the_user_table(spark):
 
 def test_unknown_metric_is_an_error(spark):
     with pytest.raises(ValueError):
-        reports.realtime_hour(spark, os.path.join(data_root(), "sf0.001"), metric="DAU")
+        reports.realtime_hour(spark, os.path.join(tables_root(), "sf0.001"), metric="DAU")
 
 
 def test_served_responses_agree_with_the_single_queries(spark):
     from shoplens.plans import search, serving
 
-    root = os.path.join(data_root(), "sf0.01")
+    root = os.path.join(tables_root(), "sf0.01")
     served = {r.request_id: r for r in serving.serve_dashboard_requests(spark, root).collect()}
     totals = {r.request_id: r for r in reports.realtime_totals_all_requests(spark, root).collect()}
     for rid, t in totals.items():
@@ -116,7 +116,7 @@ def test_decoding_topic_messages_equals_typed_logs(spark, folder):
     from compare import spark_rows
     from shoplens.operators.decode import decode_events, decode_startups
 
-    root = os.path.join(data_root(), folder)
+    root = os.path.join(tables_root(), folder)
     routed = logs.log_ingest(spark, root)
     assert Counter(spark_rows(decode_startups(routed))) == Counter(spark_rows(logs.typed_startup_logs(spark, root)))
     assert Counter(spark_rows(decode_events(routed))) == Counter(spark_rows(logs.typed_event_logs(spark, root)))
@@ -125,7 +125,7 @@ def test_decoding_topic_messages_equals_typed_logs(spark, folder):
 def test_seen_devices_are_excluded_before_dedup(spark):
     from shoplens.operators import activity
 
-    root = os.path.join(data_root(), "sf0.001")
+    root = os.path.join(tables_root(), "sf0.001")
     startups = logs.startup_logs(spark, root)
     seen = logs.daily_active_devices(spark, root).where("log_date < DATE '2026-03-05'")
     rest = activity.exclude_seen(startups, seen)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+import pytest
 import datetime as dt
 import random
 
@@ -256,11 +258,11 @@ def test_account_threshold_on_blocks_keeps_exactly_the_candidates(spark):
 def test_archive_rewrite_adds_no_second_copy(spark, scratch):
     import os
 
-    from conftest import data_root
+    from tables import tables_root
     from shoplens.plans import logs as log_plans
     from shoplens.sources.archive import archive_logs, read_archive
 
-    lines = log_plans.log_archive(spark, os.path.join(data_root(), "sf0.001"))
+    lines = log_plans.log_archive(spark, os.path.join(tables_root(), "sf0.001"))
     path = f"{scratch}/archive"
     archive_logs(lines, path)
     first = sorted(map(tuple, read_archive(spark, path).collect()))
@@ -282,3 +284,28 @@ def test_incoming_rule_replaces_stored_documents(spark, scratch):
         index.upsert(batch)
     assert sorted((r.alert_id, r.ts, r.uids) for r in index.read().collect()) == [
         ("x_1", 50, ["u9", "u8"]), ("y_1", 100, ["u2"])]
+
+
+def test_a_key_whose_partition_value_changes_has_one_row(spark, scratch):
+    schema = "id string, dt date, exec_ts int, change_id int, row_index int"
+    first, moved = dt.date(2026, 3, 2), dt.date(2026, 3, 5)
+    old = spark.createDataFrame([("1", first, 1, 1, 0), ("2", first, 1, 2, 0)], schema)
+    new = spark.createDataFrame([("1", moved, 2, 3, 0)], schema)
+    table = KeyedTable(spark, f"{scratch}/t", old.schema, ["id"], "dt", ["exec_ts", "change_id", "row_index"])
+    for batch in (old, new, old):
+        table.upsert(batch)
+    want = [("1", moved), ("2", first)]
+    assert sorted((r.id, r.dt) for r in table.read().collect()) == want
+    assert sorted((r.id, r.dt) for r in table.compact(f"{scratch}/compact").read().collect()) == want
+
+
+def test_a_write_that_stops_midway_loses_no_stored_row(spark, scratch):
+    schema = "id int, part int, v int"
+    table = KeyedTable(spark, f"{scratch}/t", spark.createDataFrame([], schema).schema, ["id"], "part", ["v"])
+    table.upsert(spark.createDataFrame([(1, 0, 1), (2, 0, 1)], schema))
+    batch = spark.createDataFrame([(1, 0, 2), (3, 0, 2)], schema)
+    with pytest.raises(Exception, match="made to fail"):
+        table.upsert(batch.withColumn("v", F.expr("if(id = 3, int(raise_error('made to fail')), v)")))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 0, 1), (2, 0, 1)]
+    table.upsert(batch)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 0, 2), (2, 0, 1), (3, 0, 2)]

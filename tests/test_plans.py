@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from conftest import data_root
+from tables import tables_root
 from shoplens.operators import activity
 from shoplens.plans import alerts, changes, jobs, logs, reports, search
 
@@ -47,18 +47,18 @@ def scan_section(text: str) -> str:
 
 @pytest.mark.parametrize("label,fn", QUERIES, ids=[q[0] for q in QUERIES])
 def test_no_python_in_plans(spark, label, fn):
-    plan = physical(fn(spark, os.path.join(data_root(), "sf0.001")))
+    plan = physical(fn(spark, os.path.join(tables_root(), "sf0.001")))
     assert not [n for n in PYTHON_NODES if n in plan], label
 
 
 def test_change_scan_reads_only_needed_columns_and_pushes_filters(spark):
-    scan = scan_section(formatted(changes.change_ingest(spark, os.path.join(data_root(), "sf0.001"))))
+    scan = scan_section(formatted(changes.change_ingest(spark, os.path.join(tables_root(), "sf0.001"))))
     assert "before_images" not in scan
     assert "EqualTo(database_name,mall)" in scan
 
 
 def test_stored_daily_active_table_prunes_by_date(spark, scratch):
-    rows = activity.first_per_device(logs.startup_logs(spark, os.path.join(data_root(), "sf0.001"), dedup=False))
+    rows = activity.first_per_device(logs.startup_logs(spark, os.path.join(tables_root(), "sf0.001"), dedup=False))
     table = jobs.daily_active_table(spark, os.path.join(scratch, "dau"), rows)
     table.upsert(rows)
     scan = scan_section(formatted(activity.dau_total(table.read(), "2026-03-05")))
@@ -67,5 +67,5 @@ def test_stored_daily_active_table_prunes_by_date(spark, scratch):
 
 
 def test_hour_grid_is_the_only_explicit_broadcast(spark):
-    plan = physical(reports.realtime_hour(spark, os.path.join(data_root(), "sf0.001")))
+    plan = physical(reports.realtime_hour(spark, os.path.join(tables_root(), "sf0.001")))
     assert "BroadcastExchange" in plan

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import duck
+from tables import duck
 from shoplens.plans import alerts, alerts_sql, changes, changes_sql, logs, logs_sql, reports, reports_sql, search, search_sql
 
 CASES = {
@@ -34,8 +34,8 @@ PARAMS = [(mod, sql_mod, name) for mod, (sql_mod, names) in CASES.items() for na
 def test_query_matches_reference_sql(spark, folder, mod, sql_mod, name):
     import os
 
-    from conftest import data_root
+    from tables import tables_root
 
-    root = os.path.join(data_root(), folder)
+    root = os.path.join(tables_root(), folder)
     df = getattr(mod, name)(spark, root)
     assert_same_rows(df, duck(root, getattr(sql_mod, f"{name.upper()}_SQL")), f"{name}@{folder}")

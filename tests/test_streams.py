@@ -13,10 +13,11 @@ from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from compare import spark_rows
-from conftest import data_root
-from shoplens import schemas, streaming
+from tables import tables_root
+from shoplens import streaming
 from shoplens.plans import changes, logs
 from shoplens.sources import stream_app_logs, stream_db_changes
 
@@ -50,8 +51,8 @@ def run(query) -> None:
     assert query.exception() is None
 
 
-def two_runs(spark, table: str, scratch: str, reader, start):
-    staged = land(os.path.join(data_root(), "sf0.01", f"{table}.parquet"), scratch, 6)
+def two_runs(spark, table: str, scratch: str, reader, start, folder: str = "sf0.01"):
+    staged = land(os.path.join(tables_root(), folder, f"{table}.parquet"), scratch, 6)
     inbox = os.path.join(scratch, "inbox")
     release(staged[:3], inbox)
     run(start(reader(spark, inbox, 1)))
@@ -67,7 +68,7 @@ def test_daily_active_stream_emits_each_key_once(spark, scratch):
     out, ck = os.path.join(scratch, "dau"), os.path.join(scratch, "ck")
     two_runs(spark, "app_logs", scratch, stream_app_logs, lambda src: streaming.start_daily_active(src, out, ck, DRAIN))
     got = spark_rows(spark.read.parquet(out).select("log_date", "mid"))
-    want = spark_rows(logs.daily_active_devices(spark, os.path.join(data_root(), "sf0.01")).select("log_date", "mid"))
+    want = spark_rows(logs.daily_active_devices(spark, os.path.join(tables_root(), "sf0.01")).select("log_date", "mid"))
     assert Counter(got) == Counter(want)
 
 
@@ -75,44 +76,40 @@ def test_log_ingest_stream_equals_batch(spark, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     two_runs(spark, "app_logs", scratch, stream_app_logs, lambda src: streaming.start_log_ingest(src, out, ck, DRAIN))
     got = spark_rows(spark.read.parquet(os.path.join(out, "topics")).select("recv_id", "topic", "value", "log_date"))
-    want = spark_rows(logs.log_ingest(spark, os.path.join(data_root(), "sf0.01")))
+    want = spark_rows(logs.log_ingest(spark, os.path.join(tables_root(), "sf0.01")))
     assert Counter(got) == Counter(want)
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
-    assert rejects.count() == logs.log_rejects(spark, os.path.join(data_root(), "sf0.01")).count()
+    assert rejects.count() == logs.log_rejects(spark, os.path.join(tables_root(), "sf0.01")).count()
 
 
-def test_change_ingest_stream_equals_batch(spark, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_change_ingest_stream_equals_batch(spark, scratch, folder):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    two_runs(spark, "db_changes", scratch, stream_db_changes, lambda src: streaming.start_change_ingest(src, out, ck, DRAIN))
-    got = spark_rows(spark.read.parquet(out).select("change_id", "row_index", "topic", "value", "exec_ts"))
-    want = spark_rows(changes.change_ingest(spark, os.path.join(data_root(), "sf0.01")))
+    two_runs(spark, "db_changes", scratch, stream_db_changes,
+             lambda src: streaming.start_change_ingest(src, out, ck, DRAIN), folder)
+    got = spark_rows(streaming.read_messages(spark, out).select("change_id", "row_index", "topic", "value", "exec_ts"))
+    want = spark_rows(changes.change_ingest(spark, os.path.join(tables_root(), folder)))
     assert Counter(got) == Counter(want)
 
 
 def test_order_and_user_streams_equal_batch(spark, scratch):
     orders_path, users_path = os.path.join(scratch, "orders"), os.path.join(scratch, "users")
-    ck1, ck2 = os.path.join(scratch, "ck1"), os.path.join(scratch, "ck2")
+    for name, start, path in (("a", streaming.start_order_facts, orders_path), ("b", streaming.start_user_dimension, users_path)):
+        own = os.path.join(scratch, name)
+        os.makedirs(own)
+        two_runs(spark, "db_changes", own, stream_db_changes, lambda src: start(src, path, os.path.join(own, "ck"), DRAIN))
+    root = os.path.join(tables_root(), "sf0.01")
+    assert Counter(spark_rows(streaming.read_orders(spark, orders_path))) == Counter(spark_rows(changes.order_facts(spark, root)))
+    assert Counter(spark_rows(streaming.read_users(spark, users_path))) == Counter(spark_rows(changes.user_dimension(spark, root)))
 
-    def start(src):
-        return streaming.start_order_facts(src, orders_path, ck1, DRAIN)
 
-    os.makedirs(os.path.join(scratch, "a"))
-    os.makedirs(os.path.join(scratch, "b"))
-    two_runs(spark, "db_changes", os.path.join(scratch, "a"), stream_db_changes, start)
-    two_runs(spark, "db_changes", os.path.join(scratch, "b"), stream_db_changes,
-             lambda src: streaming.start_user_dimension(src, users_path, ck2, DRAIN))
-    root = os.path.join(data_root(), "sf0.01")
-    assert Counter(spark_rows(spark.read.parquet(orders_path).select(*schemas.ORDER_COLUMNS))) == Counter(
-        spark_rows(changes.order_facts(spark, root)))
-    assert Counter(spark_rows(spark.read.parquet(users_path).select(*schemas.USER_FIELDS))) == Counter(
-        spark_rows(changes.user_dimension(spark, root)))
-
-
-def test_sale_stream_matches_either_side_first(spark, scratch):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sale_stream_matches_either_side_first(spark, scratch, folder):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    two_runs(spark, "db_changes", scratch, stream_db_changes, lambda src: streaming.start_sale_details(src, out, ck, DRAIN))
-    got = spark_rows(spark.read.parquet(os.path.join(out, "sales")).select(*schemas.SALE_COLUMNS))
-    want = spark_rows(changes.sale_details(spark, os.path.join(data_root(), "sf0.01")))
+    two_runs(spark, "db_changes", scratch, stream_db_changes,
+             lambda src: streaming.start_sale_details(src, out, ck, DRAIN), folder)
+    got = spark_rows(streaming.read_sale_index(spark, out))
+    want = spark_rows(changes.sale_details(spark, os.path.join(tables_root(), folder)))
     assert Counter(got) == Counter(want)
 
 
@@ -122,20 +119,20 @@ def test_alert_stream_resumes_and_equals_batch(spark, scratch):
     from shoplens.plans import alerts as alert_plans
 
     index, ck = os.path.join(scratch, "index"), os.path.join(scratch, "ck")
-    staged = land(os.path.join(data_root(), "sf0.01", "app_logs.parquet"), scratch, 6)
+    staged = land(os.path.join(tables_root(), "sf0.01", "app_logs.parquet"), scratch, 6)
     inbox = os.path.join(scratch, "inbox")
     release(staged[:3], inbox)
     run(streaming.start_coupon_alerts(stream_app_logs(spark, inbox, 1), index, ck, DRAIN))
     # A made-up log far after the data closes the last windows; its own device never alerts.
     flush = os.path.join(scratch, "_staged-flush.parquet")
-    last = max(r.received_at for r in spark.read.parquet(os.path.join(data_root(), "sf0.01", "app_logs.parquet"))
+    last = max(r.received_at for r in spark.read.parquet(os.path.join(tables_root(), "sf0.01", "app_logs.parquet"))
                .selectExpr("max(received_at) AS received_at").collect())
-    src_schema = pq.read_schema(os.path.join(data_root(), "sf0.01", "app_logs.parquet"))
+    src_schema = pq.read_schema(os.path.join(tables_root(), "sf0.01", "app_logs.parquet"))
     flush_row = {"recv_id": [-1], "received_at": [(last + dt.timedelta(days=30)).replace(tzinfo=dt.timezone.utc)],
                  "body": ['{"type":"event","mid":"~flush","evid":"addCart"}']}
     pq.write_table(pa.Table.from_pydict(flush_row, schema=src_schema), flush)
     release(staged[3:] + [flush], inbox)
     run(streaming.start_coupon_alerts(stream_app_logs(spark, inbox, 1), index, ck, DRAIN))
-    got = spark_rows(spark.read.parquet(index).select(*schemas.ALERT_COLUMNS))
-    want = spark_rows(alert_plans.coupon_alerts(spark, os.path.join(data_root(), "sf0.01")))
+    got = spark_rows(streaming.read_alerts(spark, index))
+    want = spark_rows(alert_plans.coupon_alerts(spark, os.path.join(tables_root(), "sf0.01")))
     assert Counter(got) == Counter(want)
