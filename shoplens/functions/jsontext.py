@@ -1,7 +1,7 @@
 """JSON text handling for received logs and change rows.
 
-Bodies arrive as text. A body counts as a JSON object when Spark can list its
-top-level keys. Fields are read by name into strings, so a JSON number comes
+Bodies arrive as text. A body counts as a JSON object when nothing else stands
+before or after the object. Fields are read by name into strings, so a JSON number comes
 back as its decimal text and a JSON null as a SQL null.
 """
 
@@ -11,8 +11,13 @@ from collections.abc import Sequence
 
 
 def is_json_object(text: str) -> str:
-    """True when the text parses as a JSON object (``{}`` included)."""
-    return f"(json_object_keys({text}) IS NOT NULL)"
+    """True when the whole text is one JSON object (``{}`` and objects with repeated keys included).
+
+    The text is read as the only element of an array: whatever follows the
+    object then breaks the array's syntax or adds an element.
+    """
+    one = f"from_json(concat('[', {text}, ']'), 'array<map<string,string>>', map('allowSingleQuotes', 'false'))"
+    return f"coalesce(size({one}) = 1 AND {one}[0] IS NOT NULL, false)"
 
 
 def json_fields(text: str, names: Sequence[str]) -> str:

@@ -85,7 +85,7 @@ def run_log_ingest(app_logs: DataFrame, out: str) -> dict[str, str]:
     split = ingest.split_logs(ingest.classify_logs(ingest.dedup_requests(app_logs))).checkpoint(eager=True)
     paths = {k: os.path.join(out, k) for k in ("topics", "archive", "rejects")}
     write_topic_files(split.where("topic IS NOT NULL").select("recv_id", "value", "log_date", "topic"), paths["topics"])
-    archive_logs(split.where("line IS NOT NULL").select("line", "log_date"), paths["archive"])
+    archive_logs(split.where("line IS NOT NULL").select("line", "log_date"), paths["archive"], 0)
     split.where("reason IS NOT NULL").select("recv_id", "received_at", "body", "reason").write.mode(
         "overwrite"
     ).parquet(paths["rejects"])
@@ -94,16 +94,23 @@ def run_log_ingest(app_logs: DataFrame, out: str) -> dict[str, str]:
 
 def log_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Runs the ingest job and returns the routed logs read back from their topics."""
-    logs_in = read_app_logs(spark, table_path(root, "app_logs"), spread_small=False)
+    logs_in = read_app_logs(spark, table_path(root, "app_logs"))
     paths = run_log_ingest(logs_in, work_dir(spark, "log_ingest"))
     return spark.read.parquet(paths["topics"]).select("recv_id", "topic", "value", "log_date")
 
 
+def log_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Writes rejected requests to a quarantine table; returns it read back."""
+    path = os.path.join(work_dir(spark, "log_rejects"), "rejects")
+    logs.log_rejects(spark, root).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def log_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archives every JSON-object request as a text line in its day's folder; returns the lines with ids."""
     ensure_checkpoint_dir(spark)
     lines = logs.log_archive(spark, root).checkpoint(eager=True)
-    archive_logs(lines, os.path.join(work_dir(spark, "log_archive"), "archive"))
+    archive_logs(lines, os.path.join(work_dir(spark, "log_archive"), "archive"), 0)
     return lines
 
 

@@ -1,58 +1,32 @@
-"""The text archive of received logs: JSON lines in one folder per day.
+"""The text archive of received logs: JSON lines in one folder per day and batch.
 
-Rewriting the same requests must not add a second copy, so an append merges
-with the stored lines of the days it touches (distinct lines) and rewrites
-only those days. A stream appends through Spark's exactly-once file sink
-instead, after its own dedup state has removed copies.
+Each batch writes folders of its own (``log_date=.../batch_id=...``), one line
+per request, and never reads or rewrites what other batches stored. Writing a
+batch again under its number replaces its lines, so a replay adds no second copy.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.sources.keyed import KeyedTable
 
-ARCHIVE_SCHEMA = T.StructType([T.StructField("value", T.StringType()), T.StructField("log_date", T.DateType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+ARCHIVE_SCHEMA = "value STRING, log_date DATE, batch_id BIGINT"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived lines: ``line, log_date``."""
-    if not _exists(spark, path):
+    if not KeyedTable.path_exists(spark, path):
         return spark.createDataFrame([], "line string, log_date date")
     return spark.read.schema(ARCHIVE_SCHEMA).text(path).selectExpr("value AS line", "log_date")
 
 
-def archive_logs(lines: DataFrame, path: str) -> None:
-    """Adds ``(log_date, line)`` rows to the archive; lines already there are not repeated.
-
-    A new archive is written straight from the lines. Otherwise the batch is
-    materialised once, the stored lines of its days are merged in, and the
-    merge is checkpointed before those days are rewritten.
-    """
-    spark = lines.sparkSession
-    new = lines.select("line", "log_date")
-    if not _exists(spark, path):
-        merged = new.distinct()
-    else:
-        ensure_checkpoint_dir(spark)
-        new = new.checkpoint(eager=True)
-        days = [r[0] for r in new.select("log_date").distinct().collect()]
-        if not days:
-            return
-        stored = read_archive(spark, path).where(F.col("log_date").isin(days))
-        merged = stored.unionByName(new).distinct().checkpoint(eager=True)
+def archive_logs(lines: DataFrame, path: str, batch_id: int) -> None:
+    """Writes the ``(log_date, line)`` rows of one batch; equal lines of different requests all stay."""
     (
-        merged.selectExpr("line AS value", "log_date")
+        lines.selectExpr("line AS value", "log_date", f"CAST({batch_id} AS BIGINT) AS batch_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("log_date")
+        .partitionBy("log_date", "batch_id")
         .text(path)
     )

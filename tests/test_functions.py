@@ -87,9 +87,12 @@ def test_alert_id_uses_epoch_minute(spark):
 
 
 def test_json_object_detection(spark):
-    # Made-up bodies: a truncated object, plain words, an array, JSON null and the empty object.
-    rows = [('{"mid":"a"}',), ('{"mid":"a"',), ("ping",), ("[1,2]",), ("null",), ("{}",), ("",)]
-    assert one(spark, is_json_object("b"), rows, "b string") == [True, False, False, False, False, True, False]
+    # Made-up bodies: truncated, plain words, other JSON, text after the object, single quotes, a raw tab, a repeated key.
+    good = ['{"mid":"a"}', "{}", ' {"a":{"b":[1,{}]},"n":1.5} ', '{"a":1,"a":2}']
+    bad = ['{"mid":"a"', "ping", "[1,2]", "null", "", '{"mid":"a"} xyz', '{"mid":"a"}{"mid":"b"}', '{"a":1},{"b":2}',
+           "{'mid':'a'}", '{"mid":"a\tb"}', None]
+    rows = [(b,) for b in good + bad]
+    assert one(spark, is_json_object("b"), rows, "b string") == [True] * len(good) + [False] * len(bad)
 
 
 def test_stamp_replaces_tm_and_keeps_everything_else(spark):

@@ -60,7 +60,7 @@ def test_burst_filter_keeps_exactly_the_candidates(spark):
         rows.append((mid, f"u{rng.randint(1, 6)}", evid, str(rng.randint(0, 3)), T0 + rng.randint(0, 3_600_000), i))
     ev = events(spark, rows)
     full = alerts.alert_candidates(alerts.device_window_profiles(ev))
-    pruned = alerts.alert_candidates(alerts.device_window_profiles(alerts.burst_events(ev)))
+    pruned = alerts.alert_candidates(alerts.block_window_profiles(ev, min_accounts=3))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, pruned.collect()))
 
 
@@ -264,12 +264,14 @@ def test_archive_rewrite_adds_no_second_copy(spark, scratch):
 
     lines = log_plans.log_archive(spark, os.path.join(tables_root(), "sf0.001"))
     path = f"{scratch}/archive"
-    archive_logs(lines, path)
+    archive_logs(lines, path, 1)
     first = sorted(map(tuple, read_archive(spark, path).collect()))
-    archive_logs(lines, path)
-    archive_logs(lines.where("recv_id % 3 = 0"), path)
+    archive_logs(lines, path, 1)
     again = sorted(map(tuple, read_archive(spark, path).collect()))
     assert first == again and len(first) == lines.count()
+    twins = spark.createDataFrame([("{}", dt.date(2026, 3, 2)), ("{}", dt.date(2026, 3, 2))], "line string, log_date date")
+    archive_logs(twins, path, 2)  # two requests may have equal bodies
+    assert read_archive(spark, path).count() == len(first) + 2
     days = {d.name for d in os.scandir(path) if d.is_dir()}
     assert days == {f"log_date={r.log_date}" for r in lines.select("log_date").distinct().collect()}
 
