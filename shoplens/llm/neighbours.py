@@ -146,11 +146,13 @@ def search_block(vectors: np.ndarray, queries: np.ndarray, bound: np.ndarray, k:
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def nearest(vectors: DataFrame, queries: str, k: int = 10, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: str, k: int = 10, key: str = "vec_id", vector: str = "embedding",
+            block: int = BLOCK) -> DataFrame:
     """The ``k`` nearest other rows of every row that meets the condition ``queries``.
 
     Returns query_id, rank (from 1), ``key`` of the neighbour and score, the Euclidean distance in double
     precision; ties go to the smaller key. Fewer rows come back where fewer candidates exist. Null keys take no part.
+    At most about ``block`` distinct vectors, and as many queries, are worked on together.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     usable = (
@@ -170,7 +172,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 10, key: str = "vec_id",
     share = min(1.0, SAMPLE / total)
     sample = entries.where(f"pmod(xxhash64(entry), 1000000) < {share * 1_000_000}").select("v").limit(2 * SAMPLE).toPandas()
     cells = fit_cells(np.array((sample if len(sample) else entries.select("v").limit(1).toPandas())["v"].tolist()),
-                      min(1024, -(-total // BLOCK)))
+                      min(1024, -(-total // block)))
 
     def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for v in batches:
@@ -185,9 +187,9 @@ def nearest(vectors: DataFrame, queries: str, k: int = 10, key: str = "vec_id",
     indexed = entries.withColumn("cell", cell("v")).checkpoint()
     asked = rows.where("asks").selectExpr("v AS point").distinct()
     asked = asked.withColumn("cell", cell("point")).withColumn("query", F.expr("xxhash64(point)")).checkpoint()
-    parts = indexed.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {BLOCK})) AS blocks"))
-    indexed = indexed.join(parts, "cell").withColumn("block", F.expr("pmod(xxhash64(entry), blocks)"))
-    slices = -(-asked.count() // BLOCK)
+    parts = indexed.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {block})) AS blocks"))
+    indexed = indexed.join(parts, "cell").withColumn("block", F.expr("int(pmod(xxhash64(entry), blocks))"))
+    slices = -(-asked.count() // block)
 
     def search(of: DataFrame) -> DataFrame:
         """The k best entries of each (query, cell) pair in ``of``; blocks and slices of queries meet in turn."""

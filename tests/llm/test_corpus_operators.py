@@ -160,7 +160,8 @@ def test_shards_move_rows_only_to_the_new_one(spark):
     assert abs(size[2] / len(old) - 0.5) < 0.05
 
 
-def test_nearest_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [20_000, 60])
+def test_nearest_vectors_equal_brute_force(spark, block):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(600, 16))
     base[200:420] = base[7]  # many equal vectors
@@ -168,7 +169,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     odd = [(1000, None), (1001, [0.0] * 16), (1002, [float("nan")] * 16), (1003, [None] * 16)]
     got = defaultdict(list)
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
-    for r in nearest(vectors, "vec_id % 100 = 0").orderBy("query_id", "rank").collect():
+    for r in nearest(vectors, "vec_id % 100 = 0", block=block).orderBy("query_id", "rank").collect():
         got[r.query_id].append(r.vec_id)
     hits = 0
     for q in range(0, 600, 100):
@@ -177,7 +178,7 @@ def test_nearest_vectors_equal_brute_force(spark):
         hits += len(set(want) & set(got[q]))
         if 200 <= q < 420:
             assert got[q] == want
-    assert set(got) == set(range(0, 600, 100)) and hits >= 0.9 * 60
+    assert {q: len(near) for q, near in got.items()} == dict.fromkeys(range(0, 600, 100), 10) and hits >= 0.9 * 60
 
 
 def test_katz_scores_equal_brute_force_and_sum_to_one(spark):
