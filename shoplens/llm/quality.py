@@ -69,11 +69,11 @@ def descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, rounds: in
     rng = np.random.default_rng(seed)
     x = np.zeros(good.shape[1] + 1)
     mean, square = np.zeros_like(x), np.zeros_like(x)
-    good, mixed = (np.column_stack([a, np.ones(len(a))]) for a in (good, mixed))
+    good, mixed = (np.column_stack([a, np.ones(len(a), dtype=a.dtype)]) for a in (good, mixed))
     for step in range(1, rounds + 1):
         p = good[rng.integers(0, len(good), 512)]
         u = mixed[rng.integers(0, len(mixed), 1024)]
-        p_up, u_up = (1 / (1 + np.exp(-np.clip(a @ x, -50, 50))) for a in (p, u))
+        p_up, u_up = (1 / (1 + np.exp(-np.clip(a @ x.astype(a.dtype), -50, 50))) for a in (p, u))
         called_good = p.T @ (p_up - 1) / len(p)
         if prior is None:
             slope = called_good + u.T @ u_up / len(u)
@@ -102,10 +102,12 @@ def fit_quality(good: list[bytes], mixed: list[bytes], rounds: int = 1500) -> Qu
     """Fit on trusted good texts and unlabelled ones; without enough of either, all texts score one half."""
     if len(good) < 2 or len(mixed) < 2:
         return QualityModel(np.zeros(KINDS * KINDS + 1), 0.0, 0.5)
-    p, u = (np.array([describe(t) for t in texts]) for texts in (good, mixed))
-    scale = np.concatenate([p, u]).std(axis=0) + 0.02
-    prior = estimate_prior(p / scale, u / scale)
-    weights, bias = descend(p / scale, u / scale, prior, rounds)
+    p, u = (np.array([describe(t).astype(np.float32) for t in texts]) for texts in (good, mixed))
+    scale = np.sqrt((p.var(axis=0) + u.var(axis=0)) / 2) + np.float32(0.02)
+    p /= scale
+    u /= scale
+    prior = estimate_prior(p, u)
+    weights, bias = descend(p, u, prior, rounds)
     return QualityModel(weights / scale, bias, prior)
 
 
