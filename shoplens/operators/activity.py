@@ -88,6 +88,49 @@ def daily_counts(dau: DataFrame) -> DataFrame:
     return active.join(new, "day", "left").selectExpr("day", "dau", "CAST(coalesce(new_mid, 0) AS BIGINT) AS new_mid")
 
 
+def retention(dau: DataFrame) -> DataFrame:
+    """Per first active day and each later day with activity: the new devices and how many of them are back.
+
+    Only the first step touches every device; after it there is one row per
+    pair of days. Days on which none came back appear with 0.
+    """
+    first = "min(log_date) OVER (PARTITION BY mid) AS first_date"
+    pairs = dau.selectExpr("log_date", first).groupBy("first_date", "log_date").agg(F.expr("count(1) AS returned"))
+    cohorts = pairs.where("first_date = log_date").selectExpr("first_date", "returned AS devices")
+    days = pairs.selectExpr("collect_set(log_date) AS days").select("days").scalar()
+    grid = cohorts.withColumn("_days", days).selectExpr(
+        "first_date", "devices", "explode(filter(_days, d -> d >= first_date)) AS log_date"
+    )
+    return grid.join(pairs, ["first_date", "log_date"], "left").selectExpr(
+        "first_date",
+        "log_date",
+        "datediff(log_date, first_date) AS day_no",
+        "devices",
+        "coalesce(returned, 0L) AS returned",
+        "coalesce(returned, 0L) / devices AS rate",
+    )
+
+
+def batch_figures(startups: DataFrame, dau: DataFrame) -> DataFrame:
+    """Per day and hour: startup logs, those of devices not stored in an earlier hour, and the devices added.
+
+    ``dau`` is the daily-active table after all batches: it keeps the hour in
+    which each device was stored, so a log was unseen exactly in that hour.
+    """
+    stored = dau.selectExpr("log_date", "mid", "log_hour AS _stored")
+    return (
+        startups.groupBy("log_date", "log_hour", "mid")
+        .agg(F.expr("count(1) AS _logs"))
+        .join(stored, ["log_date", "mid"])
+        .groupBy("log_date", "log_hour")
+        .agg(
+            F.expr("sum(_logs) AS logs_read"),
+            F.expr("sum(if(_stored = log_hour, _logs, 0L)) AS logs_unseen"),
+            F.expr("count_if(_stored = log_hour) AS devices_added"),
+        )
+    )
+
+
 def first_seen(dau: DataFrame) -> DataFrame:
     """Each device's first active UTC day and the ``tm`` of its first startup that day.
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import epoch_millis, is_json_object, json_fields, quote, stamp_json, strict_datetime, utc_date
@@ -112,6 +113,29 @@ def split_logs(classified: DataFrame) -> DataFrame:
     )
 
 
+def landed_requests(lines: DataFrame) -> DataFrame:
+    """Stamped lines of landed files as requests: ``line_id, value, topic, log_date`` and why a line is rejected.
+
+    ``lines`` has ``source_file`` and ``body``. Equal lines of a file are
+    counted, then numbered, so each keeps an id of its own that comes out the
+    same whenever the file is read, and a line repeated very often costs no more.
+    """
+    numbered = (
+        lines.groupBy("source_file", "body")
+        .agg(F.expr("count(1) AS _n"))
+        .selectExpr("source_file", "body", "explode(sequence(1L, _n)) AS _i")
+    )
+    parsed = numbered.selectExpr(
+        "concat_ws('#', source_file, sha2(body, 256), _i) AS line_id", "body AS value", f"{is_json_object('body')} AS is_object"
+    ).selectExpr("*", f"CASE WHEN is_object THEN {json_fields('value', ('mid', 'type', 'tm'))} END AS _j")
+    return parsed.selectExpr(
+        "*", "_j.mid AS mid", "_j.type AS log_type", "try_cast(_j.tm AS BIGINT) AS tm"
+    ).selectExpr(
+        "line_id", "value", f"{LOG_TOPIC} AS topic", f"{utc_date('tm')} AS log_date",
+        f"CASE WHEN {VALID_LOG} THEN CAST(NULL AS STRING) WHEN is_object THEN 'no_device' ELSE 'unparsable' END AS reason",
+    )
+
+
 # -- database changes -----------------------------------------------------------
 def dedup_entries(changes: DataFrame) -> DataFrame:
     """One row per ``change_id`` (re-read entries are identical rows)."""

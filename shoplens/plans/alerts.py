@@ -33,6 +33,11 @@ def coupon_alerts(spark: SparkSession, root: str) -> DataFrame:
     return alerts.throttle_alerts(alert_candidates(spark, root))
 
 
+def coupon_abuse_rings(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts named in coupon-abuse alerts, grouped into rings that share alerting devices."""
+    return alerts.abuse_rings(coupon_alerts(spark, root))
+
+
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: coupon-abuse alerts, alerting devices and accounts named in them."""
     return alerts.daily_alert_summary(coupon_alerts(spark, root))

@@ -54,6 +54,22 @@ def order_amount_hourly(spark: SparkSession, root: str, day: str = DEFAULT_DAY)
     return orders.order_amount_hourly(order_facts(spark, root), day)
 
 
+def province_sales_map(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, units sold and order amount by written date and province, for the dashboard's map."""
+    msgs = messages(spark, root)
+    return orders.province_sales(orders.order_facts(msgs), sales.order_lines(msgs))
+
+
+def first_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every order, and whether it is its user's first purchase."""
+    return orders.first_purchases(order_facts(spark, root)).select("id", "user_id", "create_date", "is_first_consumer")
+
+
+def order_table_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose stored row no longer agrees with the shop database, which also updates and deletes orders."""
+    return orders.reconcile(order_facts(spark, root), orders.shop_orders(_changes(spark, root)))
+
+
 def user_dimension(spark: SparkSession, root: str) -> DataFrame:
     """The latest decoded row of each user from the inserted user rows."""
     return sales.latest_users(messages(spark, root)).select(*schemas.USER_FIELDS)

@@ -211,3 +211,58 @@ SELECT order_detail_id, token, CAST(count(*) AS INTEGER) AS tf, CAST(any_value(d
 FROM each_tok GROUP BY order_detail_id, token
 """
 )
+
+PROVINCE_SALES_MAP_SQL = (
+    _ORDERS
+    + ","
+    + _LINES
+    + """,
+units AS (SELECT order_id, sum(sku_num) AS units FROM lines GROUP BY order_id)
+SELECT o.create_date, coalesce(o.province_id, '') AS province_id, count(*) AS orders,
+       CAST(coalesce(sum(u.units), 0) AS BIGINT) AS units, CAST(sum(o.total_amount) AS DECIMAL(28,2)) AS order_amount
+FROM orders o LEFT JOIN units u ON u.order_id = o.id
+GROUP BY 1, 2
+"""
+)
+
+FIRST_PURCHASE_ORDERS_SQL = (
+    _ORDERS
+    + """
+SELECT id, user_id, create_date,
+       CASE WHEN user_id <> '' THEN
+            CAST(row_number() OVER (PARTITION BY user_id ORDER BY create_time, id) = 1 AS INTEGER) END AS is_first_consumer
+FROM orders
+"""
+)
+
+ORDER_TABLE_RECONCILIATION_SQL = (
+    _ORDERS
+    + """,
+images AS (
+    SELECT change_id, exec_ts, event_type, CASE WHEN event_type = 'DELETE' THEN before_images ELSE after_images END AS im
+    FROM entries
+    WHERE database_name = 'mall' AND entry_type = 'ROWDATA' AND table_name = 'order_info'
+      AND event_type IN ('INSERT', 'UPDATE', 'DELETE')
+),
+image_rows AS (
+    SELECT change_id, exec_ts, event_type, u.i, im[u.i] AS value
+    FROM images, LATERAL (SELECT unnest(range(1, len(im) + 1)) AS i) u
+),
+objects AS (
+    SELECT *, CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS o FROM image_rows
+),
+newest AS (
+    SELECT json_extract_string(o, '$.id') AS id, event_type, json_extract_string(o, '$.order_status') AS status,
+           CASE WHEN regexp_full_match(json_extract_string(o, '$.total_amount'), '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*')
+                THEN TRY_CAST(trim(json_extract_string(o, '$.total_amount')) AS DECIMAL(18,2)) END AS amount,
+           row_number() OVER (PARTITION BY json_extract_string(o, '$.id') ORDER BY exec_ts DESC, change_id DESC, i DESC) AS rn
+    FROM objects WHERE json_extract_string(o, '$.id') <> ''
+),
+shop AS (SELECT * FROM newest WHERE rn = 1 AND event_type <> 'DELETE')
+SELECT coalesce(o.id, s.id) AS id,
+       CASE WHEN s.id IS NULL THEN 'deleted' WHEN o.id IS NULL THEN 'missing' ELSE 'changed' END AS issue,
+       o.order_status AS stored_status, s.status AS shop_status, o.total_amount AS stored_amount, s.amount AS shop_amount
+FROM orders o FULL OUTER JOIN shop s ON o.id = s.id
+WHERE o.id IS NULL OR s.id IS NULL OR o.order_status IS DISTINCT FROM s.status OR o.total_amount IS DISTINCT FROM s.amount
+"""
+)

@@ -17,13 +17,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplens import schemas
-from shoplens.operators import ingest, orders, sales
+from shoplens.operators import activity, ingest, orders, sales
+from shoplens.operators.decode import VERSION, latest_by_key
 from shoplens.plans import alerts as alert_plans
 from shoplens.plans import changes, logs
 from shoplens.session import ensure_checkpoint_dir, work_dir
-from shoplens.sources import KeyedTable, read_app_logs, table_path, write_topic_files
+from shoplens.sources import KeyedTable, read_app_logs, read_log_lines, table_path, write_topic_files
 from shoplens.sources.archive import archive_logs
 from shoplens.sources.keyed import hash_bucket
 
@@ -66,6 +69,22 @@ def hourly_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
     return KeyedTable(spark, path, rows.schema, ["id", "hour"], "hour", ["exec_ts", "change_id", "row_index"], rule="max")
 
 
+def first_seen_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Each device's first active day and first startup; the earliest row wins, in whatever order batches come."""
+    schema = T.StructType.fromDDL("mid STRING, first_date DATE, first_tm BIGINT")
+    return KeyedTable(spark, path, schema, ["mid"], "first_date", ["first_date", "first_tm"], rule="min")
+
+
+def flagged_order_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
+    """Order table with first-purchase flags; a later write replaces, since it may correct a flag."""
+    return KeyedTable(spark, path, rows.schema, ["id"], "create_date", VERSION, rule="incoming")
+
+
+def landed_table(spark: SparkSession, path: str, rows: DataFrame, partition_by: str) -> KeyedTable:
+    """Requests read from landed files, by line_id; reading the same files again adds none."""
+    return KeyedTable(spark, path, rows.schema, ["line_id"], partition_by, rule="min")
+
+
 def with_user_bucket(users: DataFrame) -> DataFrame:
     return users.withColumn("bucket", hash_bucket(["id"], USER_BUCKETS))
 
@@ -116,14 +135,42 @@ def log_archive(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
     """Upserts the first startup of each device and day into the daily-active table; reads it back."""
-    from shoplens.operators import activity
-
     rows = activity.first_per_device(logs.startup_logs(spark, root, dedup=False))
     table = daily_active_table(spark, work_dir(spark, "daily_active"), rows)
     table.upsert(rows)
     return table.read().select(*schemas.DAU_COLUMNS)
 
 
+def add_daily_active(table: KeyedTable, startups: DataFrame) -> None:
+    """Adds a batch's devices that the daily-active table does not hold for their day yet."""
+    table.upsert(activity.first_per_device(activity.exclude_seen(startups, table.read())))
+
+
+def daily_active_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the daily-active table hour by hour and reports each batch before and after dropping seen devices.
+
+    Days do not depend on each other, so the same hour of all days is added in
+    one step: 24 steps, however long the history.
+    """
+    ensure_checkpoint_dir(spark)
+    startups = logs.startup_logs(spark, root).checkpoint(eager=True)
+    table = daily_active_table(spark, work_dir(spark, "daily_active_batches"), activity.first_per_device(startups))
+    for hour in range(24):
+        add_daily_active(table, startups.where(f"log_hour = '{hour:02d}'"))
+    return activity.batch_figures(startups, table.read())
+
+
+def run_landed_ingest(spark: SparkSession, landed: str, out: str) -> DataFrame:
+    """Routes the lines of landed log files to their topics, quarantines the rest; returns all routed lines."""
+    rows = ingest.landed_requests(read_log_lines(spark, landed))
+    routed = rows.where("reason IS NULL").select("line_id", "topic", "value", "log_date")
+    rejects = rows.where("reason IS NOT NULL").select("line_id", "value", "reason")
+    landed_table(spark, os.path.join(out, "rejects"), rejects, "reason").upsert(rejects)
+    topics = landed_table(spark, os.path.join(out, "topics"), routed, "topic")
+    topics.upsert(routed)
+    return topics.read()
+
+
 # -- alerts -------------------------------------------------------------------------
 def device_window_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profiles every device window, writes them as a side output, and returns them read back."""
@@ -168,6 +215,29 @@ def order_facts(spark: SparkSession, root: str) -> DataFrame:
     return table.read().select(*schemas.ORDER_COLUMNS)
 
 
+def store_first_purchases(table: KeyedTable, batch: DataFrame) -> None:
+    """Adds a batch of orders with their first-purchase flags and corrects the stored flags that it changes.
+
+    Only the orders of users whom the batch concerns are read again.
+    """
+    stored = table.read()
+    known = stored.join(batch.select("id"), "id", "left_semi")
+    users = batch.select("user_id").unionByName(known.select("user_id")).distinct()
+    affected = known.unionByName(stored.join(users, "user_id", "left_semi")).select(*batch.columns).unionByName(batch)
+    flagged = orders.first_purchases(latest_by_key(affected, "id"))
+    same = [f"{c} <=> _{c}" for c in ("id", *VERSION, "is_first_consumer")]
+    before = stored.selectExpr(*[f"{c} AS _{c}" for c in ("id", *VERSION, "is_first_consumer")])
+    table.upsert(flagged.join(before, F.expr(" AND ".join(same)), "left_anti"))
+
+
+def first_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stores every order with its first-purchase flag; returns the flags read back."""
+    rows = orders.order_facts(changes.messages(spark, root), keep_version=True)
+    table = flagged_order_table(spark, work_dir(spark, "first_purchases"), orders.first_purchases(rows))
+    store_first_purchases(table, rows)
+    return table.read().select("id", "user_id", "create_date", "is_first_consumer")
+
+
 def _users(spark: SparkSession, msgs: DataFrame, name: str) -> DataFrame:
     rows = with_user_bucket(sales.latest_users(msgs))
     table = user_table(spark, work_dir(spark, name), rows)

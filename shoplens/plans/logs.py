@@ -89,6 +89,11 @@ def dau_approx_by_day(spark: SparkSession, root: str) -> DataFrame:
     return activity.approx_devices_by_day(startup_logs(spark, root, dedup=False))
 
 
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's new devices, and how many of them are active again on every later day."""
+    return activity.retention(daily_active_devices(spark, root))
+
+
 def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Each device's first active UTC day and the time of its first startup that day."""
     return activity.first_seen(daily_active_devices(spark, root))

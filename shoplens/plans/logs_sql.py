@@ -118,3 +118,31 @@ SELECT mid, arg_min(log_date, (log_date, tm)) AS first_day, arg_min(tm, (log_dat
 FROM dau GROUP BY mid
 """
 )
+
+DEVICE_RETENTION_SQL = (
+    _STARTUPS
+    + """,
+firsts AS (SELECT mid, min(log_date) AS first_date FROM dau GROUP BY mid),
+cohorts AS (SELECT first_date, count(*) AS devices FROM firsts GROUP BY first_date),
+back AS (
+    SELECT f.first_date, d.log_date, count(*) AS returned
+    FROM dau d JOIN firsts f ON d.mid = f.mid GROUP BY f.first_date, d.log_date
+)
+SELECT c.first_date, d.log_date, CAST(d.log_date - c.first_date AS INTEGER) AS day_no, c.devices,
+       coalesce(b.returned, 0) AS returned, coalesce(b.returned, 0) / c.devices AS rate
+FROM cohorts c
+JOIN (SELECT DISTINCT log_date FROM dau) d ON d.log_date >= c.first_date
+LEFT JOIN back b ON b.first_date = c.first_date AND b.log_date = d.log_date
+"""
+)
+
+DAILY_ACTIVE_BATCHES_SQL = (
+    _STARTUPS
+    + """
+SELECT log_date, log_hour, count(*) AS logs_read,
+       count(*) FILTER (log_hour = first_hour) AS logs_unseen,
+       count(DISTINCT mid) FILTER (log_hour = first_hour) AS devices_added
+FROM (SELECT *, min(log_hour) OVER (PARTITION BY log_date, mid) AS first_hour FROM startups)
+GROUP BY log_date, log_hour
+"""
+)

@@ -10,14 +10,16 @@ import pytest
 
 from compare import assert_same_rows
 from tables import duck
-from shoplens.plans import alerts, alerts_sql, changes, changes_sql, logs, logs_sql, reports, reports_sql, search, search_sql
+from shoplens.plans import alerts, alerts_sql, changes, changes_sql, jobs, logs, logs_sql, reports, reports_sql, search, search_sql
 
 CASES = {
     logs: (logs_sql, ["log_rejects", "typed_startup_logs", "typed_event_logs", "daily_active_devices", "dau_total",
-                      "dau_hourly", "new_devices", "dau_dedup_metrics", "device_first_seen"]),
+                      "dau_hourly", "new_devices", "dau_dedup_metrics", "device_first_seen", "device_retention"]),
+    jobs: (logs_sql, ["daily_active_batches"]),
     changes: (changes_sql, ["change_ingest", "change_rejects", "order_facts", "order_amount_total", "order_amount_hourly",
                             "typed_order_lines", "user_dimension", "sale_details", "order_line_pairing",
-                            "unjoined_order_lines", "sale_detail_tokens"]),
+                            "unjoined_order_lines", "sale_detail_tokens", "province_sales_map", "first_purchase_orders",
+                            "order_table_reconciliation"]),
     reports: (reports_sql, ["realtime_totals", "realtime_hour", "daily_activity_summary", "hourly_series_all_days",
                             "realtime_totals_all_requests", "realtime_hour_all_requests"]),
     search: (search_sql, ["search_hits", "search_total", "search_gender_counts", "search_age_counts",
