@@ -321,31 +321,48 @@ def grouped(column: pa.Array, size: int = 1_000_000) -> Iterator[list[str]]:
         yield group
 
 
-def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "tokens") -> DataFrame:
-    """``docs`` with a struct column ``into``: the ids of the whole text and each token's byte offset in it."""
+def token_offsets(ids: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Byte offset of each token in the text."""
+    length = vocabulary.length[ids]
+    return (np.cumsum(length) - length).astype(np.int32)
+
+
+def list_array(rows: list[np.ndarray]) -> pa.ListArray:
+    """One list per row; there is at least one row."""
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), type=pa.int32()), pa.array(np.concatenate(rows)))
+
+
+def encode(docs: DataFrame, vocabulary: Broadcast, text: str = "text", into: str = "tokens", decoded: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``into``: the ids of the whole text and each token's byte offset in it.
+
+    With ``decoded`` the struct also holds the bytes that the ids decode to, as
+    :func:`decode` gives them, without sending the ids to Python a second time.
+    """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = SliceIds(vocabulary.value)
-        for column in batches:
-            found = [x for group in grouped(column) for x in encode_texts(group, vocabulary.value, known)]
-            bounds = pa.array(np.cumsum([0, *map(len, found)]), type=pa.int32())
-            offsets = [np.cumsum(n) - n for n in (vocabulary.value.length[x] for x in found)]
-            ids, places = (
-                pa.ListArray.from_arrays(bounds, pa.array(np.concatenate([np.zeros(0), *x]).astype(np.int32)))
-                for x in (found, offsets)
-            )
-            yield pa.StructArray.from_arrays([ids, places], names=["ids", "offsets"])
+        for group in chain.from_iterable(map(grouped, batches)):
+            ids = encode_texts(group, vocabulary.value, known)
+            offsets = [token_offsets(x, vocabulary.value) for x in ids]
+            columns = {"ids": list_array(ids), "offsets": list_array(offsets)}
+            if decoded:
+                columns["decoded"] = pa.array(
+                    [decode_ids(i, o, vocabulary.value) for i, o in zip(ids, offsets, strict=True)], type=pa.binary()
+                )
+            yield pa.StructArray.from_arrays([*columns.values()], names=[*columns])
 
-    return docs.withColumn(into, F.arrow_udf(run, "struct<ids: array<int>, offsets: array<int>>")(F.col(text)))
+    kind = "ids: array<int>, offsets: array<int>" + ", decoded: binary" * decoded
+    return docs.withColumn(into, F.arrow_udf(run, f"struct<{kind}>")(F.col(text)))
 
 
 def decode(docs: DataFrame, vocabulary: Broadcast, tokens: str = "tokens", into: str = "decoded") -> DataFrame:
     """``docs`` with a binary column ``into``: the bytes that the tokens stand for."""
 
-    def run(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        both = zip(ids, offsets, strict=True)
-        return pa.array(
-            [decode_ids(i.values.to_numpy(), o.values.to_numpy(), vocabulary.value) for i, o in both], type=pa.binary()
-        )
+    def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for ids, offsets in batches:
+            for at in range(0, len(ids), 256):
+                both = zip(ids[at : at + 256], offsets[at : at + 256], strict=True)
+                texts = [decode_ids(i.values.to_numpy(), o.values.to_numpy(), vocabulary.value) for i, o in both]
+                yield pa.array(texts, type=pa.binary())
 
     return docs.withColumn(into, F.arrow_udf(run, "binary")(F.col(f"{tokens}.ids"), F.col(f"{tokens}.offsets")))

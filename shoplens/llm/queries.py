@@ -103,11 +103,10 @@ def byte_vocabulary(spark: SparkSession, folder: str | None = None) -> Broadcast
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Digests of every text's token ids and of the bytes they decode to."""
-    vocabulary = byte_vocabulary(spark, folder)
-    rows = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    rows = byte_bpe.encode(docs.select("doc_id", "text"), byte_vocabulary(spark, folder), decoded=True)
     return rows.selectExpr(
         "doc_id", "CAST(size(tokens.ids) AS BIGINT) AS n_tokens",
-        "sha2(array_join(CAST(tokens.ids AS ARRAY<STRING>), ','), 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256",
+        "sha2(array_join(CAST(tokens.ids AS ARRAY<STRING>), ','), 256) AS ids_sha256", "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -14,7 +14,6 @@ import tiktoken
 import xxhash
 
 from shoplens.llm import byte_bpe, token_counts
-from shoplens.llm.components import connected_components
 from shoplens.llm.decontaminate import benchmark_hits, drop_contaminated
 from shoplens.llm.examples import Examples
 from shoplens.llm.katz import discounts, katz_scores
@@ -24,6 +23,7 @@ from shoplens.llm.quality import fit_quality, score_quality
 from shoplens.llm.sharding import assign_shards
 from shoplens.llm.simhash import drop_near_duplicates, simhash, simhash_groups, spanning_links
 from shoplens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
+from shoplens.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, _text_key string"
 WORDS = [a + b for a in "ka lo mi ne ru sa ti vo".split() for b in "dan fel gor hin jus kem lar".split()]
@@ -49,11 +49,11 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark, vocabulary):
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 40))) for _ in range(3000)] + ["a" * 3000 + " " * 999, "", None]
     own = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     shared = spark.sparkContext.broadcast(vocabulary)
-    rows = byte_bpe.decode(byte_bpe.encode(frame(spark, list(enumerate(texts))), shared), shared).collect()
+    rows = byte_bpe.decode(byte_bpe.encode(frame(spark, list(enumerate(texts))), shared, decoded=True), shared).collect()
     assert len(rows) == len(texts)
     for row in rows:
         assert row.tokens.ids == own.encode_ordinary(row.text or "")
-        assert bytes(row.decoded) == (row.text or "").encode()
+        assert bytes(row.decoded) == bytes(row.tokens.decoded) == (row.text or "").encode()
 
 
 def test_prefix_counts_equal_the_library_at_every_prefix():
