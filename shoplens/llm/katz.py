@@ -1,17 +1,16 @@
-"""Scores texts by a Katz back-off language model of word pairs.
+"""Scores texts by a Katz back-off language model over runs of words.
 
-A word's probability after another comes from the pair's Good-Turing discounted
-count; a pair never seen falls back on the single word's probability, weighted
-so that every context's probabilities sum to one. Contexts whose counts leave
-nothing to discount count one more than they hold. The most frequent words have
-probabilities of their own; all others, known or not, share the remaining mass
-evenly.
+A word's probability after the words before it (its context) comes from the
+run's Good-Turing discounted count. A run never seen falls back on the context
+without its farthest word, weighted so that every context's probabilities sum
+to one, down to the single word's share of all words; words never met share one
+count. Contexts whose counts leave nothing to discount count one more than they
+hold.
 
-Documents are cut into blocks. A block's word pairs are dealt by their first
-word into buckets, packed with small dictionaries, so that one shuffle brings
-together all counts of a context and every place that asks for them. The
-buckets' answers, a few numbers per document and bucket, are stored and then
-added up block by block, once the discounts are known from the whole corpus.
+Counts and weights are tables in the shared folder, one pair for each length of
+run, so that later texts can be scored without counting again. All steps are
+grouped sums and joins: Spark adds up counts before it deals them out, and the
+runs of a frequent context are spread by the word that follows.
 
 Null and empty texts consist of the end token only. Repeated rows are counted
 and scored each for itself. Documents marked as held out are scored but lend no
@@ -20,81 +19,29 @@ counts.
 
 from __future__ import annotations
 
-import pickle
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.broadcast import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.decontaminate import WordHashes
 from shoplens.llm.text import spaced_words, utf8
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import work_dir
 
-TOP = 65_536  # words with a probability of their own where a pair was never seen
-DISCOUNTED = 5  # pair counts up to this are discounted
+DISCOUNTED = 5  # counts up to this are discounted
 START, END = 1, 2  # stand for the places before the first and after the last word
-BUCKET_TOKENS = 1_500_000
-BLOCK_BYTES = 12_000_000
+PARTS = 8  # folders that a table of runs is parted into by context
+BLOCK_BYTES = 4_000_000
 
 
-def pack(**arrays: np.ndarray) -> bytes:
-    small = {k: v.astype(np.min_scalar_type(int(v.max(initial=0)))) if v.dtype.kind == "u" else v for k, v in arrays.items()}
-    return zlib.compress(pickle.dumps(small, protocol=5), 1)
-
-
-def unpack(data: bytes) -> dict[str, np.ndarray]:
-    return pickle.loads(zlib.decompress(data))
-
-
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): training tokens by word hash, added up per batch before the shuffle."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            texts = [spaced_words(t) for t in utf8(batch.column(0))]
-            hashes = np.fromiter((known[w] for words in texts for w in words), dtype=np.int64)
-            words, n = np.unique(np.append(hashes, [END] * len(texts)), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n.astype(np.int64))], names=["word", "n"])
-
-    return docs.where("NOT held").select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class SingleWords:
-    """Probabilities of single words; ``total`` and ``distinct`` describe all training tokens."""
-
-    words: np.ndarray
-    chance: np.ndarray
-    other: float
-    total: int
-    distinct: int
-    ends: int
-
-    def of(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.full(len(words), self.other)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.chance[at], self.other)
-
-
-def single_words(counts: DataFrame) -> SingleWords:
-    """Fit on stored word counts; at most ``TOP`` of them reach Spark's driver."""
-    total, distinct, ends = counts.selectExpr(
-        "coalesce(sum(n), 0)", "count(*)", f"coalesce(sum(if(word = {END}, n, 0)), 0)"
-    ).first()
-    top = sorted((r.word, r.n) for r in counts.orderBy(F.desc("n"), "word").limit(TOP).collect())
-    n = np.array([x[1] for x in top], dtype=np.float64)
-    # One count more than there are tokens goes to words never met.
-    other = (total - n.sum() + 1) / (total + 1) / (distinct - len(top) + 1)
-    return SingleWords(np.array([x[0] for x in top], dtype=np.int64), n / (total + 1), other, total, distinct, ends)
+def before(order: int) -> list[str]:
+    """Columns of the words before the last one of a run of ``order`` words, the farthest first."""
+    return [f"before_{i}" for i in range(order - 1, 0, -1)]
 
 
 def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,99 +53,27 @@ def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, stop - start)
 
 
-def pair_blocks(docs: DataFrame, buckets: int) -> DataFrame:
-    """Rows (bucket, block, kind, data) of every block of documents.
+def runs(docs: DataFrame, order: int) -> DataFrame:
+    """(row, doc_id, before_..., word): every word of every text, as hashes, with the ``order`` - 1 words before it.
 
-    Kind "pairs" holds the block's word pairs whose first word falls into the bucket, kind "docs" its documents.
+    ``row`` tells apart rows of ``docs`` within one execution.
     """
+    names = ["row", "doc_id", *before(order), "word"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, task = WordHashes(), TaskContext.get().partitionId()
-        for number, batch in enumerate(in_blocks(batches)):
-            block = task << 24 | number
-            held = np.array(batch.column("held").to_pylist(), dtype=bool)
-            texts = [[START, *map(known.__getitem__, spaced_words(t)), END] for t in utf8(batch.column("text"))]
-            if not texts:
-                continue
-            size = np.array([len(t) - 1 for t in texts])
-            words = np.fromiter((w for t in texts for w in t), dtype=np.int64)
-            last = np.cumsum(size + 1) - 1
-            context, after = np.delete(words, last), np.delete(words, last - size)
+        known, row, lead = WordHashes(), TaskContext.get().partitionId() << 33, [START] * (order - 1)
+        for batch in in_blocks(batches):
+            texts = [[*lead, *map(known.__getitem__, spaced_words(t)), END] for t in utf8(batch.column("text"))]
+            size = np.array([len(t) - len(lead) for t in texts], dtype=np.int64)
+            words = np.fromiter(chain.from_iterable(texts), dtype=np.int64)
             doc = np.repeat(np.arange(len(texts)), size)
-            bucket = (context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % buckets
-            order = np.argsort(bucket, kind="stable")
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            about = {"ids": batch.column("doc_id").to_pylist(), "held": held, "size": size}
-            rows = [(block % buckets, block, "docs", zlib.compress(pickle.dumps(about), 1))]
-            for b in np.flatnonzero(np.diff(bounds)):
-                own = order[bounds[b] : bounds[b + 1]]
-                contexts, c = np.unique(context[own], return_inverse=True)
-                afters, a = np.unique(after[own], return_inverse=True)
-                step = np.diff(doc[own], prepend=0)
-                data = pack(contexts=contexts, c=unsigned(c), afters=afters, a=unsigned(a), step=unsigned(step), held=held)
-                rows.append((int(b), block, "pairs", data))
-            columns = zip(zip(*rows, strict=True), (pa.int32(), pa.int64(), pa.string(), pa.binary()), strict=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x, type=t) for x, t in columns], names=["bucket", "block", "kind", "data"])
-
-    return docs.select("doc_id", "text", "held").mapInArrow(run, "bucket int, block long, kind string, data binary")
-
-
-def unsigned(x: np.ndarray) -> np.ndarray:
-    return x.astype(np.uint64)
+            at = np.arange(len(doc)) + len(lead) * (doc + 1)
+            columns = [pa.array(row + doc), batch.column("doc_id").take(pa.array(doc))]
+            columns += [pa.array(words[at - i]) for i in range(order - 1, -1, -1)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            row += len(texts)
 
-
-def answer_bucket(parts: list[dict[str, np.ndarray]], single: SingleWords) -> tuple[np.ndarray, list[bytes]]:
-    """Counts of counts of the bucket's pairs, and for each block what its documents need.
-
-    Per document: the sum of log relative frequencies, how often a discount of each count applies, the base
-    score and the number of known words. Pairs never seen are listed with what their context's weight depends on.
-    """
-    lengths = [len(p["c"]) for p in parts]
-    context = np.concatenate([p["contexts"][p["c"]] for p in parts])
-    after = np.concatenate([p["afters"][p["a"]] for p in parts])
-    docs = [np.cumsum(p["step"].astype(np.int64)) for p in parts]
-    train = np.concatenate([~p["held"][d] for p, d in zip(parts, docs, strict=True)])
-
-    order = np.lexsort((after, context))
-    context, after = context[order], after[order]
-    new_context = np.append(True, context[1:] != context[:-1])
-    new_pair = new_context | np.append(True, after[1:] != after[:-1])
-    pair_at = np.flatnonzero(new_pair)
-    count = np.add.reduceat(train[order].astype(np.int64), pair_at)
-    of = np.cumsum(new_context)[pair_at] - 1  # each pair's context
-    contexts = int(new_context.sum())
-    total = np.bincount(of, weights=count, minlength=contexts)
-    seen = np.bincount(of, weights=np.where(count > 0, single.of(after[pair_at]), 0), minlength=contexts)
-    few = np.array([np.bincount(of, weights=count == r, minlength=contexts) for r in range(1, DISCOUNTED + 1)]).T
-    spare = np.where(few.any(axis=1), total, total + 1)  # nothing to discount: one more count
-    of_counts = np.array([(count == r).sum() for r in range(1, DISCOUNTED + 2)])
-
-    back = np.empty(len(order), dtype=np.int64)
-    back[order] = np.cumsum(new_pair) - 1
-    own_context = of[back]
-    first = context[pair_at][back] == START
-    n, c1 = count[back], total[own_context]
-    base = np.where(first, 0.0, np.log10((c1 + 0.1) / (single.total + 0.1 * (single.distinct + 1))))
-    log = np.zeros(len(back))
-    log[n > 0] = np.log10(n[n > 0] / spare[own_context[n > 0]])
-    alone = single.of(after[pair_at])[back]
-    log[n == 0] = np.log10(alone[n == 0])
-    weighed = (n == 0) & (c1 > 0)
-
-    answers, at = [], 0
-    for doc, length, part in zip(docs, lengths, parts, strict=True):
-        own, documents = slice(at, at + length), len(part["held"])
-        at += length
-        tally = lambda weights: np.bincount(doc, weights=weights, minlength=documents)
-        ask = np.flatnonzero(weighed[own])
-        which, place = np.unique(own_context[own][ask], return_inverse=True)
-        answers.append(pack(
-            log=tally(log[own]), base=tally(base[own]), known=unsigned(tally((c1[own] > 0) & ~first[own])),
-            few=unsigned(np.array([tally(n[own] == r) for r in range(1, DISCOUNTED + 1)])),
-            doc=unsigned(doc[ask]), place=unsigned(place), total=spare[which], seen=seen[which], low=unsigned(few[which]),
-            extra=spare[which] - total[which],
-        ))
-    return of_counts, answers
+    return docs.selectExpr("CAST(doc_id AS LONG) AS doc_id", "text").mapInArrow(run, ", ".join(f"{n} long" for n in names))
 
 
 def discounts(of_counts: np.ndarray) -> np.ndarray:
@@ -210,51 +85,108 @@ def discounts(of_counts: np.ndarray) -> np.ndarray:
     return np.where((ratio > 0) & (ratio < 1), ratio, 1 - 0.5 / r)
 
 
-def katz_scores(docs: DataFrame, held: str) -> DataFrame:
+def discounted(counts: DataFrame) -> str:
+    """SQL for the part of a count ``n`` that is left to its run, from how many runs have each small count."""
+    of_counts = np.zeros(DISCOUNTED + 1)
+    for n, count in counts.where(f"n <= {DISCOUNTED + 1}").groupBy("n").count().collect():
+        of_counts[n - 1] = count
+    cases = " ".join(f"WHEN {r} THEN {r * x!r}D" for r, x in enumerate(discounts(of_counts).tolist(), 1))
+    return f"CASE n {cases} ELSE CAST(n AS DOUBLE) END"
+
+
+@dataclass
+class KatzModel:
+    """A model's tables in ``folder``; ``total`` training words, ``distinct`` different ones, ``kept`` by length of run."""
+
+    spark: SparkSession
+    folder: str
+    order: int
+    total: int
+    distinct: int
+    kept: dict[int, str]
+
+    def counts(self, order: int) -> DataFrame:
+        """(before_..., word, n) of all runs of ``order`` words."""
+        return self.spark.read.parquet(f"{self.folder}/counts_{order}").select(*before(order), "word", "n")
+
+    def weights(self, order: int) -> DataFrame:
+        """(before_..., size, weight): what a context's counts are divided by, and the weight of falling back from it."""
+        return self.spark.read.parquet(f"{self.folder}/weights_{order}")
+
+    def chances(self, order: int) -> DataFrame:
+        """(before_..., word, chance) of all runs of ``order`` words."""
+        if order == 1:
+            return self.counts(1).selectExpr("word", f"n / {self.total + 1}D AS chance")
+        own = self.counts(order).selectExpr(*before(order), "word", f"{self.kept[order]} AS kept")
+        return own.join(self.weights(order), before(order)).selectExpr(*before(order), "word", "kept / size AS chance")
+
+    def base(self) -> str:
+        """SQL for the smoothed score of a word that was counted ``n`` times by itself."""
+        return f"log10((coalesce(n, 0) + 0.1D) / {self.total + 0.1 * (self.distinct + 1)!r}D)"
+
+
+def fit_katz(docs: DataFrame, order: int = 2) -> KatzModel:
+    """Count all runs of up to ``order`` words and store them with the back-off weights."""
+    model = KatzModel(docs.sparkSession, work_dir(docs.sparkSession, "katz"), order, 0, 0, {})
+    found = runs(docs, order).withColumn("n", F.lit(1))
+    for k in range(order, 0, -1):
+        counts = found.groupBy(*before(k), "word").agg(F.sum("n").alias("n"))
+        part = f"pmod({before(k)[-1]}, {PARTS})" if k > 1 else "0"
+        counts.withColumn("part", F.expr(part)).write.partitionBy("part").parquet(f"{model.folder}/counts_{k}")
+        found = model.counts(k)
+    model.total, model.distinct = model.counts(1).selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+    for k in range(2, order + 1):
+        model.kept[k] = discounted(model.counts(k))
+        shorter = model.chances(k - 1)
+        sums = model.counts(k).join(shorter, [*before(k - 1), "word"]).groupBy(*before(k)).agg(
+            F.expr("sum(n) + if(min(n) > %d, 1, 0)" % DISCOUNTED).alias("size"),
+            F.expr(f"sum(n - {model.kept[k]}) + if(min(n) > {DISCOUNTED}, 1, 0)").alias("free"),
+            F.sum("chance").alias("seen"),
+        )
+        sums.selectExpr(*before(k), "size", "free / size / (1 - seen) AS weight").write.parquet(f"{model.folder}/weights_{k}")
+    return model
+
+
+def per_row(words: DataFrame, model: KatzModel, score: str) -> DataFrame:
+    """Sums over each text's words; ``n`` is a word's own count."""
+    return words.groupBy("row", "doc_id").agg(
+        F.count("*").alias("n_tokens"), F.count("n").alias("n_known"),
+        F.expr(f"sum({model.base()})").alias("base_score"), F.expr(f"sum({score})").alias("score"),
+    ).drop("row")
+
+
+def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """doc_id, n_tokens, n_known, base_score and score (log10 probability) of any texts."""
+    words = runs(docs, model.order).join(model.counts(1), "word", "left")
+    score = f"log10(coalesce(n, 1) / {model.total + 1}D)"
+    for k in range(2, model.order + 1):
+        counts = model.counts(k).selectExpr(*before(k), "word", f"{model.kept[k]} AS kept_{k}")
+        weights = model.weights(k).selectExpr(*before(k), f"size AS size_{k}", f"weight AS weight_{k}")
+        words = words.join(counts, [*before(k), "word"], "left").join(weights, before(k), "left")
+        score = f"coalesce(log10(kept_{k} / size_{k}), log10(coalesce(weight_{k}, 1D)) + {score})"
+    return per_row(words, model, score)
+
+
+def score_counted(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """As :func:`score_katz`, for texts that the model was fitted on: all their runs are known, none falls back."""
+    known = model.chances(model.order).join(model.counts(1), "word")
+    return per_row(runs(docs, model.order).join(known, [*before(model.order), "word"]), model, "log10(chance)")
+
+
+def katz_scores(docs: DataFrame, held: str, order: int = 2) -> DataFrame:
     """doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score (log10 probability) of every row.
 
-    ``held`` is the condition under which a document lends no counts.
+    ``held`` is the condition under which a document lends no counts, ``order`` the longest run of words counted.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = docs.selectExpr("doc_id", "text", f"coalesce({held}, false) AS held")
-    single: Broadcast = spark.sparkContext.broadcast(single_words(word_counts(rows).checkpoint()))
-    buckets = max(1, -(-single.value.total // BUCKET_TOKENS))
-
-    def answer(group: pd.DataFrame) -> pd.DataFrame:
-        about = group[group["kind"] == "docs"][["block", "data"]].assign(kind="docs")
-        pairs = group[group["kind"] == "pairs"]
-        if not len(pairs):
-            return about
-        of_counts, answers = answer_bucket([unpack(x) for x in pairs["data"]], single.value)
-        told = pd.DataFrame({"block": [*pairs["block"], -1], "data": [*answers, pack(of_counts=of_counts)], "kind": "answer"})
-        return pd.concat([about, told])
-
-    answers = (
-        pair_blocks(rows, buckets).groupBy("bucket").applyInPandas(answer, "block long, data binary, kind string").checkpoint()
+    open_, closed = rows.where("NOT held"), rows.where("held")
+    model = fit_katz(open_, order)
+    parts = [(score_counted(open_, model), False), (score_katz(closed, model), True)]
+    first, second = (
+        scores.select(
+            "doc_id", F.lit(is_held).alias("held_out"), "n_tokens", "n_known",
+            F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score",
+        )
+        for scores, is_held in parts
     )
-    of_counts = np.zeros(DISCOUNTED + 1)
-    for row in answers.where("block = -1").select("data").toLocalIterator():
-        of_counts += unpack(bytes(row.data))["of_counts"]
-    ratio = discounts(of_counts)
-
-    def add_up(group: pd.DataFrame) -> pd.DataFrame:
-        about = unpack(group["data"][group["kind"] == "docs"].iloc[0])
-        documents, one = len(about["ids"]), single.value
-        score, base, known = np.zeros(documents), np.zeros(documents), np.zeros(documents, dtype=np.int64)
-        for data in group["data"][group["kind"] == "answer"]:
-            x = unpack(data)
-            base += x["base"]
-            known += x["known"].astype(np.int64)
-            score += x["log"] + np.log10(ratio) @ x["few"]
-            free = (x["low"] @ (np.arange(1, DISCOUNTED + 1) * (1 - ratio)) + x["extra"]) / x["total"]
-            weight = np.log10(free / (1 - x["seen"]))
-            score += np.bincount(x["doc"].astype(np.int64), weights=weight[x["place"]], minlength=documents)
-        base += np.log10((one.ends + 0.1) / (one.total + 0.1 * (one.distinct + 1)))
-        return pd.DataFrame({
-            "doc_id": pd.array(about["ids"], dtype="Int64"), "held_out": about["held"], "n_tokens": about["size"],
-            "n_known": known + (one.ends > 0), "train_tokens": one.total, "base_score": base, "score": score,
-        })
-
-    kind = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return answers.where("block >= 0").groupBy("block").applyInPandas(add_up, kind)
+    return first.unionAll(second)

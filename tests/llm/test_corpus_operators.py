@@ -217,6 +217,15 @@ def test_katz_scores_equal_brute_force_and_sum_to_one(spark):
         assert row.n_known == sum(w in single for w in seq[1:])
 
 
+def test_katz_backs_off_to_every_words_own_count(spark):
+    common = " ".join(f"c{i}" for i in range(70_000))
+    texts = [(i, common) for i in (1, 2, 3)] + [(4, "rare x"), (5, "rare y"), (6, "scarce x")]
+    held = [(10, "unmet rare x"), (20, "unmet scarce x")]
+    score = {r.doc_id: r.score for r in katz_scores(frame(spark, texts + held), "doc_id % 10 = 0").collect()}
+    # "rare" was counted twice as often as "scarce", and "x" makes up half as much of what follows it.
+    assert math.isclose(score[10], score[20], rel_tol=1e-9)
+
+
 def test_toxicity_finds_inflected_words_in_unseen_texts(spark):
     rng = random.Random(10)
 
