@@ -16,7 +16,7 @@ import xxhash
 from shoplens.llm import byte_bpe, token_counts
 from shoplens.llm.decontaminate import benchmark_hits, drop_contaminated
 from shoplens.llm.examples import Examples
-from shoplens.llm.katz import discounts, katz_scores
+from shoplens.llm.katz import discounts, fit_katz, katz_scores
 from shoplens.llm.line_dedup import drop_repeated_passages
 from shoplens.llm.neighbours import nearest
 from shoplens.llm.quality import fit_quality, score_quality
@@ -226,6 +226,18 @@ def test_katz_backs_off_to_every_words_own_count(spark):
     assert math.isclose(score[10], score[20], rel_tol=1e-9)
 
 
+def test_katz_counts_of_a_frequent_context_lie_in_several_tasks(spark):
+    texts = [(i, " ".join(f"the w{i * 1000 + j}" for j in range(1000))) for i in range(20)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would be put together
+    try:
+        counts = fit_katz(frame(spark, texts), 2).counts(2)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    the = xxhash.xxh64_intdigest(b"the") - (1 << 63)
+    files = counts.where(f"before_1 = {the}").selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert sum(r["count"] for r in files) == 20_000 and len(files) > 1 and max(r["count"] for r in files) < 15_000
+
+
 def test_toxicity_finds_inflected_words_in_unseen_texts(spark):
     rng = random.Random(10)
 
