@@ -3,14 +3,15 @@
 Toxic documents go, later copies of long passages are cut out, one document of
 each group of near duplicates stays, documents that hold benchmark passages go,
 and the rest is encoded. Every stage takes the documents that the one before it
-kept and, but for the last, returns rows of the same columns.
+kept and, but for the last, returns rows of the same columns. The last returns
+each document's id with its token ids and their byte offsets.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.llm import queries
+from shoplens.llm import byte_bpe, queries
 from shoplens.llm.decontaminate import drop_contaminated
 from shoplens.llm.line_dedup import drop_repeated_passages
 from shoplens.llm.simhash import drop_near_duplicates
@@ -35,7 +36,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return queries.encoded(spark, docs)
+    rows = byte_bpe.encode(docs.select("doc_id", "text"), queries.byte_vocabulary(spark))
+    return rows.select("doc_id", "tokens.ids", "tokens.offsets")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import sentencepiece
 import tiktoken
 import xxhash
 
+import corpus_pipeline
 from shoplens.llm import byte_bpe, token_counts
 from shoplens.llm.decontaminate import benchmark_hits, drop_contaminated
 from shoplens.llm.examples import Examples
@@ -56,6 +57,15 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark, vocabulary):
         assert bytes(row.decoded) == bytes(row.tokens.decoded) == (row.text or "").encode()
 
 
+def test_pipeline_keeps_token_ids_that_decode_to_the_texts(spark, vocabulary):
+    texts = {1: "One text, encoded.", 2: "\u4e2d\u6587 caf\u00e9", 3: "", 4: None}
+    rows = corpus_pipeline.encoded(spark, frame(spark, [*texts.items()]).coalesce(1), "").collect()
+    assert sorted(r.doc_id for r in rows) == [*texts]
+    for row in rows:
+        ids, offsets = np.array(row.ids, dtype=np.int64), np.array(row.offsets, dtype=np.int64)
+        assert byte_bpe.decode_ids(ids, offsets, vocabulary).decode() == (texts[row.doc_id] or "")
+
+
 def test_prefix_counts_equal_the_library_at_every_prefix():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         content = file.read()
