@@ -116,8 +116,9 @@ def byte_tokens(spark: SparkSession, root: str, folder: str | None = None) -> Da
 
 
 def language_model(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's log probability under a model of nine tenths of them."""
-    return katz_scores(table(spark, root, "documents"), "pmod(crc32(coalesce(CAST(doc_id AS STRING), '')), 10) = 0")
+    """Every document's log probability under a model of runs of three words, counted in nine tenths of them."""
+    held = "pmod(crc32(coalesce(CAST(doc_id AS STRING), '')), 10) = 0"
+    return katz_scores(table(spark, root, "documents"), held, order=3)
 
 
 def quality(spark: SparkSession, root: str) -> DataFrame:

@@ -248,6 +248,42 @@ def test_katz_counts_of_a_frequent_context_lie_in_several_tasks(spark):
     assert sum(r["count"] for r in files) == 20_000 and len(files) > 1 and max(r["count"] for r in files) < 15_000
 
 
+def test_katz_of_longer_runs_equals_brute_force(spark):
+    rng = random.Random(12)
+    own = WORDS[:12]
+    texts = [(i, " ".join(rng.choices(own, weights=range(1, 13), k=rng.randint(0, 40)))) for i in range(200)] + [(200, "never met")]
+    sequence = {i: ["<", "<", *t.split(), ">"] for i, t in texts}
+    counts = {k: defaultdict(Counter) for k in (1, 2, 3)}
+    for i, seq in sequence.items():
+        for at in range(2, len(seq)) if i % 10 else ():
+            for k in counts:
+                counts[k][tuple(seq[at - k + 1 : at])][seq[at]] += 1
+    total, ratio = sum(counts[1][()].values()), {}
+    for k in (2, 3):
+        of = Counter(n for c in counts[k].values() for n in c.values())
+        ratio[k] = dict(enumerate(discounts(np.array([of[r] for r in range(1, 7)], dtype=float)), 1))
+
+    def chance(context, word):
+        k = len(context) + 1
+        if k == 1:
+            return (counts[1][()][word] or 1) / (total + 1)
+        found = counts[k].get(context)
+        if not found:
+            return chance(context[1:], word)
+        size = sum(found.values()) + (min(found.values()) > 5)
+        if found[word]:
+            return found[word] * ratio[k].get(found[word], 1) / size
+        free = 1 - sum(n * ratio[k].get(n, 1) for n in found.values()) / size
+        return free / (1 - sum(chance(context[1:], w) for w, n in found.items() if n)) * chance(context[1:], word)
+
+    rows = katz_scores(frame(spark, texts), "doc_id % 10 = 0", order=3).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        seq = sequence[row.doc_id]
+        want = sum(math.log10(chance(tuple(seq[at - 2 : at]), seq[at])) for at in range(2, len(seq)))
+        assert math.isclose(row.score, want, rel_tol=1e-9)
+
+
 def test_toxicity_finds_inflected_words_in_unseen_texts(spark):
     rng = random.Random(10)
 
