@@ -16,6 +16,7 @@ from shoplens.llm.neighbours import nearest
 from shoplens.llm.quality import quality_model, score_quality
 from shoplens.llm.sharding import number_slots, rendezvous_shard
 from shoplens.llm.simhash import simhash_groups
+from shoplens.llm.suffix_dedup import without_repeats
 from shoplens.llm.text import fold
 from shoplens.llm.token_counts import with_token_counts
 from shoplens.llm.toxicity import THRESHOLD, score_toxicity, toxicity_model
@@ -128,3 +129,11 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
     return score_quality(docs.select("doc_id", "text"), model, score="score").select(
         "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", F.expr("int(score >= 0.7)").alias("predicted")
     )
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """What every document keeps when strings of 200 bytes that start at several places are removed everywhere."""
+    return without_repeats(table(spark, root, "documents").select("doc_id", "text")).selectExpr(
+        "row.doc_id", "CAST(octet_length(coalesce(text, '')) AS BIGINT) AS n_bytes", "kept.n_removed", "kept.n_spans",
+        "sha2(kept.bytes, 256) AS kept_sha256",
+    )
