@@ -28,14 +28,16 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.decontaminate import filter_of, passing
 from shoplens.llm.skew import join_counted
 from shoplens.llm.text import text_key, utf8
-from shoplens.session import ensure_checkpoint_dir
+from shoplens.session import work_dir
 
-SPLIT = 5  # parts that a block is split into
+SPLIT = 7  # parts that a block is split into
 GRAM = 8  # bytes whose hash makes a place a sample
 PIECE = 1 << 20  # starts looked at together
 BLOCK = pa.struct([("at", pa.int32()), ("name", pa.int64()), ("whole", pa.int64())])
@@ -45,7 +47,7 @@ PLACE = ("doc_id", "text_key", "at")
 def block_sizes(length: int) -> list[int]:
     """Starts in a block, from the first blocks to single strings."""
     sizes = [1]
-    while sizes[0] * SPLIT <= length * 2 // 3:
+    while sizes[0] * SPLIT <= length // 3:
         sizes.insert(0, sizes[0] * SPLIT)
     return sizes
 
@@ -104,12 +106,36 @@ def blocks(text: bytes, length: int, size: int) -> np.ndarray:
     return every[np.unique(every[:, 0], return_index=True)[1]]
 
 
-def sampled_blocks(docs: DataFrame, length: int, size: int) -> DataFrame:
-    """(doc_id, text_key, at, name, whole) of the blocks of all texts."""
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again."""
+    path = work_dir(rows.sparkSession, "suffixes")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def filter_for(keys: DataFrame, key: str) -> Broadcast:
+    """A bit map of fixed size that all values of ``key`` pass, and some others."""
+    return keys.sparkSession.sparkContext.broadcast(filter_of(keys.select(F.col(key).alias("word"))))
+
+
+def block_names(docs: DataFrame, length: int, size: int) -> DataFrame:
+    """(name): the names of all blocks of all texts."""
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            found = [blocks(text, length, size)[:, 1] for text in utf8(column)]
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), type=pa.int32()), pa.array(np.concatenate(found)))
+
+    return docs.select(F.explode(F.arrow_udf(run, "array<bigint>")("text")).alias("name"))
+
+
+def sampled_blocks(docs: DataFrame, length: int, size: int, names: Broadcast) -> DataFrame:
+    """(doc_id, text_key, at, name, whole) of the blocks of all texts whose names pass the filter."""
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             found = [blocks(text, length, size) for text in utf8(column)]
+            found = [b[passing(names.value, b[:, 1])] for b in found]
             offsets = pa.array(np.cumsum([0, *map(len, found)]), type=pa.int32())
             values = np.concatenate(found)
             fields = [pa.array(values[:, i], type=pa.int64()).cast(field.type) for i, field in enumerate(BLOCK)]
@@ -125,9 +151,9 @@ def compared(blocks_: DataFrame) -> DataFrame:
     Of equal blocks one stays open, for those that share the name with it.
     """
     pick = f"xxhash64({', '.join(PLACE)})"
-    equal = blocks_.groupBy("name", "whole").agg(F.count("*").alias("n"), F.expr(f"min({pick}) AS pick")).checkpoint()
-    names = equal.groupBy("name").agg(F.count("*").alias("kinds"), F.sum("n").alias("found")).where("found > 1").checkpoint()
-    facts = join_counted(equal, names, ["name"], "kinds").drop("found").where("n > 1 OR kinds > 1").checkpoint()
+    equal = stored(blocks_.groupBy("name", "whole").agg(F.count("*").alias("n"), F.expr(f"min({pick}) AS pick")))
+    names = stored(equal.groupBy("name").agg(F.count("*").alias("kinds"), F.sum("n").alias("found")).where("found > 1"))
+    facts = stored(join_counted(equal, names, ["name"], "kinds").drop("found").where("n > 1 OR kinds > 1"))
     marked = join_counted(blocks_, facts, ["name", "whole"], "n")
     return marked.withColumns({"same": F.expr("n > 1"), "open": F.expr(f"kinds > 1 AND {pick} = pick")}).drop("n", "kinds", "pick")
 
@@ -145,11 +171,20 @@ def _around(texts: pa.Array, places: pa.Array, length: int, size: int) -> pa.Arr
     return pa.array(sides, type=pa.list_(kind))
 
 
-def with_places(docs: DataFrame, places: DataFrame, fields: str, how: str) -> DataFrame:
-    """``docs`` (row, text) with ``places``: all places of their own as an array of structs of ``fields``."""
+def with_places(docs: DataFrame, places: DataFrame, fields: str, others: bool) -> DataFrame:
+    """``docs`` (with text_key) and ``places``: each row's own places as an array of structs of ``fields``.
+
+    Texts without any place are left where they are, as far as a filter can tell; with ``others``, they are kept.
+    """
     mine = places.groupBy("doc_id", "text_key").agg(F.expr(f"collect_list(struct({fields})) AS places"))
-    mine = mine.withColumnsRenamed({"doc_id": "own_id", "text_key": "own_key"})
-    return docs.join(mine, F.expr("text_key = own_key AND doc_id <=> own_id"), how).drop("own_id", "own_key")
+    mine = stored(mine.withColumnsRenamed({"doc_id": "own_id", "text_key": "own_key"}))
+    keys = filter_for(mine, "own_key")
+    concerned = F.arrow_udf(lambda column: pa.array(passing(keys.value, column.to_numpy())), "boolean")("text_key")
+    on = F.expr("text_key = own_key AND doc_id <=> own_id")
+    found = docs.where(concerned).join(mine, on, "left" if others else "inner").drop("own_id", "own_key")
+    if others:
+        found = found.unionByName(docs.where(~concerned).withColumn("places", F.lit(None).cast(mine.schema["places"].dataType)))
+    return found
 
 
 def split(tuples: DataFrame, size: int) -> DataFrame:
@@ -166,7 +201,7 @@ def split(tuples: DataFrame, size: int) -> DataFrame:
             f"substring(left, greatest(rest - {part - 1}, 0) + 1, least(rest, {part - 1})) AS left",
             f"substring(right, i * {part} + 1, {part - 1}) AS right",
         )
-        .withColumn("whole", F.expr("md5(concat(unhex(hex(octet_length(left))), left, right))"))
+        .withColumn("whole", F.expr("xxhash64(left, right)"))
     )
 
 
@@ -175,19 +210,19 @@ def repeated_starts(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A run may reach beyond the places where a string fits into the text.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     size, *smaller = block_sizes(length)
-    found = compared(sampled_blocks(docs, length, size).checkpoint()).checkpoint()
+    names = stored(block_names(docs, length, size).groupBy("name").count().where("count > 1").select("name"))
+    found = stored(compared(stored(sampled_blocks(docs, length, size, filter_for(names, "name")))))
     repeated = [found.where("same").selectExpr(*PLACE, f"{size} AS size")]
     texts = docs.select("doc_id", "text", text_key().alias("text_key"))
     sides = F.arrow_udf(
         lambda texts, places: _around(texts, places, length, size),
         "array<struct<at:int, name:bigint, left:binary, right:binary>>",
     )
-    tuples = with_places(texts, found.where("open"), "at, name", "inner").select("doc_id", "text_key", sides("text", "places").alias("t"))
+    tuples = with_places(texts, found.where("open"), "at, name", others=False).select("doc_id", "text_key", sides("text", "places").alias("t"))
     tuples = tuples.selectExpr("doc_id", "text_key", "inline(t)").withColumn("name", F.expr("unhex(lpad(hex(name), 16, '0'))"))
     for part in smaller:
-        found = compared(split(tuples, part * SPLIT).checkpoint()).checkpoint()
+        found = stored(compared(stored(split(tuples, part * SPLIT))))
         repeated.append(found.where("same").selectExpr(*PLACE, f"{part} AS size"))
         tuples = found.where("open")
     runs = repeated[0]
@@ -223,5 +258,5 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     rows = docs.select("doc_id", "text", text_key().alias("text_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"))
     cut = F.arrow_udf(lambda texts, places: _kept(texts, places, length), "struct<bytes:binary, n_removed:bigint, n_spans:bigint>")
-    found = with_places(rows, repeated_starts(docs, length), "at, size", "left")
+    found = with_places(rows, repeated_starts(docs, length), "at, size", others=True)
     return found.select("row", "text", cut("text", "places").alias("kept"))
