@@ -23,13 +23,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.sharding import number_slots
-from shoplens.session import work_dir
+from shoplens.session import ensure_checkpoint_dir, work_dir
 
 ADDED = ("subroot", "root", "proof")
+STEP = 6  # levels whose joins share a plan
 
 
 def leaf_digest(values: Sequence[str]) -> Column:
@@ -38,34 +38,45 @@ def leaf_digest(values: Sequence[str]) -> Column:
     return F.expr(f"sha2(concat({', '.join(f'''coalesce(concat(octet_length({t}), ':', {t}), '-')''' for t in texts)}), 256)")
 
 
+def _text(digest: str) -> str:
+    return f"lower(hex({digest}))"
+
+
 def folded(leaf: str, proof: str = "proof") -> Column:
     """The root that a leaf leads to by its proof; equal to the table's root if the row is the one that was hashed."""
-    return F.expr(f"aggregate({proof}, {leaf}, (node, level) -> sha2(concat(level.before, node, level.after), 256))")
+    step = f"sha2(concat({_text('level.before')}, node, {_text('level.after')}), 256)"
+    return F.expr(f"aggregate({proof}, {leaf}, (node, level) -> {step})")
 
 
 def siblings_of(proof: str = "proof") -> Column:
     """All digests of a proof, from the leaf's siblings to the root's children, as one text."""
-    return F.expr(f"array_join(transform({proof}, level -> concat(level.before, level.after)), '')")
+    return F.expr(f"array_join(transform({proof}, level -> {_text('concat(level.before, level.after)')}), '')")
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
     """Adds ``before`` and ``after``: the digests of a node's siblings on its left and on its right, in order."""
-    found, pairs = nodes, []
+    found = nodes
     for i in range(1, fanout):
         place = "at ^ 1" if fanout == 2 else f"at - at % {fanout} + (at + {i}) % {fanout}"
         other = nodes.selectExpr("part AS part_", "at AS at_", f"digest AS digest_{i}")
         found = found.join(other, F.expr(f"part = part_ AND {place} = at_"), "left").drop("part_", "at_")
-        pairs.append(f"struct((at + {i}) % {fanout} AS slot, digest_{i} AS digest)")
-    siblings = f"array_sort(filter(array({', '.join(pairs)}), s -> s.digest IS NOT NULL))"
-    sides = {k: f"filter({siblings}, s -> s.slot {op} at % {fanout})" for k, op in (("before", "<"), ("after", ">"))}
-    return found.selectExpr("part", "at", "digest", *(f"array_join({s}.digest, '') AS {k}" for k, s in sides.items()))
+    # The sibling in each slot, and nothing for the node itself and for slots that are not taken.
+    slots = [
+        f"coalesce({', '.join(f'if((at + {i}) % {fanout} = {slot}, digest_{i}, NULL)' for i in range(1, fanout))}, X'')"
+        for slot in range(fanout)
+    ]
+    sides = (
+        f"concat({', '.join(f'if({slot} {side} at % {fanout}, {digest}, X{chr(39) * 2})' for slot, digest in enumerate(slots))}) AS {name}"
+        for name, side in (("before", "<"), ("after", ">"))
+    )
+    return found.selectExpr(*nodes.columns, *sides)
 
 
 def _tree(leaves: DataFrame, fanout: int) -> DataFrame:
-    """(part, at, top, path): every part's root, and the siblings on each leaf's way to it.
+    """``leaves`` with ``top``, the root of their part, and ``path``, the siblings on the way there.
 
-    ``leaves`` has part, at (0, 1, 2, ... within a part) and digest. A node in
-    place 0 that has no sibling is its part's root.
+    ``leaves`` has part, at (0, 1, 2, ... within a part), digest and any other
+    columns. A node in place 0 that has no sibling is its part's root.
     """
     spark, folder = leaves.sparkSession, work_dir(leaves.sparkSession, "merkle")
     last, levels, nodes = leaves.agg(F.max("at")).first()[0] or 0, [], leaves
@@ -75,29 +86,42 @@ def _tree(leaves: DataFrame, fanout: int) -> DataFrame:
         levels.append(spark.read.parquet(path))
         if last == 0:
             break
-        nodes = levels[-1].where(f"at % {fanout} = 0 AND (at > 0 OR after != '')").selectExpr(
-            "part", f"at DIV {fanout} AS at", "sha2(concat(digest, after), 256) AS digest"
+        nodes = levels[-1].where(f"at % {fanout} = 0 AND (at > 0 OR after != X'')").selectExpr(
+            "part", f"at DIV {fanout} AS at", f"unhex(sha2(concat({_text('digest')}, {_text('after')}), 256)) AS digest"
         )
         last //= fanout
     known = None
-    for level in reversed(levels):
-        roots = level.where("at = 0 AND after = ''").selectExpr(
-            "part", "at", "digest AS top", "CAST(array() AS ARRAY<STRUCT<before: STRING, after: STRING>>) AS path"
+    for number, level in reversed([*enumerate(levels)]):
+        own = [c for c in level.columns if c not in ("before", "after")]
+        found = level.where("at = 0 AND after = X''").selectExpr(
+            *own, "digest AS top", "CAST(array() AS ARRAY<STRUCT<before: BINARY, after: BINARY>>) AS path"
         )
         if known is not None:
             above = known.selectExpr("part", "at AS above", "top", "path AS rest")
-            below = level.where("at > 0 OR after != ''").withColumn("above", F.expr(f"at DIV {fanout}"))
-            roots = roots.unionAll(below.join(above, ["part", "above"]).selectExpr(
-                "part", "at", "top", "concat(array(struct(before, after)), rest) AS path"
+            below = level.where("at > 0 OR after != X''").withColumn("above", F.expr(f"at DIV {fanout}"))
+            found = found.unionAll(below.join(above, ["part", "above"]).selectExpr(
+                *own, "top", "concat(array(struct(before, after)), rest) AS path"
             ))
-        known = roots
+        if number and number % STEP == 0:  # keeps the plan short, however many levels there are
+            found.write.parquet(f"{folder}/paths_{number}")
+            found = spark.read.parquet(f"{folder}/paths_{number}")
+        known = found
     return known
 
 
 def _places(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` with ``at``, their place from 0 within ``part`` in the order of the SQL expressions ``order``."""
-    keys = [F.expr(k) for k in ("part", *order)]
-    return number_slots(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), "part", "at")
+    """``rows`` with ``at``, their place from 0 within ``part`` in the order of the columns ``order``.
+
+    Rows are sorted into ranges; a part's rows are consecutive within a range, so it is enough to know how many
+    of them earlier ranges hold.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    ordered = rows.repartitionByRange("part", *order).sortWithinPartitions("part", *order)
+    placed = ordered.selectExpr("*", "spark_partition_id() AS range", "monotonically_increasing_id() AS place").checkpoint()
+    pieces = placed.groupBy("part", "range").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("part").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = pieces.select("part", "range", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return placed.join(begins, ["part", "range"]).withColumn("at", F.expr("place + shift")).drop("range", "place", "shift")
 
 
 def with_manifest(rows: DataFrame, leaf: str, group: str, key: str, fanout: int = 2) -> DataFrame:
@@ -107,13 +131,14 @@ def with_manifest(rows: DataFrame, leaf: str, group: str, key: str, fanout: int
     digests ``before`` and ``after`` the row's own node under their parent.
     """
     part = f"coalesce(concat('=', CAST(`{group}` AS STRING)), '') AS part"
-    kept = [c for c in rows.columns if c not in ADDED]
-    packed = rows.selectExpr(part, f"`{key}` AS key", f"`{leaf}` AS digest", f"struct({', '.join(f'`{c}`' for c in kept)}) AS row")
-    leaves = _places(packed, ["key", "digest"])
-    groups = _tree(leaves.select("part", "at", "digest"), fanout)
-    tops = groups.where("at = 0").selectExpr("'' AS part", "part AS member", "top AS digest")
-    tops = _places(tops, ["member"])
-    table = _tree(tops.select("part", "at", "digest"), fanout).selectExpr("at", "top AS root", "path AS rest")
-    table = tops.join(table, "at").selectExpr("member AS part", "root", "rest")
-    found = leaves.join(groups, ["part", "at"]).join(table, "part")
-    return found.select("row.*", F.expr("top AS subroot"), "root", F.expr("concat(path, rest) AS proof"))
+    kept = [c for c in rows.columns if c not in (*ADDED, leaf)]
+    packed = rows.selectExpr(
+        part, f"`{key}` AS key", f"unhex(`{leaf}`) AS digest", f"struct({', '.join(f'`{c}`' for c in kept)}) AS row"
+    )
+    leaves = _tree(_places(packed, ["key", "digest"]).drop("key"), fanout)
+    tops = leaves.where("at = 0").selectExpr("'' AS part", "part AS member", "top AS digest")
+    table = _tree(_places(tops, ["member"]), fanout).selectExpr("member AS part", "top AS root", "path AS rest")
+    return leaves.join(table, "part").select(
+        "row.*", F.expr(_text("digest")).alias(leaf), F.expr(_text("top")).alias("subroot"),
+        F.expr(_text("root")).alias("root"), F.expr("concat(path, rest)").alias("proof"),
+    )
