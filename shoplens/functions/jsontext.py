@@ -32,22 +32,38 @@ def json_fields(text: str, names: Sequence[str]) -> str:
 
 
 def stamp_json(text: str, key: str, value: str) -> str:
-    """The JSON object with ``key`` set to a number, every other key and value kept.
+    """The JSON object with ``key`` set to a number and all other text left as it was written.
 
-    Values are carried as variants, so nested objects, arrays and number
-    types survive the rewrite. An object with a repeated key cannot become a
-    map; it gets the key appended instead, which JSON readers resolve to the
-    last copy.
+    Only the value of the top-level key is replaced, wherever it stands; the
+    key is added at the end where the object has none. Numbers of any length
+    thus keep their digits. Bodies without nested values need one pattern; for
+    others the text is walked piece by piece, counting brackets. A key spelled
+    with escapes is left, and readers take the added one, which comes last.
     """
-    keys = f"json_object_keys({text})"
-    stamped = (
-        f"to_json(map_concat("
-        f"map_filter(from_json({text}, 'map<string,variant>'), (k, v) -> k != '{key}'), "
-        f"map('{key}', parse_json(CAST({value} AS STRING)))))"
+    number = f"CAST({value} AS STRING)"
+    quoted = r'"(?:[^"\\]|\\.)*+"'
+    member = rf'"{key}"\s*:\s*'
+    pattern = rf'(?s)((?<!\\){member})(?:{quoted}|[^",}}\s]++)'
+    flat = f"regexp_replace({text}, r'{pattern}', concat('$1', {number}))"
+
+    pattern = rf'(?s){quoted}(?:\s*:\s*)?|[{{}}\[\]]|[^"{{}}\[\]]++'
+    pieces = f"regexp_extract_all({text}, r'{pattern}', 0)"
+    here = f"(s.depth = 1 AND p RLIKE r'^{member}$')"
+    depth = "(s.depth + CASE WHEN p IN ('{', '[') THEN 1 WHEN p IN ('}', ']') THEN -1 ELSE 0 END)"
+    # After the key its old value is left out: a text, a bracket with all it holds, or whatever stands before the comma.
+    end = r"""if(s.depth = 1 AND NOT p RLIKE r'^["{\[]', regexp_replace(p, r'^[^,]*', ''), '')"""
+    step = (
+        f"named_struct('depth', {depth}, 'old', if(s.old, {depth} > 1, {here}), 'found', s.found OR {here}, "
+        f"'out', concat(s.out, CASE WHEN s.old THEN {end} WHEN {here} THEN concat(p, {number}) ELSE p END))"
     )
-    appended = f"concat(regexp_replace({text}, r'\\}}\\s*$', ''), ',\"{key}\":', CAST({value} AS STRING), '}}')"
+    start = "named_struct('depth', 0, 'old', false, 'found', false, 'out', '')"
+    nested = f"aggregate({pieces}, {start}, (s, p) -> {step}, s -> if(s.found, s.out, NULL))"
+
+    comma = rf"if({text} RLIKE r'^\s*\{{\s*\}}\s*$', '', ',')"
+    added = rf"""concat(regexp_replace({text}, r'\s*\}}\s*$', ''), {comma}, '"{key}":', {number}, '}}')"""
     return (
-        f"CASE WHEN {keys} IS NULL THEN CAST(NULL AS STRING) "
-        f"WHEN size({keys}) = size(array_distinct({keys})) THEN {stamped} "
-        f"ELSE {appended} END"
+        f"CASE WHEN json_object_keys({text}) IS NULL THEN CAST(NULL AS STRING) "
+        rf"WHEN NOT {text} RLIKE r'(?<!\\){member}' THEN {added} "
+        rf"WHEN {text} RLIKE r'^\s*\{{[^{{\[]*$' THEN {flat} "
+        f"ELSE coalesce({nested}, {added}) END"
     )

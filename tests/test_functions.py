@@ -108,6 +108,24 @@ def test_stamp_adds_tm_when_absent_and_handles_repeated_keys(spark):
     assert got[2] is None
 
 
+def test_stamp_leaves_all_other_text_as_written(spark):
+    # Made-up bodies: (before, after) with tm set to 9.
+    cases = [
+        ('{"n":12345678901234567890123456789012345678901234,"tm":5}', '{"n":12345678901234567890123456789012345678901234,"tm":9}'),
+        ('{ "tm" : 1.79e400 , "x":1.79e400}', '{ "tm" : 9 , "x":1.79e400}'),
+        ('{"tm":"a,\\"b}","x":1.10}', '{"tm":9,"x":1.10}'),
+        ('{"tm":{"tm":[1,{"a":"]"}]},"x":{"tm":2}}', '{"tm":9,"x":{"tm":2}}'),
+        ('{"x":[{"tm":2}],"tm":null}', '{"x":[{"tm":2}],"tm":9}'),
+        ('{"x":[{"tm":2}],"tm": 7 ,"y":[]}', '{"x":[{"tm":2}],"tm": 9,"y":[]}'),
+        ('{"x":[{"tm":2}]} ', '{"x":[{"tm":2}],"tm":9}'),
+        ('{"a\\"tm":3,"s":"tm"}', '{"a\\"tm":3,"s":"tm","tm":9}'),
+        ("{ }", '{"tm":9}'),
+        ('{"long":"' + "x\\n" * 20000 + '","tm":1}', '{"long":"' + "x\\n" * 20000 + '","tm":9}'),
+    ]
+    got = one(spark, stamp_json("b", "tm", "t"), [(before, 9) for before, _ in cases], "b string, t bigint")
+    assert got == [after for _, after in cases]
+
+
 def test_tokens_split_han_characters_and_word_runs(spark):
     got = one(spark, tokenize("s"), [("Osmio 背包Neo 2-Pack",), ("",), (None,)], "s string")
     assert got == [["osmio", "背", "包", "neo", "2", "pack"], [], []]

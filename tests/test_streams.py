@@ -51,8 +51,10 @@ def run(query) -> None:
     assert query.exception() is None
 
 
-def two_runs(spark, table: str, scratch: str, reader, start, folder: str = "sf0.01"):
+def two_runs(spark, table: str, scratch: str, reader, start, folder: str = "sf0.01", latest_first: bool = False):
     staged = land(os.path.join(tables_root(), folder, f"{table}.parquet"), scratch, 6)
+    if latest_first:
+        staged.reverse()
     inbox = os.path.join(scratch, "inbox")
     release(staged[:3], inbox)
     run(start(reader(spark, inbox, 1)))
@@ -72,9 +74,11 @@ def test_daily_active_stream_emits_each_key_once(spark, scratch):
     assert Counter(got) == Counter(want)
 
 
-def test_log_ingest_stream_equals_batch(spark, scratch):
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_log_ingest_stream_equals_batch(spark, scratch, latest_first):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    two_runs(spark, "app_logs", scratch, stream_app_logs, lambda src: streaming.start_log_ingest(src, out, ck, DRAIN))
+    two_runs(spark, "app_logs", scratch, stream_app_logs,
+             lambda src: streaming.start_log_ingest(src, out, ck, DRAIN), latest_first=latest_first)
     got = spark_rows(spark.read.parquet(os.path.join(out, "topics")).select("recv_id", "topic", "value", "log_date"))
     want = spark_rows(logs.log_ingest(spark, os.path.join(tables_root(), "sf0.01")))
     assert Counter(got) == Counter(want)
