@@ -34,16 +34,18 @@ def gap_micros(line_ts: str, order_ts: str) -> str:
     return f"(unix_micros({line_ts}) - unix_micros({order_ts}))"
 
 
-def join_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
+def join_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = JOIN_BOUND_SECONDS, more: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of lines to orders on id, with commit times at most the bound apart.
 
     ``orders`` needs ``id`` and ``exec_ts``; ``lines`` needs ``id``,
     ``order_id``, ``arrival_ts``, ``sku_id``, ``sku_name`` and
-    ``order_price``, which come out prefixed with ``l_``.
+    ``order_price``, which come out prefixed with ``l_``, like any ``more``
+    columns of theirs.
     """
     l = lines.selectExpr(
         "id AS l_id", "order_id AS l_order_id", "arrival_ts AS l_arrival_ts",
         "sku_id AS l_sku_id", "sku_name AS l_sku_name", "order_price AS l_order_price",
+        *[f"{c} AS l_{c}" for c in more],
     )
     # Written as a range on the raw timestamps so a streaming join can derive
     # from it how long each side's rows must be kept.

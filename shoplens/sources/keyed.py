@@ -86,6 +86,10 @@ class KeyedTable:
         stored = self._stored()
         return self._winners(stored.where(where) if where else stored)
 
+    def versions(self) -> DataFrame:
+        """All stored rows, replaced ones included."""
+        return self._stored().select(*self.schema.fieldNames())
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         payload = F.struct(*[F.col(c) for c in self.schema.fieldNames()])
         order = F.struct(*([_UPSERT] if self.rule == "incoming" else []), *(self.order_by or [_UPSERT]))

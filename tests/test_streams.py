@@ -17,7 +17,8 @@ import pytest
 
 from compare import spark_rows
 from tables import tables_root
-from shoplens import streaming
+from shoplens import schemas, streaming
+from shoplens.operators import ingest, orders, sales
 from shoplens.plans import changes, logs
 from shoplens.sources import stream_app_logs, stream_db_changes
 
@@ -140,3 +141,28 @@ def test_alert_stream_resumes_and_equals_batch(spark, scratch):
     got = spark_rows(streaming.read_alerts(spark, index))
     want = spark_rows(alert_plans.coupon_alerts(spark, os.path.join(tables_root(), "sf0.01")))
     assert Counter(got) == Counter(want)
+
+
+def test_sale_stream_withdraws_pairs_of_replaced_rows(spark, scratch):
+    """An order or line inserted again hours later leaves its old pairs behind, as in the batch query."""
+    at = "TIMESTAMP '2026-03-05 10:00:00'"
+    # Made-up inserts: (id, order id or null, hours later, file); order 1 and line 22 are inserted again.
+    entries = [("1", None, 0, 0), ("2", None, 0, 0), ("11", "1", 0, 0), ("21", "2", 0, 0), ("22", "2", 0, 0),
+               ("1", None, 5, 1), ("22", "2", 5, 1), ("12", "1", 5, 1)]
+    inbox = os.path.join(scratch, "inbox")
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    spark.createDataFrame([(i, *e) for i, e in enumerate(entries)], "n long, id string, oid string, h int, file int").selectExpr(
+        "n AS change_id", "'mall' AS database_name", "if(oid IS NULL, 'order_info', 'order_detail') AS table_name",
+        "'ROWDATA' AS entry_type", "'INSERT' AS event_type", f"{at} + make_interval(0, 0, 0, 0, h) AS exec_ts",
+        "array(to_json(struct(id, oid AS order_id, '2026-03-05 18:00:00' AS create_time, '5.00' AS total_amount))) AS after_images",
+        "CAST(NULL AS ARRAY<STRING>) AS before_images", "file",
+    ).write.partitionBy("file").parquet(os.path.join(scratch, "staged"))
+    for file in (0, 1):
+        land_changes = spark.read.schema(schemas.DB_CHANGES).parquet(os.path.join(scratch, "staged", f"file={file}"))
+        land_changes.coalesce(1).write.mode("append").parquet(inbox)
+        run(streaming.start_sale_details(stream_db_changes(spark, inbox, 1), out, ck, DRAIN))
+    got = spark_rows(streaming.read_sale_index(spark, out))
+    messages = ingest.change_messages(spark.read.schema(schemas.DB_CHANGES).parquet(inbox), dedup=False)
+    want = sales.sale_details(orders.order_facts(messages, keep_version=True), sales.order_lines(messages), sales.latest_users(messages))
+    assert Counter(got) == Counter(spark_rows(want))
+    assert sorted(row[0] for row in got) == ["12", "21"]
