@@ -65,8 +65,11 @@ def message_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable
 
 
 def hourly_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
-    """Decoded orders or order lines by commit hour (column ``hour``, hours since 1970); the newest insert wins."""
-    return KeyedTable(spark, path, rows.schema, ["id", "hour"], "hour", ["exec_ts", "change_id", "row_index"], rule="max")
+    """Decoded orders or order lines by commit ``hour`` (since 1970) in folders by commit ``day``; the newest insert wins.
+
+    A batch adds files of its own few hours to a day's folder, so a read of some hours skips all other files.
+    """
+    return KeyedTable(spark, path, rows.schema, ["id", "hour"], "day", ["exec_ts", "change_id", "row_index"], rule="max")
 
 
 def first_seen_table(spark: SparkSession, path: str) -> KeyedTable:
