@@ -14,6 +14,7 @@ Null and empty texts have no tokens. Special strings in a text are plain text.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -102,6 +103,12 @@ class PieceModel:
         return count
 
 
+@lru_cache(maxsize=1)
+def piece_model(content: bytes) -> PieceModel:
+    """The model of a file, kept with all chunks it has met for the next tasks of the same worker."""
+    return PieceModel(content)
+
+
 def chunks(text: str) -> list[str]:
     """Spaces followed by a word each, in the model's spelling, which puts one space before the text."""
     if not text:
@@ -148,7 +155,7 @@ def with_token_counts(docs: DataFrame, model: Broadcast, limit: int, text: str =
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PieceModel(model.value)
+        pieces = piece_model(model.value)
         for column in batches:
             found = np.array([count_and_fit(t.as_py() or "", limit, pieces) for t in column], dtype=np.int64)
             yield pa.StructArray.from_arrays(list(map(pa.array, found.reshape(-1, 2).T)), names=["n_tokens", "fit_chars"])
@@ -162,7 +169,7 @@ def prefix_table(docs: DataFrame, model: Broadcast, text: str = "text", into: st
     """``docs`` with an array of the token counts at every prefix; entry i + 1 (from 1) is for i characters."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = PieceModel(model.value)
+        pieces = piece_model(model.value)
         for column in batches:
             yield pa.array([prefix_counts(t.as_py() or "", pieces) for t in column], type=pa.list_(pa.int64()))
 
