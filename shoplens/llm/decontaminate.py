@@ -24,7 +24,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import alnum_words, text_key, utf8
+from shoplens.llm.text import alnum_words, matched_rows, text_key, utf8
 from shoplens.session import ensure_checkpoint_dir
 
 SLOTS = 1 << 22  # entries of the word filter; more words only let more false candidates through
@@ -166,6 +166,4 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = 10) -> DataF
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """``docs`` without the documents that hold any window of a benchmark item."""
-    hits = benchmark_hits(docs, items, window).where("n_hit > 0").selectExpr("doc_id AS _id", "text_key AS _key")
-    rows = docs.withColumn("_text_key", text_key())
-    return rows.join(hits, F.expr("doc_id <=> _id AND _text_key = _key"), "left_anti").drop("_text_key")
+    return matched_rows(docs, benchmark_hits(docs, items, window).where("n_hit > 0"), "left_anti")

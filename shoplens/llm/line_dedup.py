@@ -7,7 +7,8 @@ fingerprint, so equal runs always choose the same one. Only runs whose
 fingerprint was chosen at two or more places go on; they are matched whole, the
 earliest place keeps its copy, and at all later places the run's lines are
 deleted. What is deleted is thus exactly the union of all later copies of
-passages, however long.
+passages, however long, but for lines of the copy's own first place: where a
+text repeats itself without a break, the first of the overlapping copies stays.
 
 Order is by doc_id (nulls first), then text hash, then line. Lines compare by
 their text without surrounding white space. Null and empty texts stay as they
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import text_key, utf8
+from shoplens.llm.text import free_names, text_key, utf8
 from shoplens.session import ensure_checkpoint_dir
 
 RUN = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("mark", pa.int64()), ("run", pa.int64())])
@@ -83,7 +84,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     marks = runs.groupBy("mark").agg(F.expr(f"min({place}) AS low"), F.expr(f"max({place}) AS high")).where("low < high")
     shared = runs.join(marks.select("mark"), "mark", "left_semi")
     first = shared.groupBy("run").agg(F.expr(f"min({place}) AS low"), F.expr(f"max({place}) AS high")).where("low < high")
-    return shared.join(first, "run").where(f"{place} > low").select("doc_id", "text_key", "start", "stop")
+    # A copy that begins inside the first one, as in a text that repeats itself, loses only what lies behind that.
+    own = "doc_id <=> low.doc_id AND text_key = low.text_key"
+    return shared.join(first, "run").where(f"{place} > low").selectExpr(
+        "doc_id", "text_key", f"if({own}, greatest(start, low.start + stop - start), start) AS start", "stop"
+    )
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -91,12 +96,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     All rows and columns stay; where a column ``n_chars`` holds the text's length, it is brought up to date.
     """
-    cuts = repeated_passages(docs, min_words).selectExpr("doc_id AS _id", "text_key AS _key", "start", "stop")
-    cuts = cuts.distinct().groupBy("_id", "_key").agg(F.expr("collect_list(struct(start, stop)) AS _cuts"))
-    found = docs.withColumn("_text_key", text_key()).join(cuts, F.expr("doc_id <=> _id AND _text_key = _key"), "left")
-    shorter = F.arrow_udf(_without, "string")(F.expr("if(_cuts IS NULL, NULL, text)"), F.col("_cuts"))
-    found = found.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(shorter))
+    own, key, other, runs = free_names(docs, "own_key", "cut_key", "cut_id", "cuts")
+    cuts = repeated_passages(docs, min_words).selectExpr(f"doc_id AS {other}", f"text_key AS {key}", "start", "stop")
+    cuts = cuts.distinct().groupBy(other, key).agg(F.expr("collect_list(struct(start, stop))").alias(runs))
+    found = docs.withColumn(own, text_key()).join(cuts, F.expr(f"doc_id <=> {other} AND {own} = {key}"), "left")
+    shorter = F.arrow_udf(_without, "string")(F.expr(f"if({runs} IS NULL, NULL, text)"), F.col(runs))
+    found = found.withColumn("text", F.when(F.col(runs).isNull(), F.col("text")).otherwise(shorter))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        found = found.withColumn("n_chars", F.expr("if(_cuts IS NULL, n_chars, length(text))").cast(kind))
+        found = found.withColumn("n_chars", F.expr(f"if({runs} IS NULL, n_chars, length(text))").cast(kind))
     return found.select(*[f"`{c}`" for c in docs.columns])

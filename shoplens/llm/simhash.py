@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.text import spaced_words, text_key, utf8
+from shoplens.llm.text import free_names, matched_rows, spaced_words, text_key, utf8
 from shoplens.operators.components import connected_components
 from shoplens.session import ensure_checkpoint_dir
 
@@ -178,7 +178,7 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) ->
     """
     groups = simhash_groups(docs, shingle, radius)
     first = F.expr("min(struct(doc_id IS NULL AS missing, doc_id, text_key))").alias("first")
-    kept = groups.groupBy("group").agg(first).selectExpr("first.doc_id AS _id", "first.text_key AS _key")
-    rows = docs.withColumn("_text_key", text_key())
-    kept_rows = rows.join(kept, F.expr("doc_id <=> _id AND _text_key = _key"), "left_semi")
-    return kept_rows.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = groups.groupBy("group").agg(first).select("first.doc_id", "first.text_key")
+    (own,) = free_names(docs, "own_key")
+    rows = matched_rows(docs, kept, "left_semi").withColumn(own, text_key())
+    return rows.dropDuplicates(["doc_id", own]).drop(own)

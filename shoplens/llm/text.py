@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Maps ASCII capitals to small letters and every other ASCII byte that is no letter or digit to a space.
@@ -39,3 +39,22 @@ def fold(key: str, folds: int) -> Column:
 def text_key(text: str = "text") -> Column:
     """A 64-bit hash of a text that, beside the document id, names a row without carrying its text."""
     return F.expr(f"xxhash64(coalesce(`{text}`, ''))")
+
+
+def free_names(rows: DataFrame, *names: str) -> list[str]:
+    """The names, each lengthened until no column of ``rows`` has it, for columns added for a while."""
+    taken = {c.lower() for c in rows.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
+def matched_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` semi- or anti-joined (``how``) with ``rows`` by doc_id and text_key; all columns stay as they are."""
+    own, other_id, other_key = free_names(docs, "own_key", "other_id", "other_key")
+    others = rows.selectExpr(f"doc_id AS {other_id}", f"text_key AS {other_key}")
+    same = F.expr(f"doc_id <=> {other_id} AND {own} = {other_key}")
+    return docs.withColumn(own, text_key()).join(others, same, how).drop(own)

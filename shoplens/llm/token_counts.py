@@ -24,6 +24,8 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.text import free_names
+
 GAP = "▁"  # how the model writes a space
 CACHED = 500_000
 
@@ -161,8 +163,9 @@ def with_token_counts(docs: DataFrame, model: Broadcast, limit: int, text: str =
             yield pa.StructArray.from_arrays(list(map(pa.array, found.reshape(-1, 2).T)), names=["n_tokens", "fit_chars"])
 
     found = F.arrow_udf(run, "struct<n_tokens: bigint, fit_chars: bigint>")(F.col(text))
-    rows = docs.withColumn("_counts", found)
-    return rows.withColumns({c: F.col(f"_counts.{c}") for c in ("n_tokens", "fit_chars")}).drop("_counts")
+    (counts,) = free_names(docs, "counts")
+    rows = docs.withColumn(counts, found)
+    return rows.withColumns({c: F.col(f"{counts}.{c}") for c in ("n_tokens", "fit_chars")}).drop(counts)
 
 
 def prefix_table(docs: DataFrame, model: Broadcast, text: str = "text", into: str = "prefix_tokens") -> DataFrame:

@@ -26,7 +26,9 @@ from shoplens.llm.simhash import drop_near_duplicates, simhash, simhash_groups,
 from shoplens.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity, score_toxicity
 from shoplens.operators.components import connected_components
 
-DOCS = "doc_id long, text string, lang string, _text_key string"
+DOCS = "doc_id long, text string, lang string, text_key string"
+# Names that the stages give to columns of their own.
+TAKEN = ("text_key", "own_key", "other_id", "other_key", "cut_key", "cut_id", "cuts", "toxicity", "_text_key", "_id", "_key", "_cuts", "_toxicity")
 WORDS = [a + b for a in "ka lo mi ne ru sa ti vo".split() for b in "dan fel gor hin jus kem lar".split()]
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -106,7 +108,7 @@ def test_near_duplicates_keep_one_document_of_each_group(spark):
     long = words(rng, 4000)
     texts = [(5, long, "x", "k"), (3, long, None, "k"), (9, long + " end", "x", None), (1, words(rng, 50), "x", "k"),
              (7, None, None, None), (8, "", "x", "k"), (8, "", "x", "k"), (None, words(rng, 60), "x", "k")]
-    docs = frame(spark, texts, DOCS.replace("_text_key", "other"))
+    docs = frame(spark, texts, DOCS)
     groups = {(r.doc_id, r.component_id) for r in simhash_groups(docs).collect()}
     assert groups == {(5, 3), (3, 3), (9, 3), (1, 1), (7, 7), (8, 7), (None, None)}
     kept = drop_near_duplicates(docs)
@@ -131,6 +133,26 @@ def test_later_copies_of_long_passages_are_cut(spark):
     assert got == want
 
 
+def test_texts_that_repeat_themselves_keep_their_first_copy(spark):
+    line, a, b = (" ".join([w] * 10) for w in ("same", "one", "two"))
+    texts = [(1, "\n".join([line] * 12)), (2, "\n".join([a, b] * 12)), (3, "\n".join([line] * 12))]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(frame(spark, texts)).collect()}
+    assert got == {1: "\n".join([line] * 5), 2: "\n".join([a, b, a, b, a]), 3: ""}
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(9)
+    passage = "\n".join(words(rng, 30) for _ in range(2))
+    texts = {1: words(rng, 40) + "\n" + passage, 2: passage + "\n" + words(rng, 40), 3: None, 4: words(rng, 30)}
+    rows = [(i, t, *(f"{name} {i}" for name in TAKEN)) for i, t in texts.items()]
+    docs = frame(spark, rows, "doc_id long, text string, " + ", ".join(f"{name} string" for name in TAKEN))
+    items = frame(spark, [(1, texts[4])], "item_id long, text string")
+    for stage, gone in ((drop_near_duplicates, set()), (drop_repeated_passages, set()), (lambda d: drop_contaminated(d, items), {4})):
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert sorted((r[0], *r[2:]) for r in found.collect()) == [(r[0], *r[2:]) for r in rows if r[0] not in gone]
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     rng = random.Random(6)
     items = [(i, words(rng, rng.choice([3, 9, 10, 25]))) for i in range(12)] + [(50, "..."), (51, None)]
