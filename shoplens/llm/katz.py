@@ -14,7 +14,7 @@ runs of a frequent context are spread by the word that follows.
 
 Null and empty texts consist of the end token only. Repeated rows are counted
 and scored each for itself. Documents marked as held out are scored but lend no
-counts.
+counts; where all are held out, every word is one never met.
 """
 
 from __future__ import annotations
@@ -107,7 +107,9 @@ class KatzModel:
 
     def counts(self, order: int) -> DataFrame:
         """(before_..., word, n) of all runs of ``order`` words."""
-        return self.spark.read.parquet(f"{self.folder}/counts_{order}").select(*before(order), "word", "n")
+        columns = [*before(order), "word", "n"]
+        stored = self.spark.read.schema(", ".join(f"{c} long" for c in columns))  # without any word there is no file
+        return stored.parquet(f"{self.folder}/counts_{order}").select(*columns)
 
     def weights(self, order: int) -> DataFrame:
         """(before_..., size, weight): what a context's counts are divided by, and the weight of falling back from it."""

@@ -133,6 +133,14 @@ def test_later_copies_of_long_passages_are_cut(spark):
     assert got == want
 
 
+def test_language_model_without_training_texts(spark):
+    docs = frame(spark, [(1, "a b"), (2, None)])
+    rows = {r.doc_id: r for r in katz_scores(docs, "true", order=3).collect()}
+    assert {i: (r.held_out, r.n_tokens, r.n_known, r.train_tokens) for i, r in rows.items()} == {1: (True, 3, 0, 0), 2: (True, 1, 0, 0)}
+    assert all(math.isfinite(r.score) and math.isfinite(r.base_score) for r in rows.values())
+    assert katz_scores(docs.limit(0), "false", order=3).collect() == []
+
+
 def test_texts_that_repeat_themselves_keep_their_first_copy(spark):
     line, a, b = (" ".join([w] * 10) for w in ("same", "one", "two"))
     texts = [(1, "\n".join([line] * 12)), (2, "\n".join([a, b] * 12)), (3, "\n".join([line] * 12))]
