@@ -80,6 +80,32 @@ def approx_devices_by_day(startups: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def device_sketches(startups: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per day: a small summary of its devices that can be merged with others.
+
+    ``2 ** log2_size`` bytes a day keep estimates within about 1% (standard
+    error). Devices summarised twice, in one batch or in two, count once.
+    """
+    return startups.groupBy("log_date").agg(F.expr(f"hll_sketch_agg(mid, {log2_size}) AS devices"))
+
+
+def devices_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct devices of every run of days, estimated from stored summaries.
+
+    ``sketches`` may hold several summaries of a day, one for each batch. Each
+    day's merged summary goes to the periods that can hold it, and every
+    period is the one that ends a day earlier, merged with one more day.
+    """
+    days = sketches.groupBy("log_date").agg(F.expr("hll_union_agg(devices) AS devices"))
+    dates = sketches.selectExpr("collect_set(log_date) AS dates").select("dates").scalar()
+    spread = days.withColumn("_dates", dates).selectExpr(
+        "explode(filter(_dates, d -> d <= log_date)) AS from_date", "log_date AS to_date", "devices"
+    )
+    period = "(PARTITION BY from_date ORDER BY to_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    merged = spread.selectExpr("from_date", "to_date", f"hll_union_agg(devices) OVER {period} AS devices")
+    return merged.selectExpr("from_date", "to_date", "CAST(hll_sketch_estimate(devices) AS DOUBLE) AS approx_devices")
+
+
 def daily_counts(dau: DataFrame) -> DataFrame:
     """Per day with activity: ``dau`` (devices) and ``new_mid`` (devices first seen that day)."""
     firsts = dau.groupBy("mid").agg(F.expr("min(log_date) AS day"))

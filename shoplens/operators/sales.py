@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplens import schemas
 from shoplens.functions import age_years
-from shoplens.operators.decode import decode_order_lines, decode_users, latest_by_key
+from shoplens.operators.decode import VERSION, decode_order_lines, decode_users, latest_by_key
 
 JOIN_BOUND_SECONDS = 3600
 MICROS = 1_000_000
@@ -72,16 +72,40 @@ def project_sale_detail(joined: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def enrich_users(sales: DataFrame, users: DataFrame, unknown_age: int | None = 0) -> DataFrame:
+def user_history(versions: DataFrame) -> DataFrame:
+    """Decoded user rows with ``valid_from`` and ``valid_to``, the times between which each is the user's newest.
+
+    Of rows committed at the same time the last holds; the others' times are
+    empty. A row finds its successor among the user's rows of its day, and only
+    the outer rows of a day are lined up over all days, so a user who changes
+    very often does not gather in one task.
+    """
+    version = f"struct({', '.join(VERSION)})"
+    in_day = f"(PARTITION BY id, day ORDER BY {', '.join(VERSION)})"
+    return (
+        versions.selectExpr("*", "DATE(exec_ts) AS day")
+        .selectExpr("*", f"lag(exec_ts) OVER {in_day} AS before_ts", f"lead(exec_ts) OVER {in_day} AS next_ts")
+        .selectExpr("*", f"CASE WHEN before_ts IS NOT NULL AND next_ts IS NOT NULL THEN {version} END AS alone")
+        .selectExpr("*", f"lead(exec_ts) OVER (PARTITION BY id, alone ORDER BY {', '.join(VERSION)}) AS next_day_ts")
+        .selectExpr(*versions.columns, "exec_ts AS valid_from", "coalesce(next_ts, next_day_ts) AS valid_to")
+    )
+
+
+def enrich_users(sales: DataFrame, users: DataFrame, unknown_age: int | None = 0, at: str | None = None) -> DataFrame:
     """Adds the buyer's gender, level and day-count age at the order date.
 
+    With ``at``, a time column of the sales, ``users`` is a
+    :func:`user_history` and the buyer's row in force at that time counts.
+
     A sale whose user is unknown keeps its row with null gender and level and
     age ``unknown_age``; a known user without a birthday gets a null age.
     A few busy buyers own many rows; adaptive execution splits their skewed
     join partitions.
     """
-    u = users.selectExpr("id AS _uid", "gender AS user_gender", "user_level", "birthday AS _birthday", "true AS _known")
-    joined = sales.join(u, sales["user_id"] == u["_uid"], "left")
+    u = users.selectExpr("id AS _uid", "gender AS user_gender", "user_level", "birthday AS _birthday", "true AS _known",
+                         *(["valid_from AS _from", "valid_to AS _to"] if at else []))
+    in_force = f" AND {at} >= _from AND ({at} < _to OR _to IS NULL)" if at else ""
+    joined = sales.join(u, F.expr(f"user_id = _uid{in_force}"), "left")
     unknown = f"CAST({unknown_age} AS INT)" if unknown_age is not None else "CAST(NULL AS INT)"
     return joined.selectExpr(
         *sales.columns,
@@ -97,6 +121,12 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame, within_s
     return enrich_users(sales, users).select(*schemas.SALE_COLUMNS)
 
 
+def sale_details_as_of_order(orders: DataFrame, lines: DataFrame, history: DataFrame, within_seconds: int = JOIN_BOUND_SECONDS) -> DataFrame:
+    """:func:`sale_details` with each buyer as they were when the order was inserted; ``history`` as :func:`user_history`."""
+    sales = project_sale_detail(join_orders(orders, lines, within_seconds), "exec_ts AS ordered_at")
+    return enrich_users(sales, history, at="ordered_at").select(*schemas.SALE_COLUMNS)
+
+
 def pair_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Full outer pairing of orders and lines by id, with no time bound."""
     o = orders.selectExpr("id AS _oid")

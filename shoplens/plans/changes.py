@@ -24,6 +24,11 @@ def messages(spark: SparkSession, root: str, dedup: bool = False) -> DataFrame:
     return ingest.change_messages(_changes(spark, root), dedup=dedup)
 
 
+def user_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Inserted and updated user rows; copies of re-read entries stay."""
+    return ingest.change_messages(_changes(spark, root), routes=USER_UPDATE_ROUTES, dedup=False)
+
+
 def change_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Inserted order, order-line and user rows of the shop database, one message per row."""
     return ingest.change_messages(_changes(spark, root), dedup=True)
@@ -77,8 +82,7 @@ def user_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def user_dimension_with_updates(spark: SparkSession, root: str) -> DataFrame:
     """The latest state of each user when user updates are routed too."""
-    msgs = ingest.change_messages(_changes(spark, root), routes=USER_UPDATE_ROUTES, dedup=False)
-    return sales.latest_users(msgs).select(*schemas.USER_FIELDS)
+    return sales.latest_users(user_messages(spark, root)).select(*schemas.USER_FIELDS)
 
 
 def sale_details(spark: SparkSession, root: str) -> DataFrame:

@@ -266,3 +266,29 @@ FROM orders o FULL OUTER JOIN shop s ON o.id = s.id
 WHERE o.id IS NULL OR s.id IS NULL OR o.order_status IS DISTINCT FROM s.status OR o.total_amount IS DISTINCT FROM s.amount
 """
 )
+
+SALE_DETAILS_AS_OF_ORDER_SQL = (
+    _SALES
+    + """,
+version_rows AS (
+    SELECT after_images[u.i] AS value, exec_ts, change_id, u.i AS row_index
+    FROM entries, LATERAL (SELECT unnest(range(1, len(after_images) + 1)) AS i) u
+    WHERE database_name = 'mall' AND entry_type = 'ROWDATA' AND event_type IN ('INSERT', 'UPDATE') AND table_name = 'user_info'
+),
+versions AS (
+    SELECT json_extract_string(value, '$.id') AS id, json_extract_string(value, '$.user_level') AS level,
+           json_extract_string(value, '$.gender') AS gender,
+           CASE WHEN regexp_full_match(json_extract_string(value, '$.birthday'), '\\d{4}-\\d{2}-\\d{2}')
+                THEN CAST(try_strptime(json_extract_string(value, '$.birthday'), '%Y-%m-%d') AS DATE) END AS birthday,
+           exec_ts, change_id, row_index
+    FROM (SELECT * FROM version_rows WHERE json_valid(value))
+    WHERE json_type(value) = 'OBJECT' AND json_extract_string(value, '$.id') <> ''
+)
+SELECT s.order_detail_id, s.order_id, s.order_status, s.create_time, s.user_id, s.sku_id, v.gender AS user_gender,
+       CASE WHEN v.id IS NULL THEN 0 ELSE CAST(floor((s.dt - v.birthday) / 365) AS INTEGER) END AS user_age,
+       v.level AS user_level, s.sku_price, s.sku_name, s.dt
+FROM sales s JOIN orders o ON o.id = s.order_id
+LEFT JOIN versions v ON v.id = s.user_id AND v.exec_ts <= o.exec_ts
+QUALIFY row_number() OVER (PARTITION BY s.order_detail_id ORDER BY v.exec_ts DESC NULLS LAST, v.change_id DESC, v.row_index DESC) = 1
+"""
+)

@@ -15,6 +15,7 @@ returns what it stored, read back. The stored forms are:
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import types as T
 
 from shoplens import schemas
 from shoplens.operators import activity, ingest, orders, sales
-from shoplens.operators.decode import VERSION, latest_by_key
+from shoplens.operators.decode import VERSION, decode_users, latest_by_key
 from shoplens.plans import alerts as alert_plans
 from shoplens.plans import changes, logs
 from shoplens.session import ensure_checkpoint_dir, work_dir
@@ -49,6 +50,11 @@ def user_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
     return KeyedTable(spark, path, rows.schema, ["id"], "bucket", ["exec_ts", "change_id", "row_index"], rule="max")
 
 
+def user_history_table(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
+    """Every version of every user with the times between which it holds; a later write replaces, since it may end one."""
+    return KeyedTable(spark, path, rows.schema, ["id", *VERSION], "bucket", rule="incoming")
+
+
 def alert_index(spark: SparkSession, path: str, rows: DataFrame) -> KeyedTable:
     """Alert index keyed by alert_id, partitioned by the alert's UTC day; an incoming alert replaces."""
     return KeyedTable(spark, path, rows.schema, ["alert_id"], "alert_date", ["ts"], rule="incoming")
@@ -163,6 +169,18 @@ def daily_active_batches(spark: SparkSession, root: str) -> DataFrame:
     return activity.batch_figures(startups, table.read())
 
 
+def add_device_sketches(startups: DataFrame, path: str) -> None:
+    """Adds a batch's summary of devices by day; what was summarised before is not read."""
+    activity.device_sketches(startups).write.mode("append").parquet(path)
+
+
+def active_devices_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stores a summary of each day's devices and estimates the active devices of every run of days from them."""
+    path = work_dir(spark, "device_sketches")
+    add_device_sketches(logs.startup_logs(spark, root, dedup=False), path)
+    return activity.devices_by_period(spark.read.parquet(path))
+
+
 def run_landed_ingest(spark: SparkSession, landed: str, out: str) -> DataFrame:
     """Routes the lines of landed log files to their topics, quarantines the rest; returns all routed lines."""
     rows = ingest.landed_requests(read_log_lines(spark, landed))
@@ -255,12 +273,23 @@ def user_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def user_dimension_with_updates(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`user_dimension`, with user UPDATE entries routed too."""
-    from shoplens.sources import read_db_changes
+    return _users(spark, changes.user_messages(spark, root), "users_with_updates")
+
 
-    msgs = ingest.change_messages(
-        read_db_changes(spark, table_path(root, "db_changes")), routes=changes.USER_UPDATE_ROUTES, dedup=False
-    )
-    return _users(spark, msgs, "users_with_updates")
+def add_user_versions(table: KeyedTable, versions: DataFrame) -> None:
+    """Adds decoded user rows to the history, in whatever order they come, and ends the versions that they follow."""
+    known = table.read().select(*versions.columns).join(versions.select("id").distinct(), "id", "left_semi")
+    every = known.unionByName(versions).dropDuplicates(["id", *VERSION])
+    table.upsert(with_user_bucket(sales.user_history(every)))
+
+
+def sale_details_as_of_order(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows with each buyer as the stored user history has them at the time of the order."""
+    msgs = changes.messages(spark, root)
+    users = decode_users(changes.user_messages(spark, root))
+    history = user_history_table(spark, work_dir(spark, "user_history"), with_user_bucket(sales.user_history(users)))
+    add_user_versions(history, users)
+    return sales.sale_details_as_of_order(orders.order_facts(msgs, keep_version=True), sales.order_lines(msgs), history.read())
 
 
 def sale_details(spark: SparkSession, root: str) -> DataFrame:
@@ -269,3 +298,18 @@ def sale_details(spark: SparkSession, root: str) -> DataFrame:
     index = sale_index(spark, work_dir(spark, "sale_index"), rows)
     index.upsert(rows)
     return index.read().select(*schemas.SALE_COLUMNS)
+
+
+# -- upkeep ------------------------------------------------------------------------
+def compact_tables(tables: dict[str, KeyedTable], out: str) -> dict[str, KeyedTable]:
+    """Each table compacted into a folder of its name under ``out``; readers and writers go on with the returned ones."""
+    return {name: table.compact(os.path.join(out, name)) for name, table in tables.items()}
+
+
+def stored_files(tables: dict[str, KeyedTable]) -> DataFrame:
+    """``table_name, day, stored_rows, files`` of tables that are partitioned by day."""
+    parts = [
+        table.files().selectExpr(f"'{name}' AS table_name", f"{table.partition_by} AS day", "stored_rows", "files")
+        for name, table in tables.items()
+    ]
+    return reduce(DataFrame.unionAll, parts)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens import schemas
-from shoplens.operators import activity, ingest
+from shoplens.operators import activity, ingest, sessions
 from shoplens.operators.decode import typed_logs
 from shoplens.sources import read_app_logs, table_path
 
@@ -97,3 +97,12 @@ def device_retention(spark: SparkSession, root: str) -> DataFrame:
 def device_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Each device's first active UTC day and the time of its first startup that day."""
     return activity.first_seen(daily_active_devices(spark, root))
+
+
+def device_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """App sessions of every device, cut at startups and at pauses of more than half an hour."""
+    startups = startup_logs(spark, root, dedup=False).selectExpr(
+        "recv_id", "mid", "tm", "true AS is_startup", "CAST(NULL AS STRING) AS evid", "CAST(NULL AS STRING) AS itemid"
+    )
+    events = event_logs(spark, root, dedup=False).selectExpr("recv_id", "mid", "tm", "false AS is_startup", "evid", "itemid")
+    return sessions.device_sessions(startups.unionAll(events))

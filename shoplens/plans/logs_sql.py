@@ -146,3 +146,26 @@ FROM (SELECT *, min(log_hour) OVER (PARTITION BY log_date, mid) AS first_hour FR
 GROUP BY log_date, log_hour
 """
 )
+
+DEVICE_SESSIONS_SQL = (
+    "WITH "
+    + _REQUESTS
+    + """,
+logs AS (
+    SELECT recv_id, mid, tm, coalesce(log_type = 'startup', false) AS is_startup,
+           json_extract_string(body, '$.evid') AS evid, json_extract_string(body, '$.itemid') AS itemid
+    FROM valid
+),
+marked AS (
+    SELECT *, CASE WHEN is_startup OR coalesce(tm - lag(tm) OVER w > 1800000, true) THEN 1 ELSE 0 END AS opens
+    FROM logs WINDOW w AS (PARTITION BY mid ORDER BY tm, recv_id)
+),
+numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY mid ORDER BY tm, recv_id ROWS UNBOUNDED PRECEDING) AS session FROM marked
+)
+SELECT arg_min(recv_id, (tm, recv_id)) AS recv_id, mid, min(tm) AS start_tm, max(tm) AS end_tm, count(*) AS logs,
+       count(DISTINCT itemid) FILTER (WHERE evid = 'clickItem' AND NOT is_startup) AS items_viewed,
+       coalesce(bool_or(evid = 'addCart' AND NOT is_startup), false) AS added_to_cart
+FROM numbered GROUP BY mid, session
+"""
+)

@@ -98,3 +98,8 @@ def realtime_hour_all_requests(spark: SparkSession, root: str) -> DataFrame:
         f"coalesce({value.format(p='t_')}, 0.0D) AS today",
         f"coalesce({value.format(p='y_')}, 0.0D) AS yesterday",
     )
+
+
+def dashboard_activity_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's activity tiles for every hour: startups, devices so far, new ones, those active in the hour."""
+    return reports.activity_tiles(logs.startup_logs(spark, root))

@@ -94,3 +94,25 @@ LEFT JOIN hourly t ON t.day = r.day AND t.hour = g.hour
 LEFT JOIN hourly y ON y.day = r.day - 1 AND y.hour = g.hour
 """
 )
+
+DASHBOARD_ACTIVITY_TILES_SQL = (
+    _STARTUPS
+    + """,
+grid AS (
+    SELECT log_date, lpad(CAST(h AS VARCHAR), 2, '0') AS log_hour
+    FROM (SELECT DISTINCT log_date FROM startups), range(24) r(h)
+),
+figures AS (
+    SELECT g.log_date, g.log_hour, count(s.mid) AS startups, count(DISTINCT s.mid) AS dau_so_far,
+           count(DISTINCT s.mid) FILTER (WHERE s.mid NOT IN (SELECT mid FROM startups e WHERE e.log_date < g.log_date)) AS new_so_far,
+           count(DISTINCT s.mid) FILTER (WHERE s.log_hour = g.log_hour) AS active_in_hour
+    FROM grid g LEFT JOIN startups s ON s.log_date = g.log_date AND s.log_hour <= g.log_hour
+    GROUP BY g.log_date, g.log_hour
+)
+SELECT t.*, (t.startups - y.startups) * 100 / nullif(y.startups, 0) AS startups_change,
+       (t.dau_so_far - y.dau_so_far) * 100 / nullif(y.dau_so_far, 0) AS dau_so_far_change,
+       (t.new_so_far - y.new_so_far) * 100 / nullif(y.new_so_far, 0) AS new_so_far_change,
+       (t.active_in_hour - y.active_in_hour) * 100 / nullif(y.active_in_hour, 0) AS active_in_hour_change
+FROM figures t LEFT JOIN figures y ON y.log_date = t.log_date - 1 AND y.log_hour = t.log_hour
+"""
+)

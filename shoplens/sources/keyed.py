@@ -99,16 +99,32 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(pick.alias("_row")).select(*columns)
 
     # -- writing -----------------------------------------------------------
-    def upsert(self, batch: DataFrame) -> None:
-        """Add a batch; replaying the same batch changes nothing that a read returns."""
-        last = self._stored().agg(F.max(_UPSERT)).first()[0] if self.rule == "incoming" else None
-        self._append(batch, self.path, (last or 0) + 1)
+    def upsert(self, batch: DataFrame, number: int | None = None) -> None:
+        """Add a batch; replaying the same batch changes nothing that a read returns.
+
+        Where the latest upsert wins, a caller that numbers its batches, from 1
+        upwards, passes ``number`` and spares a look through the table for the last one.
+        """
+        if number is None and self.rule == "incoming":
+            number = (self._stored().agg(F.max(_UPSERT)).first()[0] or 0) + 1
+        self._append(batch, self.path, number or 1)
 
     def _append(self, rows: DataFrame, path: str, number: int) -> None:
         numbered = rows.select(*self.schema.fieldNames()).withColumn(_UPSERT, F.lit(number).cast("long"))
         numbered.write.mode("append").partitionBy(self.partition_by).parquet(path)
 
+    def files(self) -> DataFrame:
+        """Rows and data files stored in each partition, replaced rows included: what tells when to compact."""
+        stored = self._stored().selectExpr(self.partition_by, "_metadata.file_path AS file") if self.exists() else (
+            self._stored().selectExpr(self.partition_by, "'' AS file"))
+        return stored.groupBy(self.partition_by).agg(F.count("*").alias("stored_rows"), F.countDistinct("file").alias("files"))
+
     def compact(self, path: str) -> KeyedTable:
-        """The same table at a new ``path``, holding the winners only; the old files stay untouched."""
-        self._append(self.read(), path, 0)
+        """The same table at a new ``path``, holding the winners only, in few files for each partition.
+
+        The old files stay untouched, so readers use them until they are given
+        the new table, also when the job stops half-way. Later upserts go to the new one.
+        """
+        last = self._stored().agg(F.max(_UPSERT)).first()[0] if self.rule == "incoming" else None
+        self._append(self.read().hint("rebalance", self.partition_by), path, last or 0)
         return KeyedTable(self.spark, path, self.schema, self.keys, self.partition_by, self.order_by, self.rule)
