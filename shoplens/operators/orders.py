@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import is_json_object, json_fields, to_money
+from shoplens.functions import is_json_object, json_fields, order_date, order_hour, strict_datetime, to_money
 from shoplens.operators.activity import day_literal
 from shoplens.operators.decode import VERSION, decode_orders, latest_by_key
 from shoplens.operators.ingest import route_condition
@@ -84,21 +84,32 @@ def first_purchases(orders: DataFrame) -> DataFrame:
     )
 
 
-def shop_orders(changes: DataFrame) -> DataFrame:
-    """Orders as the shop database has them now: each id's newest row, unless that was a deletion."""
+def order_versions(changes: DataFrame) -> DataFrame:
+    """Every row that the shop database wrote for an order; a deletion's is the row that it removed.
+
+    ``create_date`` and ``create_hour`` are null where the creation time is not a real time.
+    """
     images = "CASE WHEN event_type = 'DELETE' THEN before_images ELSE after_images END"
-    rows = (
+    real = f"({strict_datetime('_j.create_time')}) IS NOT NULL"
+    return (
         changes.where(route_condition(ORDER_CHANGES))
         .selectExpr("change_id", "exec_ts", "event_type", f"posexplode({images}) AS (row_index, value)")
         .where(is_json_object("value"))
-        .selectExpr("*", f"{json_fields('value', ('id', 'order_status', 'total_amount'))} AS _j")
+        .selectExpr("*", f"{json_fields('value', ('id', 'order_status', 'total_amount', 'create_time'))} AS _j")
         .where("_j.id != ''")
         .selectExpr(
             "_j.id AS id", "_j.order_status AS order_status", f"{to_money('_j.total_amount')} AS total_amount",
+            f"CASE WHEN {real} THEN {order_date('_j.create_time')} END AS create_date",
+            f"CASE WHEN {real} THEN {order_hour('_j.create_time')} END AS create_hour",
             "event_type", *VERSION,
         )
     )
-    return latest_by_key(rows, "id").where("event_type != 'DELETE'").select("id", "order_status", "total_amount")
+
+
+def shop_orders(changes: DataFrame) -> DataFrame:
+    """Orders as the shop database has them now: each id's newest row, unless that was a deletion."""
+    newest = latest_by_key(order_versions(changes), "id")
+    return newest.where("event_type != 'DELETE'").select(*[c for c in newest.columns if c != "event_type"])
 
 
 def reconcile(stored: DataFrame, shop: DataFrame) -> DataFrame:

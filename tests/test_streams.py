@@ -20,7 +20,8 @@ from tables import tables_root
 from shoplens import schemas, streaming
 from shoplens.operators import ingest, orders, sales
 from shoplens.plans import changes, logs
-from shoplens.sources import stream_app_logs, stream_db_changes
+from shoplens.sources import read_db_changes, stream_app_logs, stream_db_changes
+from shoplens.streaming import order_totals
 
 DRAIN = {"availableNow": True}
 
@@ -166,3 +167,18 @@ def test_sale_stream_withdraws_pairs_of_replaced_rows(spark, scratch):
     want = sales.sale_details(orders.order_facts(messages, keep_version=True), sales.order_lines(messages), sales.latest_users(messages))
     assert Counter(got) == Counter(spark_rows(want))
     assert sorted(row[0] for row in got) == ["12", "21"]
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_order_totals_follow_every_change_in_any_order(spark, scratch, latest_first):
+    out, ck = os.path.join(scratch, "totals"), os.path.join(scratch, "ck")
+    two_runs(spark, "db_changes", scratch, stream_db_changes,
+             lambda src: order_totals.start_order_status_totals(src, out, ck, DRAIN), "odd", latest_first)
+    feed = read_db_changes(spark, os.path.join(tables_root(), "odd", "db_changes.parquet"))
+    rebuilt = orders.shop_orders(feed).where("create_date IS NOT NULL").selectExpr(
+        "create_date", "create_hour", "coalesce(order_status, '') AS order_status", "total_amount"
+    ).groupBy("create_date", "create_hour", "order_status").agg({"*": "count", "total_amount": "sum"})
+    rebuilt = rebuilt.select("create_date", "create_hour", "order_status", "count(1)", "sum(total_amount)")
+    got = spark_rows(order_totals.read_order_status_totals(spark, out))
+    assert Counter(got) == Counter(spark_rows(rebuilt))
+    assert len(got) > 100
