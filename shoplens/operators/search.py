@@ -143,6 +143,21 @@ def paginate(ranked: DataFrame, page: int, size: int) -> DataFrame:
     return ranked.where(f"rank > {(page - 1) * size} AND rank <= {page * size}")
 
 
+FAR_PAGE = 10_000
+
+
+def best_page(scored: DataFrame, page: int, size: int) -> DataFrame:
+    """``paginate(rank_hits(scored), page, size)`` without ranking all hits.
+
+    Every task keeps only its best ``page * size`` hits and those few are put in
+    order. Pages beyond the first ``FAR_PAGE`` hits are read from the full ranking.
+    """
+    if page < 1 or size < 1 or page * size > FAR_PAGE:
+        return paginate(rank_hits(scored), page, size)
+    best = scored.orderBy(F.expr("round(score, 6)").desc(), "order_detail_id").limit(page * size)
+    return paginate(best.selectExpr("*", f"row_number() OVER (ORDER BY {', '.join(RANK_ORDER)}) AS rank"), page, size)
+
+
 def keyword_suggestions(sales: DataFrame, day, size: int = 20) -> DataFrame:
     """The ``size`` tokens found in most of ``day``'s sale rows: ``token, hits``; ties go to the smaller token.
 

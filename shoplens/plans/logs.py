@@ -12,18 +12,26 @@ from shoplens.sources import read_app_logs, table_path
 DEFAULT_DAY = "2026-03-05"
 
 
-def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return read_app_logs(spark, table_path(root, "app_logs"))
+def _logs(spark: SparkSession, root: str, day=None, days: int = 1) -> DataFrame:
+    """Received logs: all, or those of the ``days`` UTC days that end with ``day``, a range that the scan can skip by."""
+    found = read_app_logs(spark, table_path(root, "app_logs"))
+    if day is None:
+        return found
+    start, end = (f"timestamp_seconds((unix_date({activity.day_literal(day)}) + {n}) * 86400L)" for n in (1 - days, 1))
+    return found.where(f"received_at >= {start} AND received_at < {end}")
 
 
-def _valid_logs(spark: SparkSession, root: str, topic: str) -> DataFrame:
-    c = ingest.classify_logs(_logs(spark, root))
+def _valid_logs(spark: SparkSession, root: str, topic: str, day=None, days: int = 1) -> DataFrame:
+    c = ingest.classify_logs(_logs(spark, root, day, days))
     return c.where(f"{ingest.VALID_LOG} AND {ingest.LOG_TOPIC} = '{topic}'")
 
 
-def startup_logs(spark: SparkSession, root: str, dedup: bool = True) -> DataFrame:
-    """Typed startup logs (with ``recv_id``); ``dedup=False`` leaves request copies in."""
-    t = typed_logs(_valid_logs(spark, root, ingest.STARTUP_TOPIC), schemas.STARTUP_FIELDS)
+def startup_logs(spark: SparkSession, root: str, dedup: bool = True, day=None, days: int = 1) -> DataFrame:
+    """Typed startup logs (with ``recv_id``), of all days or of the ``days`` that end with ``day``.
+
+    ``dedup=False`` leaves request copies in.
+    """
+    t = typed_logs(_valid_logs(spark, root, ingest.STARTUP_TOPIC, day, days), schemas.STARTUP_FIELDS)
     return t.dropDuplicates(["recv_id"]) if dedup else t
 
 
@@ -58,20 +66,20 @@ def typed_event_logs(spark: SparkSession, root: str) -> DataFrame:
     return event_logs(spark, root)
 
 
-def daily_active_devices(spark: SparkSession, root: str) -> DataFrame:
-    """One row per (UTC day, device): the device's first startup log that day."""
+def daily_active_devices(spark: SparkSession, root: str, day=None, days: int = 1) -> DataFrame:
+    """One row per (UTC day, device): the device's first startup log that day; of all days or as :func:`startup_logs`."""
     # Copies of a request are identical, so the (tm, recv_id) minimum needs no prior dedup.
-    return activity.first_per_device(startup_logs(spark, root, dedup=False)).select(*schemas.DAU_COLUMNS)
+    return activity.first_per_device(startup_logs(spark, root, False, day, days)).select(*schemas.DAU_COLUMNS)
 
 
 def dau_total(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices of one day."""
-    return activity.dau_total(daily_active_devices(spark, root), day)
+    return activity.dau_total(daily_active_devices(spark, root, day), day)
 
 
 def dau_hourly(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Active devices of one day by the hour each was first seen."""
-    return activity.dau_hourly(daily_active_devices(spark, root), day)
+    return activity.dau_hourly(daily_active_devices(spark, root, day), day)
 
 
 def new_devices(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> DataFrame:

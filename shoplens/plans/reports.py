@@ -22,9 +22,10 @@ def realtime_totals(spark: SparkSession, root: str, day: str = DEFAULT_DAY) -> D
     )
 
 
-def _series(spark: SparkSession, root: str, metric: str) -> DataFrame:
+def _series(spark: SparkSession, root: str, metric: str, day=None) -> DataFrame:
+    """A metric by day and hour: of all days or, for devices, only of ``day`` and the day before."""
     if metric == "dau":
-        dau = logs.daily_active_devices(spark, root)
+        dau = logs.daily_active_devices(spark, root, day, days=2)
         return dau.groupBy(F.expr("log_date AS day"), F.expr("log_hour AS hour")).agg(F.expr("count(1) AS value"))
     facts = changes.order_facts(spark, root)
     return facts.groupBy(F.expr("create_date AS day"), F.expr("create_hour AS hour")).agg(
@@ -38,7 +39,7 @@ def realtime_hour(spark: SparkSession, root: str, metric: str = "dau", day: str
     ``metric`` is ``dau`` or ``order_amount``; anything else raises ValueError.
     """
     reports.check_metric(metric)
-    return reports.hourly_comparison(_series(spark, root, metric), day)
+    return reports.hourly_comparison(_series(spark, root, metric, day), day)
 
 
 def daily_activity_summary(spark: SparkSession, root: str) -> DataFrame:

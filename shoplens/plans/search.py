@@ -49,16 +49,15 @@ def search_age_band_shares(spark: SparkSession, root: str, day: str = DEFAULT_DA
     return search.age_band_shares(search_hits(spark, root, day, keyword))
 
 
-def ranked_hits(spark: SparkSession, root: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
-    """All sale columns of each hit, with its BM25 ``score`` and ``rank``."""
+def scored_hits(spark: SparkSession, root: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+    """All sale columns of each hit, with its BM25 ``score``."""
     sales = _sales(spark, root)
-    hits = search.search_hits(sales, day, keyword)
-    return search.rank_hits(search.bm25_scores(hits, sales, keyword))
+    return search.bm25_scores(search.search_hits(sales, day, keyword), sales, keyword)
 
 
 def search_ranked_hits(spark: SparkSession, root: str, day: str = DEFAULT_DAY, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
     """A search's hits ranked by BM25 relevance of the product name."""
-    return ranked_hits(spark, root, day, keyword).select("order_detail_id", "score", "rank")
+    return search.rank_hits(scored_hits(spark, root, day, keyword)).select("order_detail_id", "score", "rank")
 
 
 def search_page(
@@ -70,8 +69,7 @@ def search_page(
     size: int = 10,
 ) -> DataFrame:
     """One page of a search's ranked hits, pages numbered from 1."""
-    ranked = ranked_hits(spark, root, day, keyword)
-    return search.paginate(ranked, page, size).select(*schemas.SALE_COLUMNS, "rank")
+    return search.best_page(scored_hits(spark, root, day, keyword), page, size).select(*schemas.SALE_COLUMNS, "rank")
 
 
 def sale_keyword_suggest(spark: SparkSession, root: str, day: str = DEFAULT_DAY, size: int = 20) -> DataFrame:

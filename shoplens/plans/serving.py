@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import percent, series_map, strict_date, utc_date
+from shoplens.functions import percent, quote, series_map, strict_date, utc_date
 from shoplens.operators import activity, orders, sales, search
 from shoplens.operators import reports as report_ops
 from shoplens.operators.reports import TOTAL_NAMES
@@ -140,6 +140,15 @@ def _sale_responses(ok: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def answer_sale_search(sales: DataFrame, day, keyword: str | None, page_no: int = 1, page_size: int = 20) -> DataFrame:
+    """One product search answered from a sale table: a row whose ``response`` has the total, the shares and the page."""
+    request = sales.sparkSession.range(1).selectExpr(
+        "id AS request_id", "'sale_detail' AS endpoint", f"{activity.day_literal(day)} AS day",
+        f"{quote(keyword)} AS keyword", f"{int(page_no)} AS page_no", f"{int(page_size)} AS page_size",
+    )
+    return _sale_responses(request, sales).select("response")
+
+
 def serve_dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
     """Every logged request with its resolved day, status and JSON response.
 

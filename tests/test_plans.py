@@ -69,3 +69,16 @@ def test_stored_daily_active_table_prunes_by_date(spark, scratch):
 def test_hour_grid_is_the_only_explicit_broadcast(spark):
     plan = physical(reports.realtime_hour(spark, os.path.join(tables_root(), "sf0.001")))
     assert "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("figure", [logs.dau_total, logs.dau_hourly, reports.realtime_hour])
+def test_figures_of_a_day_skip_other_days_in_the_raw_logs(spark, figure):
+    scan = scan_section(formatted(figure(spark, os.path.join(tables_root(), "sf0.001"), day="2026-03-05")))
+    first = "2026-03-04" if figure is reports.realtime_hour else "2026-03-05"
+    assert f"GreaterThanOrEqual(received_at,{first} 00:00:00" in scan
+    assert "LessThan(received_at,2026-03-06 00:00:00" in scan
+
+
+def test_a_page_of_hits_is_cut_before_hits_are_ranked(spark):
+    plan = physical(search.search_page(spark, os.path.join(tables_root(), "sf0.001")))
+    assert "TakeOrderedAndProject(limit=10" in plan
