@@ -9,6 +9,7 @@ from shoplens import schemas
 from shoplens.functions import percent, strict_date, token_counts, tokenize
 from shoplens.operators import search
 from shoplens.plans import changes
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import read_search_requests, table_path
 
 DEFAULT_DAY = "2026-03-05"
@@ -134,11 +135,58 @@ def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def stored_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sale columns that searches read, stored once since several steps read them."""
+    ensure_checkpoint_dir(spark)
+    return _sales(spark, root).select("order_detail_id", "dt", "sku_name", "user_gender", "user_age").checkpoint()
+
+
+def with_terms(requests: DataFrame) -> DataFrame:
+    """Adds ``terms``, the sorted tokens: requests equal in ``day`` and ``terms`` ask the same search."""
+    return requests.selectExpr("*", "array_sort(q) AS terms")
+
+
+def found_names(requests: DataFrame, sales: DataFrame) -> DataFrame:
+    """``day, terms, sku_name, hits, score``: the product names that each search finds among its day's sales.
+
+    A search is worked out once, however many requests ask it, and a name once
+    a day, however often it is sold. So a sale meets at most as many searches as
+    its name has sets of words. Searches and names meet through the search's
+    rarest token; the others are looked up in the name. Document frequencies
+    and corpus statistics cover the whole sale table.
+    """
+    toks = tokenize("sku_name")
+    names = sales.groupBy("dt", "sku_name").agg(F.expr("count(1) AS hits")).selectExpr("*", f"{toks} AS toks")
+    stats = names.selectExpr("named_struct('n', sum(hits), 'avgdl', sum(hits * size(toks)) / sum(hits)) AS s")
+    name_tok = names.selectExpr("dt AS day", "sku_name", "hits", "toks", "explode(array_distinct(toks)) AS token")
+    searches = requests.where("size(terms) > 0").select("day", "terms").distinct()
+    asked = searches.selectExpr("day", "terms", "explode(terms) AS token")
+    doc_freq = (
+        name_tok.join(asked.select("token").distinct(), "token", "left_semi")
+        .groupBy("token")
+        .agg(F.expr("sum(hits) AS n_t"))
+    )
+    weighed = (
+        asked.join(doc_freq, "token")
+        .groupBy("day", "terms")
+        .agg(F.expr("array_sort(collect_list(struct(n_t, token))) AS found"))
+        .where("size(found) = size(terms)")
+        .selectExpr("*", "found[0].token AS token")
+    )
+    pairs = (
+        weighed.join(name_tok, ["day", "token"])
+        .where(search.matches("toks", "terms"))
+        .withColumn("_stats", stats.select("s").scalar())
+    )
+    term = search.bm25_term("_stats.n", "_stats.avgdl", "t.n_t", "size(filter(toks, x -> x = t.token))", "size(toks)")
+    return pairs.selectExpr("day", "terms", "sku_name", "hits", f"aggregate(found, 0.0D, (acc, t) -> acc + {term}) AS score")
+
+
 def search_request_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each logged sale search with its number of hits."""
-    requests = sale_search_requests(spark, root)
-    counts = request_hits(requests, _sales(spark, root)).groupBy("request_id").agg(F.expr("count(1) AS total"))
-    return requests.select("request_id").join(counts, "request_id", "left").selectExpr(
+    requests = with_terms(sale_search_requests(spark, root))
+    counts = found_names(requests, stored_sales(spark, root)).groupBy("day", "terms").agg(F.expr("sum(hits) AS total"))
+    return requests.join(counts, ["day", "terms"], "left").selectExpr(
         "request_id", "CAST(coalesce(total, 0) AS BIGINT) AS total"
     )
 
