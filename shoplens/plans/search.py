@@ -182,6 +182,31 @@ def found_names(requests: DataFrame, sales: DataFrame) -> DataFrame:
     return pairs.selectExpr("day", "terms", "sku_name", "hits", f"aggregate(found, 0.0D, (acc, t) -> acc + {term}) AS score")
 
 
+def search_facets(found: DataFrame, sales: DataFrame, age_buckets: int = 100) -> DataFrame:
+    """Each search's hits: ``day, terms, total``, buyers by gender ``m, f`` and by age band ``b0, b1, b2``."""
+    buyers = sales.groupBy(F.expr("dt AS day"), "sku_name", "user_gender", "user_age").agg(F.expr("count(1) AS n"))
+    counts = (
+        found.select("day", "terms", "sku_name")
+        .join(buyers, ["day", "sku_name"])
+        .groupBy("day", "terms", "user_age")
+        .agg(
+            F.expr("sum(n) AS n"),
+            F.expr("coalesce(sum(CASE WHEN user_gender = 'M' THEN n END), 0) AS m"),
+            F.expr("coalesce(sum(CASE WHEN user_gender = 'F' THEN n END), 0) AS f"),
+        )
+    )
+    # A search has at most one row for each age here; hits without an age come last and are in no band.
+    order = "ORDER BY user_age IS NULL, n DESC, user_age"
+    return (
+        counts.selectExpr("*", f"row_number() OVER (PARTITION BY day, terms {order}) <= {age_buckets} AS _top")
+        .groupBy("day", "terms")
+        .agg(
+            F.expr("sum(n) AS total"), F.expr("sum(m) AS m"), F.expr("sum(f) AS f"),
+            *[F.expr(e) for e in search.band_sums("CASE WHEN _top THEN n END")],
+        )
+    )
+
+
 def search_request_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each logged sale search with its number of hits."""
     requests = with_terms(sale_search_requests(spark, root))
@@ -193,23 +218,9 @@ def search_request_hit_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def search_request_facets(spark: SparkSession, root: str, age_buckets: int = 100) -> DataFrame:
     """Each logged sale search with its gender shares and age-band shares."""
-    requests = sale_search_requests(spark, root)
-    hits = request_hits(requests, _sales(spark, root))
-    per_req = hits.groupBy("request_id").agg(
-        F.expr("count(1) AS total"),
-        F.expr("count_if(user_gender = 'M') AS m"),
-        F.expr("count_if(user_gender = 'F') AS f"),
-    )
-    # Age buckets per request are bounded by the number of distinct ages.
-    ages = (
-        hits.where("user_age IS NOT NULL")
-        .groupBy("request_id", "user_age")
-        .agg(F.expr("count(1) AS n"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY request_id ORDER BY n DESC, user_age) AS _k")
-        .where(f"_k <= {age_buckets}")
-    )
-    bands = ages.groupBy("request_id").agg(*[F.expr(e) for e in search.band_sums("n")])
-    out = requests.select("request_id").join(per_req, "request_id", "left").join(bands, "request_id", "left")
+    requests = with_terms(sale_search_requests(spark, root))
+    sales = stored_sales(spark, root)
+    out = requests.join(search_facets(found_names(requests, sales), sales, age_buckets), ["day", "terms"], "left")
     total = "coalesce(total, 0)"
     return out.selectExpr(
         "request_id",

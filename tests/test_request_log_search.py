@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from shoplens.operators import search as ops
 from shoplens.plans import search
 
 DAY = date(2026, 3, 5)
@@ -38,3 +39,14 @@ def test_a_search_meets_a_name_once(requests, sales):
     assert len(rows) == len(found) == 8
     assert found[("lamp", "red"), "Red Lamp"] == 60
     assert {name for terms, name in found if terms == ("red",)} == {"Red Lamp", "Red Lamp Pro", "red red kettle"}
+
+
+def test_shares_equal_those_of_single_searches(requests, sales):
+    facets = {tuple(r.terms): r for r in search.search_facets(search.found_names(requests, sales), sales, age_buckets=2).collect()}
+    assert set(facets) == {("red",), ("lamp", "red"), ("lamp",)}
+    for terms, got in facets.items():
+        hits = ops.search_hits(sales, DAY, " ".join(terms))
+        genders = {r.user_gender: r.hits for r in ops.gender_counts(hits).collect()}
+        bands = ops.age_counts(hits, 2).selectExpr(*ops.band_sums("hits")).first()
+        assert (got.total, got.m, got.f) == (hits.count(), genders["M"], genders["F"])
+        assert (got.b0, got.b1, got.b2) == tuple(bands)
