@@ -207,6 +207,38 @@ def search_facets(found: DataFrame, sales: DataFrame, age_buckets: int = 100) ->
     )
 
 
+def search_pages(requests: DataFrame, found: DataFrame, sales: DataFrame) -> DataFrame:
+    """``day, terms, page_no, page_size, rank, order_detail_id``: the hits on every requested page, each page once.
+
+    Hits of one name differ in their ids only. So a name whose score leaves it
+    ``k`` places up to the end of the last page asked for gives its first ``k``
+    sales to the ranking, and names beyond that page give none.
+    """
+    pages = (
+        requests.where("page_no >= 1 AND page_size >= 1")
+        .select("day", "terms", "page_no", "page_size")
+        .distinct()
+        .selectExpr("*", "CAST(page_no AS BIGINT) * page_size AS page_end")
+    )
+    last = pages.groupBy("day", "terms").agg(F.expr("max(page_end) AS last"))
+    better = (
+        "sum(hits) OVER (PARTITION BY day, terms ORDER BY round(score, 6) DESC) "
+        "- sum(hits) OVER (PARTITION BY day, terms, round(score, 6))"
+    )
+    wanted = found.join(last, ["day", "terms"]).selectExpr("*", f"last - ({better}) AS places").where("places > 0")
+    sold = sales.selectExpr(
+        "dt AS day", "sku_name", "order_detail_id",
+        "row_number() OVER (PARTITION BY dt, sku_name ORDER BY order_detail_id) AS nth",
+    )
+    hits = wanted.join(sold, ["day", "sku_name"]).where("nth <= places").select("day", "terms", "score", "order_detail_id")
+    return (
+        search.rank_hits(hits, group_by=["day", "terms"])
+        .join(pages, ["day", "terms"])
+        .where("rank > page_end - page_size AND rank <= page_end")
+        .select("day", "terms", "page_no", "page_size", "rank", "order_detail_id")
+    )
+
+
 def search_request_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Each logged sale search with its number of hits."""
     requests = with_terms(sale_search_requests(spark, root))
@@ -233,11 +265,7 @@ def search_request_facets(spark: SparkSession, root: str, age_buckets: int = 100
 
 def search_request_pages(spark: SparkSession, root: str) -> DataFrame:
     """The ranked rows of each logged sale search's requested page."""
-    requests = sale_search_requests(spark, root).where("page_no >= 1 AND page_size >= 1")
-    ranked = search.rank_hits(request_hits(requests, _sales(spark, root)), group_by=["request_id"])
-    bounds = requests.select("request_id", "page_no", "page_size")
-    return (
-        ranked.join(bounds, "request_id")
-        .where("rank > (page_no - 1) * page_size AND rank <= page_no * page_size")
-        .select("request_id", "rank", "order_detail_id")
-    )
+    requests = with_terms(sale_search_requests(spark, root))
+    sales = stored_sales(spark, root)
+    pages = search_pages(requests, found_names(requests, sales), sales)
+    return requests.join(pages, ["day", "terms", "page_no", "page_size"]).select("request_id", "rank", "order_detail_id")

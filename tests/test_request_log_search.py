@@ -50,3 +50,15 @@ def test_shares_equal_those_of_single_searches(requests, sales):
         bands = ops.age_counts(hits, 2).selectExpr(*ops.band_sums("hits")).first()
         assert (got.total, got.m, got.f) == (hits.count(), genders["M"], genders["F"])
         assert (got.b0, got.b1, got.b2) == tuple(bands)
+
+
+def test_pages_equal_those_of_single_searches(requests, sales):
+    pages = {}
+    for r in search.search_pages(requests, search.found_names(requests, sales), sales).collect():
+        pages.setdefault((tuple(r.terms), r.page_no, r.page_size), []).append((r.rank, r.order_detail_id))
+    for terms in (("red",), ("lamp", "red"), ("lamp",)):
+        word = " ".join(terms)
+        ranked = ops.rank_hits(ops.bm25_scores(ops.search_hits(sales, DAY, word), sales, word)).collect()
+        for page, size in PAGES:
+            want = sorted((r.rank, r.order_detail_id) for r in ranked if (page - 1) * size < r.rank <= page * size and page > 0)
+            assert sorted(pages.get((terms, page, size), [])) == want
