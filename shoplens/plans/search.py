@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens import schemas
-from shoplens.functions import percent, strict_date, token_counts, tokenize
+from shoplens.functions import percent, strict_date, tokenize
 from shoplens.operators import search
 from shoplens.plans import changes
 from shoplens.session import ensure_checkpoint_dir
@@ -96,45 +96,6 @@ def sale_search_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def request_hits(requests: DataFrame, sales: DataFrame) -> DataFrame:
-    """Every (request, hit) pair with the hit's BM25 score and buyer columns.
-
-    Requests and sale rows meet through their tokens on the same day: a sale
-    row is a hit when it shares all of a request's distinct tokens. Rows that
-    share no token never pair up, so no request is crossed with a whole day.
-    Document frequencies and corpus statistics cover the whole sale table.
-    """
-    toks = tokenize("sku_name")
-    sale_tok = sales.selectExpr(
-        "order_detail_id", "dt", "user_gender", "user_age", f"size({toks}) AS doc_len", f"inline({token_counts(toks)})"
-    )
-    req_tok = requests.selectExpr("request_id", "day", "size(q) AS qn", "explode(q) AS token")
-    stats = sales.selectExpr(f"size({toks}) AS dl").selectExpr("named_struct('n', count(1), 'avgdl', avg(dl)) AS s")
-    doc_freq = (
-        sale_tok.join(req_tok.select("token").distinct(), "token", "left_semi")
-        .groupBy("token")
-        .agg(F.expr("count(1) AS n_t"))
-    )
-    pairs = (
-        req_tok.join(sale_tok.withColumnRenamed("dt", "day"), ["day", "token"])
-        .join(doc_freq, "token")
-        .withColumn("_stats", stats.select("s").scalar())
-    )
-    term = search.bm25_term("_stats.n", "_stats.avgdl", "n_t", "tf", "doc_len")
-    return (
-        pairs.groupBy("request_id", "order_detail_id")
-        .agg(
-            F.expr("count(1) AS matched"),
-            F.expr("first(qn) AS qn"),
-            F.expr(f"sum({term}) AS score"),
-            F.expr("first(user_gender, true) AS user_gender"),
-            F.expr("first(user_age, true) AS user_age"),
-        )
-        .where("matched = qn")
-        .drop("matched", "qn")
-    )
-
-
 def stored_sales(spark: SparkSession, root: str) -> DataFrame:
     """The sale columns that searches read, stored once since several steps read them."""
     ensure_checkpoint_dir(spark)

@@ -24,7 +24,7 @@ from shoplens.operators import activity, orders, sales, search
 from shoplens.operators import reports as report_ops
 from shoplens.operators.reports import TOTAL_NAMES
 from shoplens.plans import changes, logs
-from shoplens.plans.search import request_hits
+from shoplens.plans.search import found_names, search_facets, search_pages, with_terms
 from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources import read_search_requests, table_path
 
@@ -83,41 +83,22 @@ def _hour_responses(ok: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def _sale_responses(ok: DataFrame, sales: DataFrame) -> DataFrame:
-    req = ok.where("endpoint = 'sale_detail'").selectExpr(
+    asked = ok.where("endpoint = 'sale_detail'").selectExpr(
         "request_id",
         "day",
         "coalesce(page_no, 0) AS page_no",
         "coalesce(page_size, 0) AS page_size",
         f"{search.keyword_tokens('keyword')} AS q",
     )
-    hits = request_hits(req, sales)
-    facets = hits.groupBy("request_id").agg(
-        F.expr("count(1) AS total"),
-        F.expr("count_if(user_gender = 'M') AS m"),
-        F.expr("count_if(user_gender = 'F') AS f"),
-    )
-    ages = (
-        hits.where("user_age IS NOT NULL")
-        .groupBy("request_id", "user_age")
-        .agg(F.expr("count(1) AS n"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY request_id ORDER BY n DESC, user_age) AS _k")
-        .where("_k <= 100")
-        .groupBy("request_id")
-        .agg(*[F.expr(e) for e in search.band_sums("n")])
-    )
-    paged = req.where("page_no >= 1 AND page_size >= 1")
-    ranked = search.rank_hits(hits.join(paged.select("request_id"), "request_id", "left_semi"), group_by=["request_id"])
-    rows = (
-        ranked.select("request_id", "order_detail_id", "rank")
-        .join(paged.select("request_id", "page_no", "page_size"), "request_id")
-        .where("rank > (page_no - 1) * page_size AND rank <= page_no * page_size")
-        .join(sales, "order_detail_id")
-    )
+    req = with_terms(asked)
+    found = found_names(req, sales)
+    rows = search_pages(req, found, sales).join(sales, "order_detail_id")
     fields = ", ".join(f"'{c}', {c}" for c in (*schemas.SALE_COLUMNS, "rank"))
     # Page rows in rank order; a page holds at most page_size rows.
-    detail = rows.groupBy("request_id").agg(
+    page = ["day", "terms", "page_no", "page_size"]
+    detail = rows.groupBy(*page).agg(
         F.expr(f"array_sort(collect_list(named_struct('rank', rank, 'row', named_struct({fields})))) AS _d")
-    ).selectExpr("request_id", "transform(_d, x -> x.row) AS detail")
+    ).selectExpr(*page, "transform(_d, x -> x.row) AS detail")
     total = "coalesce(total, 0)"
     opt = "named_struct('name', '{n}', 'value', {v})"
     gender = ", ".join(opt.format(n=n, v=percent(f"coalesce({c}, 0)", total)) for n, c in (("M", "m"), ("F", "f")))
@@ -125,10 +106,8 @@ def _sale_responses(ok: DataFrame, sales: DataFrame) -> DataFrame:
         opt.format(n=n, v=percent(f"coalesce(b{i}, 0)", total)) for i, n in enumerate(("20", "20_30", "30_"))
     )
     return (
-        req.select("request_id")
-        .join(facets, "request_id", "left")
-        .join(ages, "request_id", "left")
-        .join(detail, "request_id", "left")
+        req.join(search_facets(found, sales), ["day", "terms"], "left")
+        .join(detail, page, "left")
         .selectExpr(
             "request_id",
             "to_json(named_struct("

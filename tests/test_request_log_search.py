@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
 
 from shoplens.operators import search as ops
-from shoplens.plans import search
+from shoplens.plans import search, serving
 
 DAY = date(2026, 3, 5)
 NAMES = ("Red Lamp", "Red Lamp Pro", "Blue Lamp", "red red kettle", None)
@@ -62,3 +63,13 @@ def test_pages_equal_those_of_single_searches(requests, sales):
         for page, size in PAGES:
             want = sorted((r.rank, r.order_detail_id) for r in ranked if (page - 1) * size < r.rank <= page * size and page > 0)
             assert sorted(pages.get((terms, page, size), [])) == want
+
+
+def test_a_repeated_request_gets_the_same_answer(spark, sales):
+    asked = spark.range(3).selectExpr(
+        "id AS request_id", "'sale_detail' AS endpoint", f"DATE '{DAY}' AS day", "'lamp red' AS keyword", "1 AS page_no", "2 AS page_size"
+    )
+    replies = serving._sale_responses(asked, sales).collect()
+    one = serving.answer_sale_search(sales, DAY, "Red Lamp", 1, 2).first().response
+    assert [r.response for r in replies] == [one] * 3
+    assert [row["order_detail_id"] for row in json.loads(one)["detail"]] == ["000", "005"]
