@@ -31,7 +31,9 @@ TOTALS = "create_date date, create_hour string, order_status string, orders long
 def move_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """What an order's new rows change: minus its old place, plus its new one; nothing where an older row arrives late."""
     old = state.get if state.exists else None
-    new = max((row for f in frames for row in f[[*VERSION, *PLACE]].itertuples(index=False, name=None)), key=lambda r: r[:3])
+    # Most orders come with a row or two: lists cost half of what selecting and building whole frames does.
+    rows = (row for f in frames for row in zip(*[f[c].tolist() for c in (*VERSION, *PLACE)], strict=True))
+    new = max(rows, key=lambda r: r[:3])
     if old is not None and tuple(old[:3]) >= new[:3]:
         return
     state.update(new)
@@ -39,7 +41,9 @@ def move_order(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) ->
     if old is not None:
         *place, counts, priced, cents = old[3:]
         moves.append((*place, -counts, -priced, -cents))
-    yield pd.DataFrame([m for m in moves if m[3]], columns=PLACE)
+    moves = [m for m in moves if m[3]]
+    if moves:
+        yield pd.DataFrame(dict(zip(PLACE, map(list, zip(*moves, strict=True)), strict=True)))
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
