@@ -126,7 +126,7 @@ def landed_requests(lines: DataFrame) -> DataFrame:
         .selectExpr("source_file", "body", "explode(sequence(1L, _n)) AS _i")
     )
     parsed = numbered.selectExpr(
-        "concat_ws('#', source_file, sha2(body, 256), _i) AS line_id", "body AS value", f"{is_json_object('body')} AS is_object"
+        "concat_ws('#', source_file, base64(unhex(sha2(body, 256))), _i) AS line_id", "body AS value", f"{is_json_object('body')} AS is_object"
     ).selectExpr("*", f"CASE WHEN is_object THEN {json_fields('value', ('mid', 'type', 'tm'))} END AS _j")
     return parsed.selectExpr(
         "*", "_j.mid AS mid", "_j.type AS log_type", "try_cast(_j.tm AS BIGINT) AS tm"
@@ -136,6 +136,20 @@ def landed_requests(lines: DataFrame) -> DataFrame:
     )
 
 
+def stored_files(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """``source_file`` of the landed files whose lines are all ``stored`` (``line_id, value``), by number and hashes.
+
+    Only one row per file is shuffled. A file that was stored in part, or has changed since, is not listed.
+    """
+    hashes = ("count(1) AS n", "sum(_h & 4294967295L) AS low", "sum(shiftrightunsigned(_h, 32)) AS high")
+    file = "left(line_id, length(line_id) - length(substring_index(line_id, '#', -2)) - 1) AS source_file"
+    landed, known = (
+        rows.groupBy("source_file").agg(*map(F.expr, hashes))
+        for rows in (lines.selectExpr("source_file", "xxhash64(body) AS _h"), stored.selectExpr(file, "xxhash64(value) AS _h"))
+    )
+    return landed.join(known, ["source_file", "n", "low", "high"]).select("source_file")
+
+
 # -- database changes -----------------------------------------------------------
 def dedup_entries(changes: DataFrame) -> DataFrame:
     """One row per ``change_id`` (re-read entries are identical rows)."""

@@ -182,12 +182,26 @@ def active_devices_by_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_landed_ingest(spark: SparkSession, landed: str, out: str) -> DataFrame:
-    """Routes the lines of landed log files to their topics, quarantines the rest; returns all routed lines."""
-    rows = ingest.landed_requests(read_log_lines(spark, landed))
-    routed = rows.where("reason IS NULL").select("line_id", "topic", "value", "log_date")
-    rejects = rows.where("reason IS NOT NULL").select("line_id", "value", "reason")
-    landed_table(spark, os.path.join(out, "rejects"), rejects, "reason").upsert(rejects)
+    """Routes the lines of landed log files to their topics, quarantines the rest; returns all routed lines.
+
+    Files whose lines are all stored already are compared with what is stored, and not stored again.
+    """
+    ensure_checkpoint_dir(spark)
+    lines = read_log_lines(spark, landed)
+
+    def requests(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        rows = ingest.landed_requests(lines)
+        return (rows.where("reason IS NULL").select("line_id", "topic", "value", "log_date"),
+                rows.where("reason IS NOT NULL").select("line_id", "value", "reason"))
+
+    routed, rejected = requests(lines)
     topics = landed_table(spark, os.path.join(out, "topics"), routed, "topic")
+    rejects = landed_table(spark, os.path.join(out, "rejects"), rejected, "reason")
+    if topics.exists():
+        stored = topics.versions().select("line_id", "value").unionAll(rejects.versions().select("line_id", "value"))
+        done = ingest.stored_files(lines, stored).checkpoint()
+        routed, rejected = requests(lines.join(F.broadcast(done), "source_file", "left_anti"))
+    rejects.upsert(rejected)
     topics.upsert(routed)
     return topics.read()
 

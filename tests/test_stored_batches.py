@@ -70,6 +70,25 @@ def test_landed_lines_keep_their_ids_and_repeats(spark, scratch):
     assert sorted(r.reason for r in rejects.collect()) == ["no_device", "unparsable"]
 
 
+def test_landed_files_are_stored_again_only_when_they_changed(spark, scratch):
+    landed = os.path.join(scratch, "landed")
+    os.makedirs(landed)
+
+    def ingest(**files):
+        for name, lines in files.items():
+            with open(os.path.join(landed, f"{name}.txt"), "w", encoding="utf-8") as file:
+                file.write("\n".join(lines))
+        rows = jobs.run_landed_ingest(spark, landed, scratch).count()
+        return rows, *(spark.read.parquet(os.path.join(scratch, t)).count() for t in ("topics", "rejects"))
+
+    # Made-up log lines: one sent twice, one without a device.
+    first = ['{"type":"startup","mid":"m","tm":1}'] * 2 + ['{"mid":"","tm":1}']
+    assert ingest(a=first) == (2, 2, 1)
+    assert ingest(a=first) == (2, 2, 1)
+    assert ingest(b=first[1:]) == (3, 3, 2)
+    assert ingest(b=[*first[1:], first[0]]) == (4, 5, 3)
+
+
 def test_retention_lists_days_on_which_nobody_came_back(spark):
     days = [dt.date(2026, 3, d) for d in (2, 3, 5)]
     seen = [("a", days[0]), ("a", days[2]), ("b", days[0]), ("A", days[1])]
