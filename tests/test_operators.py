@@ -209,6 +209,17 @@ def test_block_profiles_equal_sliding_window_profiles(spark):
     assert a == b
 
 
+def test_windows_that_hold_the_same_events_are_profiled_once(spark):
+    rows = [("d", "u1", "coupon", "1", T0 + 7_500, 1), ("d", None, None, None, T0 + 20_000, 2), ("e", "u2", "clickItem", "2", T0 - 1, 3)]
+    ev = events(spark, rows)
+    got = alerts.block_window_profiles(ev, length_ms=60_000, slide_ms=20_000)
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, alerts.device_window_profiles(ev, "60 seconds", "20 seconds").collect()))
+    # The plan prints from the last step to the first: windows are listed after their accounts are.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.find("Generate explode(starts") < plan.find("AS uids")
+
+
 def test_landed_log_lines_carry_file_time(spark, scratch):
     path = f"{scratch}/landed"
     import os
