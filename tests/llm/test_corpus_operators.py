@@ -17,7 +17,8 @@ import corpus_pipeline
 from shoplens.llm import byte_bpe, token_counts
 from shoplens.llm.decontaminate import benchmark_hits, drop_contaminated
 from shoplens.llm.examples import Examples
-from shoplens.llm.katz import discounts, fit_katz, katz_scores
+from shoplens.llm import katz
+from shoplens.llm.katz import discounts, fit_katz, katz_scores, score_katz
 from shoplens.llm.line_dedup import drop_repeated_passages
 from shoplens.llm.neighbours import nearest
 from shoplens.llm.quality import fit_quality, score_quality
@@ -314,6 +315,34 @@ def test_katz_of_longer_runs_equals_brute_force(spark):
         assert math.isclose(row.score, want, rel_tol=1e-9)
 
 
+def test_katz_scores_without_numbers_and_of_later_texts(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = [(i, " ".join(rng.choices(WORDS, weights=range(1, len(WORDS) + 1), k=rng.randint(0, 60)))) for i in range(200)]
+    docs = frame(spark, [*texts, (200, "never met words"), (None, WORDS[0])])
+    for order in (1, 2, 3):
+        monkeypatch.setattr(katz, "NUMBERED", 1 << 20)
+        want = {r.doc_id: r for r in katz_scores(docs, "doc_id % 10 = 0", order).collect()}
+        monkeypatch.setattr(katz, "NUMBERED", 5)
+        got = {r.doc_id: r for r in katz_scores(docs, "doc_id % 10 = 0", order).collect()}
+        model = fit_katz(docs.where("doc_id IS NULL OR doc_id % 10 > 0"), order)
+        later = {r.doc_id: r for r in score_katz(docs.where("doc_id % 10 = 0"), model).collect()}
+        assert len(want) == 202 and want.keys() == got.keys() and len(later) == 21
+        for rows in (got, later):
+            for i, row in rows.items():
+                assert (row.n_tokens, row.n_known) == (want[i].n_tokens, want[i].n_known)
+                assert math.isclose(row.score, want[i].score, rel_tol=1e-9)
+                assert math.isclose(row.base_score, want[i].base_score, rel_tol=1e-9)
+
+
+def test_katz_runs_take_few_bytes(spark):
+    rng = np.random.default_rng(14)
+    texts = [(i, " ".join(f"w{w}" for w in rng.zipf(1.3, 1000) % 50_000)) for i in range(200)]
+    docs = katz.marked(frame(spark, texts), "false")
+    model = katz.number_words(docs, 3)
+    size = katz.text_messages(docs, 3, model.numbers).selectExpr("sum(length(data))").first()[0]
+    assert size < 8 * 200_000  # three hashes would take 24 bytes a word
+
+
 def test_toxicity_finds_inflected_words_in_unseen_texts(spark):
     rng = random.Random(10)
 
